@@ -4,3 +4,34 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. A job that stores some
 scratch folder; to choose the place, call the function that it wraps. Where a result can be stated exactly,
 the ``..._SQL`` constant beside the job states it in plain DuckDB SQL, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from peakpay.queries import (
+    careers,
+    estimates,
+    loads,
+    maintenance,
+    models,
+    quality,
+    rankings,
+    reports,
+    streams,
+    tables,
+    text,
+)
+
+_MODULES = (reports, loads, text, tables, maintenance, quality, careers, rankings, streams, estimates, models)
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of this package by the name of its function."""
+    return {
+        name: member
+        for module in _MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
