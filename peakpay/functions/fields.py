@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 
 def split_lines(text: Column | str) -> Column:
     """The lines of a whole text. A line ends at LF, CR or CRLF and nowhere else."""
-    return F.split(text, r"\r\n?|\n")
+    # Splitting at a single character spares Spark the regular expression engine.
+    return F.split(F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n")), "\n")
 
 
-def split_fields(line: Column | str) -> Column:
+def split_fields(line: Column) -> Column:
     """The fields of a line: cut at every comma, with no quoting or trimming, less trailing empty fields.
 
     A line of commas alone has no fields.
     """
-    content = F.rtrim(line, F.lit(","))
+    # Trimming walks the whole line, so only the few lines that need it pay for it.
+    content = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
     return F.when(content != "", F.split(content, ",")).otherwise(F.array())
 
 

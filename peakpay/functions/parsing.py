@@ -1,7 +1,6 @@
-"""Strict conversion of text fields to their declared types.
+"""Converting text fields to their declared types, and saying why a line cannot be converted.
 
-Spark's own casts are too forgiving for a strict load: they take padded integers, ``inf`` as a number
-and ``yes`` as true. So syntax is checked first, and nothing here depends on the session's ANSI setting.
+Nothing here depends on the session's ANSI setting.
 """
 
 from pyspark.sql import Column
@@ -9,74 +8,67 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peakpay.functions.fields import empty_to_null
+from peakpay.functions.syntax import ANY_INTEGER, NUMBER_SYNTAX, field_pattern
 from peakpay.schemas import FIELD_TYPES, type_name_of
 
-# Why a line or a field is refused.
+# Why a line is refused.
 FIELD_COUNT = "field_count"
 MISSING_VALUE = "missing_value"
 NOT_INTEGER = "not_integer"
 OUT_OF_RANGE = "out_of_range"
 NOT_NUMBER = "not_number"
-UNSUPPORTED_TYPE = "unsupported_type"
-
-# Number formats. Floating-point text follows Java's syntax, which allows padding and a type suffix.
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_HEXADECIMAL = r"0[xX](?:\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?[0-9]++"
-_FLOATING = rf"\A[\x00-\x20]*+[+-]?(?:NaN|Infinity|(?:{_DECIMAL}|{_HEXADECIMAL})[fFdD]?)[\x00-\x20]*+\z"
-
-
-def parse_field(text: Column, type_name: str) -> Column:
-    """The value of a sound field, null if it is empty. A boolean is true only for ``true`` in any case."""
-    filled = empty_to_null(text)
-    if type_name == "boolean":
-        return F.lower(filled) == "true"
-    return filled.try_cast(FIELD_TYPES[type_name])
-
-
-def field_fault(text: Column, type_name: str) -> Column:
-    """Why a non-empty field is no value of the named type; null if it is one."""
-    if type_name in ("int", "long"):
-        overflows = text.try_cast(FIELD_TYPES[type_name]).isNull()
-        return F.when(~text.rlike(_INTEGER), NOT_INTEGER).when(overflows, OUT_OF_RANGE)
-    if type_name in ("float", "double"):
-        return F.when(~text.rlike(_FLOATING), NOT_NUMBER)
-    return F.lit(None).cast("string")
-
-
-def declared_field_fault(text: Column, type_name: Column) -> Column:
-    """:func:`field_fault` where the type's name is data and differs from row to row."""
-    fault = F.lit(UNSUPPORTED_TYPE)
-    for name in reversed(FIELD_TYPES):
-        fault = F.when(type_name == name, field_fault(text, name)).otherwise(fault)
-    return fault
+
+
+def is_true(text: Column) -> Column:
+    """A boolean field's value: true for ``true`` in any case, and false for any other text."""
+    return text.rlike(r"(?i)\Atrue\z")
+
+
+def is_convertible(text: Column, type_name: Column) -> Column:
+    """Whether a non-empty field is a value of a type whose name is data. An unsupported type has no values."""
+    convertible = type_name.isin(*FIELD_TYPES)
+    for name in reversed(NUMBER_SYNTAX):
+        convertible = F.when(type_name == name, text.rlike(field_pattern(name))).otherwise(convertible)
+    return convertible
+
+
+def typed_columns(fields: Column, schema: T.StructType) -> list[Column]:
+    """The schema's columns, converted from the fields of a line that fits it."""
+    return [_convert(F.get(fields, position), field).alias(field.name) for position, field in enumerate(schema)]
 
 
 def line_fault(fields: Column, schema: T.StructType) -> Column:
-    """A line's first fault as ``struct(reason, column_name)``; null for a sound line.
+    """A line's first fault as ``struct(reason, column_name)``; null if it has none.
 
     A wrong field count comes first and names no column. After it, the leftmost faulty field counts.
     """
-    faults = [F.when(F.size(fields) != len(schema), _fault(F.lit(FIELD_COUNT), None))]
+    fault = F.when(F.size(fields) != len(schema), _fault(FIELD_COUNT, None))
     for position, field in enumerate(schema):
-        text = F.get(fields, position)
-        if_empty = None if field.nullable else MISSING_VALUE
-        reason = F.when(text == "", if_empty).otherwise(field_fault(text, type_name_of(field)))
-        faults.append(F.when(reason.isNotNull(), _fault(reason, field.name)))
-    return F.coalesce(*faults)
+        for reason, applies in _field_faults(F.get(fields, position), field).items():
+            fault = fault.when(applies, _fault(reason, field.name))
+    return fault
 
 
-def typed_columns(fields: Column, schema: T.StructType) -> list[Column]:
-    """The schema's columns, parsed from the fields of a line that has no fault."""
-    columns = []
-    for position, field in enumerate(schema):
-        value = parse_field(F.get(fields, position), type_name_of(field))
-        if not field.nullable:
-            # A sound line never needs the fallback. It makes Spark store the column as required.
-            value = F.coalesce(value, F.lit("0").cast(field.dataType))
-        columns.append(value.alias(field.name))
-    return columns
+def _convert(text: Column, field: T.StructField) -> Column:
+    filled = empty_to_null(text) if field.nullable else text
+    value = is_true(filled) if isinstance(field.dataType, T.BooleanType) else filled.try_cast(field.dataType)
+    if field.nullable:
+        return value
+    failure = F.raise_error(f"No value for required column {field.name}")
+    # The constant is never reached. It tells Spark that there are no nulls, so Parquet marks the column required.
+    return F.coalesce(value, failure, F.lit("0").cast(field.dataType))
+
+
+def _field_faults(text: Column, field: T.StructField) -> dict[str, Column]:
+    """What can be wrong with a field, in the order of checking."""
+    faults = {} if field.nullable else {MISSING_VALUE: text == ""}
+    malformed = (text != "") & ~text.rlike(field_pattern(type_name_of(field)))
+    if isinstance(field.dataType, T.IntegralType):
+        faults |= {NOT_INTEGER: (text != "") & ~text.rlike(ANY_INTEGER), OUT_OF_RANGE: malformed}
+    elif isinstance(field.dataType, T.FractionalType):
+        faults |= {NOT_NUMBER: malformed}
+    return faults
 
 
-def _fault(reason: Column, column_name: str | None) -> Column:
-    return F.struct(reason.alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+def _fault(reason: str, column_name: str | None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))

@@ -18,7 +18,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.peakpay.broadcastBytes", 64 * 1024 * 1024)
 
 #: A key with fewer rows than this is never worth splitting between tasks.
-MIN_SLICE_ROWS = Limit("spark.peakpay.minSliceRows", 20_000)
+MIN_SLICE_ROWS = Limit("spark.peakpay.minSliceRows", 50_000)
 
 #: The most graph links that one task may hold in memory.
 TASK_LINKS = Limit("spark.peakpay.taskLinks", 500_000)

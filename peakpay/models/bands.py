@@ -7,11 +7,16 @@ groups of equal size, so it is repeatable and never worse than they are, and it
 from collections.abc import Sequence
 from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakpay.models.observations import positive_peaks
-from peakpay.operators.ordered import UP_TO_THIS_ROW, OrderedGroups, count_of
+from peakpay.operators.ordered import cumulative_counts
+
+#: The logarithm of a 32-bit salary is below 22, so a pass returns at most 2,200 cells and one per band.
+_CELL_WIDTH = 0.01
 
 
 def salary_bands(records: DataFrame, bands: int = 5, tolerance: float = 0.01) -> DataFrame:
@@ -19,6 +24,8 @@ def salary_bands(records: DataFrame, bands: int = 5, tolerance: float = 0.01) ->
 
     A centre is on the logarithmic scale and within ``tolerance`` of its members' mean.
     """
+    if bands < 1 or tolerance <= 0:
+        raise ValueError(f"Bands and tolerance must be positive, not {bands} and {tolerance}")
     peaks = positive_peaks(records)
     centres = _fit_centres(peaks, bands, tolerance)
     centre = F.get(F.lit(centres).cast("array<double>"), _nearest(centres))
@@ -26,38 +33,63 @@ def salary_bands(records: DataFrame, bands: int = 5, tolerance: float = 0.01) ->
 
 
 def _fit_centres(peaks: DataFrame, bands: int, tolerance: float) -> list[float]:
-    """Lloyd's iteration. A step is one aggregate that returns a row per band."""
-    value = F.col("log_peak")
-    summary = [F.avg(value).alias("mean"), F.min(value).alias("low"), F.max(value).alias("high")]
-    centres, are_band_means = _equal_group_means(peaks, bands), False
-    while True:
-        members = sorted(peaks.groupBy(_nearest(centres).alias("band")).agg(*summary).collect())
-        means = [band.mean for band in members]
-        divisible = [band for band in members if band.low < band.high]
-        if len(members) < bands and divisible:
-            widest = max(divisible, key=lambda band: band.high - band.low)
-            centres, are_band_means = sorted([*means, widest.high]), False
-        elif are_band_means and all(abs(band.mean - centres[band.band]) <= tolerance for band in members):
-            return centres
+    """Lloyd's iteration. A pass sums each band in narrow cells, on which many steps follow without a pass."""
+    centres, refined = _equal_group_means(peaks, bands), False
+    while centres:
+        cells = _cells(peaks, centres)
+        members = _summarize(cells, cells["band"])
+        widths = members["high"] - members["low"]
+        if len(members) < bands and widths.max() > 0:
+            centres, refined = sorted([*members["mean"], float(members["high"][widths.idxmax()])]), False
+        elif refined and len(members) == len(centres) and (members["mean"] - centres).abs().max() <= tolerance:
+            break
         else:
-            centres, are_band_means = means, True
+            centres, refined = _refine(cells, members), True
+    return centres
 
 
 def _equal_group_means(peaks: DataFrame, groups: int) -> list[float]:
     """The means of the sorted peaks cut into groups as equal in size as possible, larger groups first."""
-    size, larger = divmod(peaks.count(), groups)
-    group_ends = [size * number + min(number, larger) for number in range(1, groups)]
-    company = OrderedGroups.of(peaks.withColumn("company", F.lit(0)), "company", ["peak", "employee_id"])
-    placed = company.annotate(position=count_of(UP_TO_THIS_ROW)).rows
-    means = placed.groupBy(_limits_passed("position", group_ends)).agg(F.avg("log_peak").alias("mean"))
-    return sorted(group.mean for group in means.collect())
+    total, last = F.col("group_size"), F.col("at_or_below")
+    ends = [n * F.floor(total / groups) + F.least(F.lit(n), total % groups) for n in range(groups + 1)]
+
+    def mean_between(start: Column, end: Column) -> Column:
+        inside = F.greatest(F.least(last, end) - F.greatest(last - F.col("count"), start), F.lit(0))
+        return F.try_divide(F.sum(inside * F.log("peak")), F.sum(inside))
+
+    histogram = cumulative_counts(peaks.withColumn("company", F.lit(0)), "company", "peak")
+    means = histogram.agg(*(mean_between(start, end) for start, end in pairwise(ends))).first()
+    return sorted(mean for mean in means if mean is not None)
+
+
+def _cells(peaks: DataFrame, centres: Sequence[float]) -> pd.DataFrame:
+    value = F.col("log_peak")
+    cells = peaks.groupBy(_nearest(centres).alias("band"), F.floor(value / _CELL_WIDTH).alias("cell")).agg(
+        F.count("*").alias("size"), F.sum(value).alias("total"), F.min(value).alias("low"), F.max(value).alias("high")
+    )
+    return cells.toPandas().sort_values("low")
+
+
+def _summarize(cells: pd.DataFrame, band: Sequence[int]) -> pd.DataFrame:
+    members = cells.groupby(band).agg({"size": "sum", "total": "sum", "low": "min", "high": "max"})
+    return members.assign(mean=members["total"] / members["size"])
+
+
+def _refine(cells: pd.DataFrame, members: pd.DataFrame) -> list[float]:
+    """Move whole cells to their nearest band until that brings nothing new or would empty a band."""
+    seen = set()
+    while (means := tuple(members["mean"])) not in seen:
+        seen.add(means)
+        moved = _summarize(cells, np.searchsorted(_borders(means), cells["total"] / cells["size"]))
+        if len(moved) == len(members):
+            members = moved
+    return list(means)
 
 
 def _nearest(centres: Sequence[float]) -> Column:
     """The index of the nearest of the sorted centres."""
-    return _limits_passed("log_peak", [(lower + upper) / 2 for lower, upper in pairwise(centres)])
+    return sum(((F.col("log_peak") > border).cast("int") for border in _borders(centres)), F.lit(0))
 
 
-def _limits_passed(column: str, limits: Sequence[float]) -> Column:
-    passed = sum((F.col(column) > limit).cast("int") for limit in limits)
-    return F.lit(passed).cast("int")
+def _borders(centres: Sequence[float]) -> list[float]:
+    return [(lower + upper) / 2 for lower, upper in pairwise(centres)]

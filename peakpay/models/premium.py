@@ -49,7 +49,7 @@ def _cells(paid: DataFrame) -> DataFrame:
         F.var_pop(time).alias("time_variance"),
         F.covar_pop(time, pay).alias("covariance"),
     )
-    employees = OrderedGroups.of(cells, "employee_id", ["department_id"], sample_from=paid).annotate(
+    employees = OrderedGroups.of(cells, "employee_id", ["department_id"], grouped_from=paid).annotate(
         departments=count_of(WHOLE_GROUP),
         previous_department=max_of("department_id", EARLIER_ROWS),
         employee_size=sum_of(size, WHOLE_GROUP),

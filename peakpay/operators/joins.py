@@ -1,6 +1,6 @@
 """Joining rows to a table with one row per key, when a single key may hold much of the rows.
 
-Both joins keep each left row at most once, so ``how`` is ``inner``, ``left``, ``left_semi`` or
+The joins keep each left row at most once, so ``how`` is ``inner``, ``left``, ``left_semi`` or
 ``left_anti``. They measure an input before they run, so it should be a stored table or cheap to compute.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peakpay.limits import BROADCAST_BYTES
-from peakpay.operators.skew import SAMPLES_PER_SLICE, slice_sample_rate
+from peakpay.operators.skew import SAMPLES_PER_SLICE, slice_sample
 
 _WORD_BYTES = 8
 _SALT, _SALTS = "_salt", "_salts"
@@ -19,11 +19,17 @@ _SALT, _SALTS = "_salt", "_salts"
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Broadcast ``table`` if its measured size allows, and otherwise use :func:`salted_join`."""
-    if _size_in_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession):
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
 
+def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Ahead of a join to ``wanted``, drop the rows that cannot match, if that is possible without a shuffle."""
+    keys = wanted.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if _fits_broadcast(keys) else rows
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over several tasks."""
     return SaltedRows(rows, on).join(table, how)
@@ -53,20 +59,19 @@ class SaltedRows:
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The keys that fill more than one slice, with their number of slices; None if there are none."""
-    rate = slice_sample_rate(rows)
-    if rate is None:
+    sample = slice_sample(rows.select(*on))
+    if sample is None:
         return None
-    sampled = rows.select(*on).sample(rate, seed=0)
-    slices = sampled.groupBy(*on).agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias(_SALTS))
+    slices = sample.groupBy(*on).agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias(_SALTS))
     # Fetched once, so that both sides of the join are salted from the same sample.
     hot = slices.where(F.col(_SALTS) > 1).toArrow()
     return rows.sparkSession.createDataFrame(hot, slices.schema) if hot.num_rows else None
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """About what the rows take in memory: a word per column, plus the text of those that vary in size."""
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure what the rows take in memory: a word per column, plus the text of those that vary in size."""
     row_bytes = F.lit(_WORD_BYTES * (1 + len(table.columns))).cast("long")
     for field in table.schema:
         if not isinstance(field.dataType, (T.NumericType, T.BooleanType)):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from peakpay.functions.fields import empty_to_null, split_fields, split_lines
 from peakpay.functions.parsing import line_fault, typed_columns
+from peakpay.functions.syntax import line_pattern
 
 
 def is_blank() -> Column:
@@ -15,6 +16,11 @@ def is_blank() -> Column:
     return F.col("line") == ""
 
 
+def is_faulty(schema: T.StructType) -> Column:
+    """Whether the line is neither blank nor fits ``schema``."""
+    return ~is_blank() & ~F.col("line").rlike(line_pattern(schema))
+
+
 def skip_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank())
 
@@ -27,14 +33,12 @@ def explode_lines(files: DataFrame, text: str) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` as an array."""
-    # Spark copies a plain projection into later filters, which would split the line again for every
-    # field that they test. It does not do that with a generator's output.
-    return lines.select("*", F.explode(F.array(split_fields("line"))).alias("fields"))
+    return lines.withColumn("fields", split_fields(F.col("line")))
 
 
 def explode_fields(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by one row per field: ``field_no``, from 1, and ``field_text``, null if empty."""
-    fields = lines.select("*", F.posexplode(split_fields("line")).alias("field_no", "field_text"))
+    fields = lines.select("*", F.posexplode(split_fields(F.col("line"))).alias("field_no", "field_text"))
     return fields.drop("line").withColumns(
         {"field_no": F.col("field_no") + 1, "field_text": empty_to_null("field_text")}
     )
@@ -43,13 +47,7 @@ def explode_fields(lines: DataFrame) -> DataFrame:
 def wrong_field_counts(lines: DataFrame, field_names: Column) -> DataFrame:
     """The lines without one field per name, with ``expected_fields``, ``found_fields`` and a ``message``."""
     expected, found = F.size(field_names), F.size("fields")
-    message = F.format_string(
-        "Expected %d fields (%s) but found %d: [%s]",
-        expected,
-        F.array_join(field_names, ", "),
-        found,
-        F.array_join("fields", ", "),
-    )
+    message = _mismatch(field_names, F.col("fields"))
     return (
         with_fields(skip_blank_lines(lines))
         .where(found != expected)
@@ -58,23 +56,38 @@ def wrong_field_counts(lines: DataFrame, field_names: Column) -> DataFrame:
     )
 
 
-def with_fault(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``fields`` and ``fault``: what keeps the line from loading, null for sound and blank lines."""
-    return with_fields(lines).withColumn("fault", F.when(~is_blank(), line_fault(F.col("fields"), schema)))
+def require_valid_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The same lines, but any job that meets a faulty one fails and shows it beside the schema."""
+    declared = F.lit([field.simpleString() for field in schema])
+    failure = F.raise_error(_mismatch(declared, split_fields(F.col("line"))))
+    return lines.where(F.when(is_faulty(schema), failure).otherwise(True))
 
 
 def faulty_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """The lines that do not fit ``schema``, each with a ``reason`` and the ``column_name`` at fault."""
-    return with_fault(lines, schema).where(F.col("fault").isNotNull()).select(*lines.columns, "fault.*")
+    """The lines that do not fit ``schema``, each with a ``reason`` and the ``column_name`` at fault.
+
+    Only these lines are split and examined field by field.
+    """
+    faulty = with_fields(lines.where(is_faulty(schema)))
+    return faulty.withColumn("fault", line_fault(F.col("fields"), schema)).select(*lines.columns, "fault.*")
 
 
 def valid_records(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The lines that fit ``schema`` as typed records, after the input columns named in ``keep``."""
-    sound = with_fault(skip_blank_lines(lines), schema).where(F.col("fault").isNull())
-    return sound.select(*keep, *typed_columns(F.col("fields"), schema))
+    return parse_sound_lines(lines.where(~is_faulty(schema)), schema, keep)
 
 
 def parse_sound_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`valid_records` for lines that have been checked already, without the cost of checking again."""
-    split = skip_blank_lines(lines).withColumn("fields", split_fields("line"))
+    split = skip_blank_lines(lines).withColumn("fields", F.split("line", ","))
     return split.select(*keep, *typed_columns(F.col("fields"), schema))
+
+
+def _mismatch(declared: Column, fields: Column) -> Column:
+    return F.format_string(
+        "Expected %d fields (%s) but found %d: [%s]",
+        F.size(declared),
+        F.array_join(declared, ", "),
+        F.size(fields),
+        F.array_join(fields, ", "),
+    )

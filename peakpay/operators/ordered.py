@@ -1,24 +1,25 @@
-"""Running aggregates within ordered groups, when a single group may hold much of the table.
+"""Window functions within ordered groups, when a single group may hold much of the table.
 
 A plain window sorts each group in one task. Here a sample first finds the groups that are too large and
 cuts each into consecutive slices of its order. The window runs per slice, and what the other slices
 contribute comes from one summary row per slice. The sample only balances the work: results are exact
-wherever the cuts fall.
+wherever the cuts fall. The number of slices is bounded, and with it all that is fetched or broadcast.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import and_, itemgetter
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peakpay.operators.sampling import sample_keys
-from peakpay.operators.skew import SAMPLES_PER_SLICE, slice_sample_rate
+from peakpay.operators.skew import SAMPLES_PER_SLICE, slice_sample
 
 _SLICE = "_slice"
 
@@ -39,7 +40,6 @@ class Running:
 
 
 def max_of(value: Column | str, covers: int) -> Running:
-    """The highest value. Over ``EARLIER_ROWS``, a struct of the order columns gives the row before."""
     return Running(F.max, F.greatest, value, covers)
 
 
@@ -53,40 +53,63 @@ def count_of(covers: int) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by one key and sorted within each group.
+    """Rows grouped by one key and sorted within each group. All steps share one shuffle and one sort.
 
-    The key and the order columns are non-null integers that together identify a row. Successive calls
-    of :meth:`annotate` share one shuffle and one sort.
+    The key and the order columns are non-null integers, and rows that are equal in them are exact copies.
+    How many copies remain is open, so call :meth:`with_previous` before counting rows that may have some.
     """
 
     _sliced: DataFrame
     _key: str
     _order: Sequence[str]
-    _cut_keys: Sequence[int]
+    #: The key and order columns of the last row of every slice that another one follows, sorted.
+    _cuts: Sequence[Row]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], sample_from: DataFrame | None = None) -> Self:
-        """Group ``rows``. If they are costly to compute, give their stored source as ``sample_from``."""
-        source = rows if sample_from is None else sample_from
-        cuts = _find_cuts(source.select(key, *order))
-        cut_keys = sorted({cut[key] for cut in cuts})
-        position = _cuts_at_or_below(cuts, rows.select(key, *order).schema)
-        sliced = rows.withColumn(_SLICE, F.when(F.col(key).isin(cut_keys), position).otherwise(0))
-        return cls(sliced, key, order, cut_keys)
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], grouped_from: DataFrame | None = None) -> Self:
+        """Sample and group ``rows``, which should be a stored table or cheap to compute.
+
+        If they are an aggregate by the key and order columns, name its input as ``grouped_from``, and
+        that is sampled instead.
+        """
+        sample = slice_sample((rows if grouped_from is None else grouped_from).select(key, *order))
+        sampled = Counter([] if sample is None else sample.collect())
+        if grouped_from is not None:
+            cuts = _cuts_among(sampled)
+        elif max(sampled.values(), default=0) > SAMPLES_PER_SLICE:
+            # No cut can part copies, so where they fill a slice they are merged ahead of the shuffle.
+            rows, cuts = rows.distinct(), _cuts_among(sampled)
+        else:
+            cuts = _cuts_among(sampled.elements())
+        return cls(_with_slice(rows, key, order, cuts), key, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
         return self._sliced.drop(_SLICE)
 
+    def with_previous(self) -> Self:
+        """Keep each distinct row once, and add ``previous``: the order columns of the one before, or nulls."""
+        cuts = _as_array(self._cuts, self._sliced.select(self._key, *self._order).schema)
+        lagged, cut = F.col("_lagged"), F.col("_cut")
+        is_copy = reduce(and_, (lagged[name].eqNullSafe(F.col(name)) for name in self._order))
+        # A cut is itself a row, so a slice knows what precedes it without asking the slice before.
+        before_slice = F.when(cut[self._key] == F.col(self._key), cut)
+        distinct = (
+            self._sliced.withColumn("_lagged", self._per_order_column(lambda name: F.lag(name).over(self._in_slice)))
+            .where(~is_copy)
+            .withColumn("_cut", F.get(cuts, F.col(_SLICE) - 1))
+            .withColumn("previous", self._per_order_column(lambda name: F.coalesce(lagged[name], before_slice[name])))
+        )
+        return replace(self, _sliced=distinct.drop("_lagged", "_cut"))
+
     def annotate(self, **columns: Running) -> Self:
         """Add one column per named aggregate."""
-        in_slice = Window.partitionBy(self._key, _SLICE).orderBy(*self._order)
         local = {
-            name: running.aggregate(running.value).over(_from_first_row(in_slice, running.covers))
+            name: running.aggregate(running.value).over(_from_first_row(self._in_slice, running.covers))
             for name, running in columns.items()
         }
         sliced = self._sliced.withColumns(local)
-        if self._cut_keys:
+        if self._cuts:
             sliced = sliced.join(F.broadcast(self._carried(columns)), [self._key, _SLICE], "left")
             completed = {}
             for name, running in columns.items():
@@ -95,10 +118,17 @@ class OrderedGroups:
             sliced = sliced.withColumns(completed).drop("_carried")
         return replace(self, _sliced=sliced)
 
+    @property
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(self._key, _SLICE).orderBy(*self._order)
+
+    def _per_order_column(self, value: Callable[[str], Column]) -> Column:
+        return F.struct(*(value(name).alias(name) for name in self._order))
+
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """Per slice of a cut group, the aggregates of the slices before it, or of all for a group total."""
         summaries = (
-            self._sliced.where(F.col(self._key).isin(self._cut_keys))
+            self._sliced.where(_is_cut(self._key, self._cuts))
             .groupBy(self._key, _SLICE)
             .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
         )
@@ -110,27 +140,43 @@ class OrderedGroups:
         return summaries.select(self._key, _SLICE, F.struct(*carried).alias("_carried"))
 
 
-def _from_first_row(window, end: int):
+def cumulative_counts(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each group's histogram: per ``value`` its ``count``, the rows ``at_or_below`` it and the ``group_size``.
+
+    Exact ranks and quantiles follow from it, and equal values are merged before anything is sorted.
+    """
+    histogram = OrderedGroups.of(rows.groupBy(key, value).count(), key, [value], grouped_from=rows)
+    return histogram.annotate(at_or_below=sum_of("count", UP_TO_THIS_ROW), group_size=sum_of("count", WHOLE_GROUP)).rows
+
+
+def _from_first_row(window: WindowSpec, end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _find_cuts(positions: DataFrame) -> list[Row]:
-    """The sorted ``(key, *order)`` values at which a new slice starts."""
-    rate = slice_sample_rate(positions)
-    if rate is None:
-        return []
-    sample = sorted(sample_keys(positions, positions.columns, rate).distinct().collect())
-    groups = (list(group) for _, group in groupby(sample, key=itemgetter(0)))
+def _cuts_among(sample: Iterable[Row]) -> list[Row]:
+    groups = (list(group) for _, group in groupby(sorted(sample), key=itemgetter(0)))
     return [cut for group in groups for cut in group[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
 
 
-def _cuts_at_or_below(cuts: Sequence[Row], schema: T.StructType) -> Column:
-    """How many of the sorted ``cuts`` a row has reached, by binary search."""
-    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), T.ArrayType(schema))
-    steps = F.lit([1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))])
+def _is_cut(key: str, cuts: Sequence[Row]) -> Column:
+    return F.col(key).isin(sorted({cut[key] for cut in cuts}))
 
-    def advance(found: Column, step: Column) -> Column:
-        reached = F.get(table, found + step - 1) <= F.struct(*schema.names)
-        return F.when(reached, found + step).otherwise(found)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _with_slice(rows: DataFrame, key: str, order: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
+    """Add each row's slice: in a cut group the number of ``cuts`` below the row, and otherwise 0.
+
+    This is a binary search, with a projection per step so that Spark compiles it.
+    """
+    schema = rows.select(key, *order).schema.toNullable()
+    position = F.when(_is_cut(key, cuts), F.struct(key, *order).cast(schema))
+    located = rows.withColumns({_SLICE: F.lit(0), "_position": position})
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = _as_array(cuts[2**level - 1 :: 2 ** (level + 1)], schema)
+        passed = F.when(F.get(pivots, _SLICE) < F.col("_position"), 1).otherwise(0)
+        located = located.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
+    return located.drop("_position")
+
+
+def _as_array(rows: Sequence[Row], schema: T.StructType) -> Column:
+    """A constant array of structs, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps([row.asDict() for row in rows])), T.ArrayType(schema))

@@ -7,12 +7,12 @@ from peakpay.limits import MIN_SLICE_ROWS
 #: This many sampled rows stand for one slice. A key that shows up more often than that is hot.
 SAMPLES_PER_SLICE = 32
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _MAX_SLICES = 16_384
 
 
-def slice_sample_rate(rows: DataFrame) -> float | None:
-    """The share of ``rows`` to sample; None if all of them fit in one slice.
+def slice_sample(rows: DataFrame) -> DataFrame | None:
+    """A sample with ``SAMPLES_PER_SLICE`` rows per slice of the table; None if it all fits in one.
 
     A slice is a fraction of an average shuffle partition. However large the table is, it has at most
     ``_MAX_SLICES`` of them, which bounds the sample, the number of hot keys and all that is broadcast
@@ -22,4 +22,4 @@ def slice_sample_rate(rows: DataFrame) -> float | None:
     total = rows.count()
     slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
     slice_rows = max(total / slices, MIN_SLICE_ROWS.of(spark), SAMPLES_PER_SLICE)
-    return SAMPLES_PER_SLICE / slice_rows if total > slice_rows else None
+    return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if total > slice_rows else None

@@ -75,13 +75,15 @@ def department_transfers(records: DataFrame) -> DataFrame:
 
 def salary_changes(records: DataFrame) -> DataFrame:
     """Every raise and cut, marking those that set a new personal peak. The highest salary of a moment counts."""
-    moments = records.groupBy("employee_id", "timpestamp").agg(F.max("salary").alias("salary"))
-    steps = OrderedGroups.of(moments, "employee_id", ["timpestamp"], sample_from=records).annotate(
-        previous=max_of(F.struct("timpestamp", "salary"), EARLIER_ROWS),
+    salary, previous = F.col("salary"), F.col("before.salary")
+    # Inverting the bits reverses the order of salaries and, unlike a minus sign, cannot overflow.
+    payments = records.select("employee_id", "timpestamp", salary, F.bitwise_not(salary).alias("falling_salary"))
+    steps = OrderedGroups.of(payments, "employee_id", ["timpestamp", "falling_salary"]).annotate(
+        before=max_of(F.struct("timpestamp", "salary"), EARLIER_ROWS),
         earlier_high=max_of("salary", EARLIER_ROWS),
     )
-    salary, previous = F.col("salary"), F.col("previous.salary")
-    return steps.rows.where(salary != previous).select(
+    opens_a_moment = F.col("before.timpestamp") < F.col("timpestamp")
+    return steps.rows.where(opens_a_moment & (salary != previous)).select(
         "employee_id",
         "timpestamp",
         previous.alias("previous_salary"),
@@ -94,24 +96,21 @@ def salary_changes(records: DataFrame) -> DataFrame:
 def with_prior_record(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct complete delivered record, beside the employee's last strictly earlier one.
 
-    The earlier record may come from the history or from any delivery. Instead of a join that would pair
-    all of an employee's records, each delivered record is sorted in as a question just ahead of the known
-    records of its moment, so that the last known record before it is the answer.
+    The earlier record may come from the history or from any delivery. A join would pair all of an
+    employee's records, so both tables are sorted together instead: what precedes the first record of a
+    moment is the answer for the whole moment.
     """
-    question, known = 0, 1
-    delivered = deliveries.where(all_present(RECORD_COLUMNS)).select(*RECORD_COLUMNS)
-    pooled = history.select(*RECORD_COLUMNS, F.lit(known).alias("role")).unionByName(
-        delivered.withColumn("role", F.explode(F.lit([question, known])))
-    )
-    order = ["timpestamp", "role", "department_id", "salary"]
-    answered = OrderedGroups.of(pooled.distinct(), "employee_id", order, sample_from=pooled).annotate(
-        prior=max_of(F.when(F.col("role") == known, record_in_order()), EARLIER_ROWS)
+    delivered = deliveries.where(all_present(RECORD_COLUMNS)).select(*RECORD_COLUMNS, F.lit(1).alias("delivered"))
+    pooled = delivered.unionByName(history.select(*RECORD_COLUMNS, F.lit(0).alias("delivered")))
+    before_moment = F.when(F.col("previous.timpestamp") < F.col("timpestamp"), F.col("previous"))
+    answered = (
+        OrderedGroups.of(pooled, "employee_id", [*RECORD_ORDER, "delivered"])
+        .with_previous()
+        .annotate(prior=max_of(before_moment, UP_TO_THIS_ROW))
     )
     prior = (F.col("prior")[name].alias(f"prior_{name}") for name in RECORD_COLUMNS[1:])
-    return answered.rows.where(F.col("role") == question).select(*RECORD_COLUMNS, *prior)
+    return answered.rows.where(F.col("delivered") == 1).select(*RECORD_COLUMNS, *prior)
 
 
 def _with_previous_record(records: DataFrame) -> OrderedGroups:
-    distinct = records.select(*RECORD_COLUMNS).distinct()
-    careers = OrderedGroups.of(distinct, "employee_id", RECORD_ORDER, sample_from=records)
-    return careers.annotate(previous=max_of(record_in_order(), EARLIER_ROWS))
+    return OrderedGroups.of(records.select(*RECORD_COLUMNS), "employee_id", RECORD_ORDER).with_previous()

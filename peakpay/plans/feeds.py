@@ -5,7 +5,7 @@ holds ``field_name``, ``field_type`` and ``is_required`` in line order. The chec
 data, so they take one pass over the lines however many feeds there are.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peakpay.functions.parsing import declared_field_fault, parse_field
+from peakpay.functions.parsing import is_convertible, is_true
 from peakpay.operators.joins import lookup
-from peakpay.operators.lines import is_blank, parse_sound_lines, skip_blank_lines, with_fields, wrong_field_counts
+from peakpay.operators.lines import skip_blank_lines, with_fields, wrong_field_counts
+from peakpay.plans.ingest import FAILED_FILES_FOLDER, write_load
 from peakpay.schemas import FIELD_TYPES, declare
 from peakpay.sources.folders import publish
 from peakpay.sources.parquet import read_like, write_parquet
@@ -25,7 +26,7 @@ from peakpay.sources.scratch import temporary_scratch
 SOURCE_FILE = "source_file_id"
 
 _REPORT_FOLDER = "_load/files"
-_CONCURRENT_WRITES = 8
+_CONCURRENT_FEEDS = 8
 
 
 def field_count_errors(lines: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -41,21 +42,18 @@ def conversion_profile(lines: DataFrame, schemas: DataFrame) -> DataFrame:
     Only lines with the right field count take part, since the fields of the others may be shifted.
     """
     types = schemas.select("feed", F.col("field_list.field_type").alias("field_types"))
-    fields = (
-        with_fields(lookup(skip_blank_lines(lines).select("feed", "line"), types, ["feed"]))
-        .where(F.size("fields") == F.size("field_types"))
-        .select("feed", "field_types", F.posexplode("fields").alias("position", "text"))
-    )
-    text = F.col("text")
-    is_bad = F.when(text != "", declared_field_fault(text, F.get("field_types", "position")).isNotNull())
+    text, field_type, converts = F.col("text"), F.get("field_types", "position"), F.col("converts")
     counts = (
-        fields.withColumn("is_bad", is_bad)
+        with_fields(lookup(skip_blank_lines(lines).select("feed", "line"), types, ["feed"]))
+        .withColumn("fields", F.when(F.size("fields") == F.size("field_types"), F.col("fields")))
+        .select("feed", "field_types", F.posexplode_outer("fields").alias("position", "text"))
+        .withColumn("converts", F.when(text != "", is_convertible(text, field_type)))
         .groupBy("feed", "position")
         .agg(
             F.count_if(text == "").alias("null_values"),
-            F.count_if(~F.col("is_bad")).alias("good_values"),
-            F.count_if("is_bad").alias("bad_values"),
-            F.count_if(parse_field(text, "boolean")).alias("true_values"),
+            F.count_if(converts).alias("good_values"),
+            F.count_if(~converts).alias("bad_values"),
+            F.count_if((field_type == "boolean") & is_true(text)).alias("true_values"),
         )
     )
     declared = schemas.select("feed", F.posexplode("field_list").alias("position", "field"))
@@ -74,61 +72,45 @@ def conversion_profile(lines: DataFrame, schemas: DataFrame) -> DataFrame:
     )
 
 
-def file_statuses(lines: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Each file's outcome: ``no_schema``, ``unsupported_type``, ``bad_line`` or ``loaded``."""
-    supported = F.forall("field_list.field_type", lambda name: name.isin(*FIELD_TYPES))
-    declared = schemas.select("feed", "field_list", supported.alias("supported"))
-    fields = (
-        with_fields(lookup(lines.select("feed", "file_id", "line"), declared, ["feed"], "left"))
-        .withColumn("wrong_count", ~is_blank() & (F.size("fields") != F.size("field_list")))
-        .select("*", F.posexplode_outer("fields").alias("position", "text"))
-    )
-    text, field = F.col("text"), F.get("field_list", "position")
-    malformed = declared_field_fault(text, field["field_type"]).isNotNull()
-    bad_field = F.when(text == "", field["is_required"]).when(text != "", malformed)
-    status = (
-        F.when(F.col("supported").isNull(), "no_schema")
-        .when(~F.col("supported"), "unsupported_type")
-        .when(F.bool_or(F.col("wrong_count") | bad_field), "bad_line")
-        .otherwise("loaded")
-    )
-    return fields.groupBy("feed", "file_id", "supported").agg(status.alias("status")).drop("supported")
-
-
 def feed_table_path(target: str, feed: str) -> str:
     """Where a feed's table lies. The name comes from data, so it is escaped and cannot leave ``target``."""
     return f"{target}/feed-{quote(feed, safe='')}"
 
 
 def load_feeds(lines: DataFrame, schemas: DataFrame, target: str) -> DataFrame:
-    """Write one table per feed that has a sound file, and return each file's status and ``rows_loaded``.
+    """Write a table per loadable feed under ``target``, and return each file's ``status`` and ``rows_loaded``.
 
-    The sound files are first sorted into a scratch folder per feed, so that each feed's write reads its
-    own lines only. Only the declarations of these feeds are fetched, one per table to be written.
+    The status is ``no_schema``, ``unsupported_type``, ``bad_line`` or ``loaded``. Each table lists its own
+    failed files with their faults, as after :func:`peakpay.plans.ingest.load_files`.
     """
     spark = lines.sparkSession
-    with publish(spark, target) as folder, temporary_scratch(spark, "feeds") as scratch:
-        statuses = write_parquet(file_statuses(lines, schemas), f"{scratch}/statuses")
-        sound_files = statuses.where(F.col("status") == "loaded").select("feed", "file_id")
-        sound = lookup(skip_blank_lines(lines), sound_files, ["feed", "file_id"], "left_semi")
-        by_feed = sound.select(F.col("file_id").alias(SOURCE_FILE), "line", "feed", _feed_hash("feed"))
-        by_feed = write_parquet(by_feed, f"{scratch}/lines", partition_by=["feed_hash"])
-
-        def write_feed(declaration: Row) -> str:
-            feed, path = F.lit(declaration.feed), feed_table_path(folder, declaration.feed)
-            own_lines = by_feed.where((F.col("feed_hash") == _feed_hash(feed)) & (F.col("feed") == feed))
-            write_parquet(parse_sound_lines(own_lines, _table_schema(declaration.field_list), [SOURCE_FILE]), path)
-            return path
-
-        declarations = schemas.join(sound_files.select("feed").distinct(), "feed", "left_semi")
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            tables = list(pool.map(write_feed, declarations.collect()))
-        report = write_parquet(_with_rows_loaded(statuses, tables), f"{folder}/{_REPORT_FOLDER}")
+    schemas = schemas.withColumn("supported", F.forall("field_list.field_type", lambda name: name.isin(*FIELD_TYPES)))
+    with publish(spark, target) as folder:
+        loadable = schemas.where("supported").join(lines.select("feed").distinct(), "feed", "left_semi")
+        # One row is fetched per table that is about to be written.
+        tables = _write_tables(lines.withColumnRenamed("file_id", SOURCE_FILE), loadable.collect(), folder)
+        report = write_parquet(_file_outcomes(lines, schemas, tables), f"{folder}/{_REPORT_FOLDER}")
     return read_like(report, f"{target}/{_REPORT_FOLDER}")
 
 
-def _feed_hash(feed):
-    return F.xxhash64(feed).alias("feed_hash")
+def _write_tables(lines: DataFrame, declarations: Sequence[Row], folder: str) -> list[str]:
+    """Load the declared feeds side by side and return their paths.
+
+    A few feeds each filter the input. More than that would scan it too often, so it is first copied to
+    a scratch folder per feed.
+    """
+    lines = lines.withColumn("feed_hash", F.xxhash64("feed"))
+    with temporary_scratch(lines.sparkSession, "feeds") as scratch, ThreadPoolExecutor(_CONCURRENT_FEEDS) as pool:
+        if len(declarations) > _CONCURRENT_FEEDS:
+            lines = write_parquet(lines, scratch, partition_by=["feed_hash"])
+
+        def write_table(declaration: Row) -> str:
+            feed, path = F.lit(declaration.feed), feed_table_path(folder, declaration.feed)
+            own_lines = lines.where((F.col("feed") == feed) & (F.col("feed_hash") == F.xxhash64(feed)))
+            write_load(own_lines, path, _table_schema(declaration.field_list), file_key=SOURCE_FILE)
+            return path
+
+        return list(pool.map(write_table, declarations))
 
 
 def _table_schema(field_list: Iterable[Row]) -> T.StructType:
@@ -143,14 +125,31 @@ def _table_schema(field_list: Iterable[Row]) -> T.StructType:
     return declare(fields)
 
 
-def _with_rows_loaded(statuses: DataFrame, tables: list[str]) -> DataFrame:
-    """Count each file's rows in the written tables, in one scan of the only column that they share."""
-    shared_column = statuses.select(F.col("file_id").alias(SOURCE_FILE)).schema
-    stored = statuses.sparkSession.read.schema(shared_column).parquet(*tables)
+def _file_outcomes(lines: DataFrame, schemas: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Each file's outcome, with failures and row counts taken from what was written."""
+    files = lines.select("feed", "file_id")
+    stored = _rows_per_file(files, tables, "stored")
+    failed = _rows_per_file(files, [f"{table}/{FAILED_FILES_FOLDER}" for table in tables], "failed")
+    status = (
+        F.when(F.max("supported").isNull(), "no_schema")
+        .when(~F.max("supported"), "unsupported_type")
+        .when(F.count("failed") > 0, "bad_line")
+        .otherwise("loaded")
+    )
+    return (
+        lookup(files, schemas.select("feed", "supported"), ["feed"], "left")
+        .unionByName(stored, allowMissingColumns=True)
+        .unionByName(failed, allowMissingColumns=True)
+        .groupBy("feed", "file_id")
+        .agg(status.alias("status"), F.coalesce(F.sum("stored"), F.lit(0)).alias("rows_loaded"))
+    )
+
+
+def _rows_per_file(files: DataFrame, folders: Sequence[str], name: str) -> DataFrame:
+    """Count each file's rows in the folders of many feeds, in one scan of the only column that they share."""
+    shared_column = T.StructType().add(SOURCE_FILE, files.schema["file_id"].dataType)
+    stored = files.sparkSession.read.schema(shared_column).parquet(*folders)
     per_part = stored.groupBy(F.col("_metadata.file_path").alias("part"), SOURCE_FILE).count()
     # A part's path is a URL, so the feed's escaped name is escaped once more in it.
-    feed = F.url_decode(F.url_decode(F.regexp_extract("part", r"/feed-([^/]*)/[^/]*$", 1)))
-    counts = per_part.groupBy(feed.alias("feed"), F.col(SOURCE_FILE).alias("file_id")).agg(
-        F.sum("count").alias("rows_loaded")
-    )
-    return statuses.join(counts, ["feed", "file_id"], "left").fillna(0, ["rows_loaded"])
+    feed = F.url_decode(F.url_decode(F.regexp_extract("part", r".*/feed-([^/]*)/", 1)))
+    return per_part.select(feed.alias("feed"), F.col(SOURCE_FILE).alias("file_id"), F.col("count").alias(name))

@@ -46,9 +46,10 @@ class SalaryHistory:
     def merge(self, deliveries: DataFrame) -> None:
         """Add each complete delivered record that the history lacks, once. Stored files are not rewritten."""
         complete = set_aside_incomplete(deliveries, RECORD_COLUMNS, self.quarantine_path)
-        # Both sides drop their copies before the shuffle, so a much-repeated record cannot skew the join.
-        known = self._records.read().select(*RECORD_COLUMNS).distinct()
-        self._records.append(complete.select(*RECORD_COLUMNS).distinct().join(known, list(RECORD_COLUMNS), "left_anti"))
+        # An aggregate rather than an anti-join: it needs no sort, and copies are merged before the shuffle.
+        pooled = self._records.read().unionByName(complete.select(*RECORD_COLUMNS), allowMissingColumns=True)
+        stored_in = pooled.groupBy(*RECORD_COLUMNS).agg(F.max("batch").alias("batch"))
+        self._records.append(stored_in.where(F.col("batch").isNull()))
 
     def read(self) -> DataFrame:
         """All records, with ``inserted`` true for those that a merge added."""

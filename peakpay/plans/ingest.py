@@ -1,7 +1,8 @@
 """Loading headerless comma-separated text into Parquet against a declared schema.
 
 The input is a DataFrame with a ``line`` column and a column that names each line's file, such as
-:func:`peakpay.sources.text.read_lines` gives.
+:func:`peakpay.sources.text.read_lines` gives. The three loads differ in what a bad line takes with it:
+the whole load, its file, or nothing but itself.
 """
 
 from dataclasses import dataclass
@@ -11,13 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peakpay.operators.joins import lookup
-from peakpay.operators.lines import faulty_lines, is_blank, parse_sound_lines, valid_records, with_fault
+from peakpay.operators.lines import (
+    faulty_lines,
+    is_blank,
+    is_faulty,
+    parse_sound_lines,
+    require_valid_lines,
+    valid_records,
+)
 from peakpay.schemas import EMPLOYEE_SALARY
-from peakpay.sources.folders import publish, require_absent
+from peakpay.sources.folders import publish
 from peakpay.sources.parquet import SNAPPY, Encoding, read_like, write_parquet
 
 #: Where a load keeps its report, inside its own folder. Parquet readers skip names with an underscore.
-_FAILED_FILES_FOLDER = "_load/failed_files"
+FAILED_FILES_FOLDER = "_load/failed_files"
 
 
 class LostLinesError(RuntimeError):
@@ -51,10 +59,8 @@ def failed_files(lines: DataFrame, schema: T.StructType, file_key: str = "file_i
 
 def file_report(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) -> DataFrame:
     """A dry run over numbered lines: each file's line counts, its first bad line and whether it would load."""
-    invalid = F.col("fault").isNotNull()
     return (
-        with_fault(lines, schema)
-        .select("file_id", "line_no", is_blank().alias("blank"), invalid.alias("invalid"))
+        lines.select("file_id", "line_no", is_blank().alias("blank"), is_faulty(schema).alias("invalid"))
         .groupBy("file_id")
         .agg(
             F.count_if("blank").alias("blank_lines"),
@@ -66,6 +72,19 @@ def file_report(lines: DataFrame, schema: T.StructType = EMPLOYEE_SALARY) -> Dat
     )
 
 
+def load_strictly(
+    lines: DataFrame, target: str, schema: T.StructType = EMPLOYEE_SALARY, *, encoding: Encoding = SNAPPY
+) -> DataFrame:
+    """Load all lines into a new table with exactly the schema's columns, and return its rows.
+
+    This takes one pass and no shuffle. The first bad line fails the load, and no table appears.
+    """
+    records = parse_sound_lines(require_valid_lines(lines, schema), schema)
+    with publish(lines.sparkSession, target) as folder:
+        encoding.writer(records).save(folder)
+    return read_like(records, target)
+
+
 def load_files(
     lines: DataFrame,
     target: str,
@@ -77,7 +96,7 @@ def load_files(
     """Load each file whole or not at all into a new table, and report the files that failed."""
     with publish(lines.sparkSession, target) as folder:
         load = write_load(lines, folder, schema, file_key=file_key, encoding=encoding)
-    return load.moved_to(target, f"{target}/{_FAILED_FILES_FOLDER}")
+    return load.moved_to(target, f"{target}/{FAILED_FILES_FOLDER}")
 
 
 def write_load(
@@ -88,7 +107,7 @@ def write_load(
     One pass finds the failed files and a second writes the others. The records themselves are not
     shuffled unless the list of failed files is too large to broadcast.
     """
-    failures = write_parquet(failed_files(lines, schema, file_key), f"{folder}/{_FAILED_FILES_FOLDER}")
+    failures = write_parquet(failed_files(lines, schema, file_key), f"{folder}/{FAILED_FILES_FOLDER}")
     sound = lookup(lines.select(file_key, "line"), failures.select(file_key), [file_key], "left_anti")
     records = parse_sound_lines(sound, schema, keep=[file_key])
     encoding.writer(records).save(folder, mode="append")

@@ -1,11 +1,11 @@
 """Departments as a network, linked by the employees who appear in more than one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakpay.operators.graph.components import connected_components, with_component
 from peakpay.operators.graph.pagerank import pagerank
-from peakpay.operators.ordered import EARLIER_ROWS, WHOLE_GROUP, OrderedGroups, count_of, max_of, sum_of
+from peakpay.operators.ordered import WHOLE_GROUP, OrderedGroups, count_of, sum_of
 from peakpay.plans.careers import moves
 from peakpay.sources.scratch import materialize
 
@@ -17,17 +17,15 @@ def department_clusters(records: DataFrame) -> DataFrame:
     sets. The employee is counted once, at the start of their chain.
     """
     seen_in = records.select("employee_id", "department_id")
-    chains = OrderedGroups.of(seen_in.distinct(), "employee_id", ["department_id"], sample_from=seen_in).annotate(
-        previous=max_of("department_id", EARLIER_ROWS)
-    )
-    ends = [F.col("previous").cast("long").alias("source"), F.col("department_id").cast("long").alias("target")]
-    steps = materialize(chains.rows.groupBy(*ends).count(), "department-steps")
+    chains = OrderedGroups.of(seen_in.distinct(), "employee_id", ["department_id"], grouped_from=seen_in)
+    ends = _link_ends("previous.department_id", "department_id")
+    steps = materialize(chains.with_previous().rows.groupBy(*ends).count(), "department-steps")
     labels = connected_components(steps.where(F.col("source").isNotNull()))
 
     starting_here = F.sum(F.when(F.col("source").isNull(), F.col("count")).otherwise(0))
     labelled = with_component(steps.withColumnRenamed("target", "node"), labels)
     departments = labelled.groupBy("component", "node").agg(starting_here.alias("employees"))
-    clusters = OrderedGroups.of(departments, "component", ["node"], sample_from=labels).annotate(
+    clusters = OrderedGroups.of(departments, "component", ["node"], grouped_from=labels).annotate(
         cluster_departments=count_of(WHOLE_GROUP), cluster_employees=sum_of("employees", WHOLE_GROUP)
     )
     return clusters.rows.select(
@@ -40,9 +38,11 @@ def department_clusters(records: DataFrame) -> DataFrame:
 
 def department_transfer_rank(records: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each department's PageRank ``score``, where staff moves are the links and their number the weight."""
-    pairs = moves(records).groupBy(
-        F.col("from_department").cast("long").alias("source"), F.col("to_department").cast("long").alias("target")
-    )
+    pairs = moves(records).groupBy(*_link_ends("from_department", "to_department"))
     links = materialize(pairs.agg(F.count("*").alias("weight")), "transfers")
     nodes = materialize(records.select(F.col("department_id").cast("long").alias("node")).distinct(), "departments")
     return pagerank(nodes, links, damping).select(F.col("node").cast("int").alias("department_id"), "score")
+
+
+def _link_ends(source: str, target: str) -> list[Column]:
+    return [F.col(source).cast("long").alias("source"), F.col(target).cast("long").alias("target")]

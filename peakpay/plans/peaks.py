@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakpay.operators.checks import all_present
-from peakpay.operators.joins import lookup
+from peakpay.operators.joins import lookup, narrow
 from peakpay.plans.history import set_aside_incomplete
 from peakpay.plans.report import qualifies, report_input, summarize_employees
 from peakpay.schemas import REPORT_COLUMNS, declare
-from peakpay.sources.scratch import materialize
 from peakpay.sources.tables import AppendTable, KeyedTable
 
 _SUMMARY_COLUMNS = ("min_department", "max_department", "peak")
@@ -56,12 +55,18 @@ class PeakTable:
     def apply(self, deliveries: DataFrame) -> DataFrame:
         """Quarantine incomplete rows and :meth:`add` the others, except those of withdrawn deliveries."""
         complete = set_aside_incomplete(deliveries, REPORT_COLUMNS, self.quarantine_path)
-        return self.add(self._mark_withdrawn(complete).where(~F.col("withdrawn")))
+        if self._withdrawn.batches():
+            complete = self._mark_withdrawn(complete).where(~F.col("withdrawn"))
+        return self.add(complete)
 
     def add(self, records: DataFrame) -> DataFrame:
-        """Take in complete records. Each change is an ``insert``, an ``update`` or a ``delete``."""
+        """Take in complete records. Each change is an ``insert``, an ``update`` or a ``delete``.
+
+        A small batch costs one scan of the table, which is neither shuffled nor rewritten.
+        """
         added = _nested(summarize_employees(report_input(records)), "added")
-        compared = added.join(_nested(self._summaries.read(), "old"), "employee_id", "left")
+        old = _nested(narrow(self._summaries.read(), records, ["employee_id"]), "old")
+        compared = added.join(old, "employee_id", "left")
         return self._store(compared.withColumn("new", _combined("old", "added")), arrival_kind="insert")
 
     def withdraw(self, delivery_ids: DataFrame, applied: DataFrame) -> DataFrame:
@@ -89,14 +94,13 @@ class PeakTable:
 
     def _store(self, compared: DataFrame, arrival_kind: str) -> DataFrame:
         """Write the summaries whose ``new`` differs from their ``old``, and list what readers will notice."""
-        differing = compared.where(~F.col("old").eqNullSafe(F.col("new"))).select("employee_id", "old", "new")
-        changed = materialize(differing, "changed-employees")
-        self._summaries.upsert(changed.select("employee_id", "new.*"), delete_where=F.col("peak").isNull())
-        old, new = _listed_salary("old"), _listed_salary("new")
-        kind = F.when(old.isNull(), arrival_kind).when(new.isNull(), "delete").otherwise("update")
-        return changed.where(~old.eqNullSafe(new)).select(
-            "employee_id", kind.alias("change_kind"), old.alias("old_salary"), new.alias("new_salary")
+        differing = compared.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+            "employee_id", "new.*", _listed_salary("old").alias("old_salary"), _listed_salary("new").alias("new_salary")
         )
+        stored = self._summaries.upsert(differing, delete_where=F.col("peak").isNull())
+        old, new = F.col("old_salary"), F.col("new_salary")
+        kind = F.when(old.isNull(), arrival_kind).when(new.isNull(), "delete").otherwise("update")
+        return stored.where(~old.eqNullSafe(new)).select("employee_id", kind.alias("change_kind"), old, new)
 
 
 def _nested(summaries: DataFrame, name: str) -> DataFrame:

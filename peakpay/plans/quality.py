@@ -1,5 +1,6 @@
 """Finding records that should not be trusted: incomplete, contradictory, mis-keyed or already known."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from peakpay.functions.fields import empty_to_null
 from peakpay.operators.checks import all_present
-from peakpay.operators.joins import lookup, salted_join
+from peakpay.operators.joins import lookup, narrow, salted_join
 from peakpay.operators.lines import valid_records
-from peakpay.operators.ordered import UP_TO_THIS_ROW, WHOLE_GROUP, OrderedGroups, count_of, max_of
+from peakpay.operators.ordered import cumulative_counts
 from peakpay.schemas import EMPLOYEE_SALARY, RECORD_COLUMNS
 from peakpay.sources.scratch import materialize
 
@@ -63,17 +64,21 @@ def salary_outliers(records: DataFrame, factor: int = 5, min_records: int = 3) -
     """The positive salaries at least ``factor`` times above or below their employee's exact lower median.
 
     Repeats count once, and an employee needs ``min_records`` positive salaries to have a usual one.
+    Medians are taken only for the few employees whose salaries lie far enough apart to hold an outlier.
     """
+    salary, usual = F.col("salary").cast("long"), F.col("usual_salary").cast("long")
     paid = records.select(*RECORD_COLUMNS).where(F.col("salary") > 0)
-    order = ["salary", "timpestamp", "department_id"]
-    in_lower_half = 2 * F.col("position") <= F.col("records") + 1
-    compared = (
-        OrderedGroups.of(paid.distinct(), "employee_id", order, sample_from=paid)
-        .annotate(position=count_of(UP_TO_THIS_ROW), records=count_of(WHOLE_GROUP))
-        .annotate(usual_salary=max_of(F.when(in_lower_half, F.col("salary")), WHOLE_GROUP))
-        .rows.where(F.col("records") >= min_records)
+    ranges = paid.groupBy("employee_id").agg((F.max(salary) >= factor * F.min(salary)).alias("is_wide"))
+    suspects = materialize(ranges.where("is_wide").select("employee_id"), "suspects")
+    suspect_pay = materialize(lookup(paid, suspects, ["employee_id"], "left_semi").distinct(), "suspect-pay")
+    middle = F.ceil(F.col("group_size") / 2)
+    medians = (
+        cumulative_counts(suspect_pay, "employee_id", "salary")
+        .where(F.col("group_size") >= min_records)
+        .where(middle.between(F.col("at_or_below") - F.col("count") + 1, F.col("at_or_below")))
+        .select("employee_id", F.col("salary").alias("usual_salary"))
     )
-    salary, usual = F.col("salary").cast("long"), F.col("usual_salary").cast("long")
+    compared = lookup(suspect_pay, materialize(medians, "medians"), ["employee_id"])
     direction = F.when(salary >= factor * usual, "high").when(factor * salary <= usual, "low")
     flagged = compared.select(*RECORD_COLUMNS, "usual_salary", direction.alias("direction"))
     return flagged.where(F.col("direction").isNotNull())
@@ -82,14 +87,22 @@ def salary_outliers(records: DataFrame, factor: int = 5, min_records: int = 3) -
 def reconcile(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Per salary file, how many of its valid lines the history knows, contradicts or has not seen.
 
-    A match on the whole record implies one on the moment, and that implies one on the employee. So the
-    lines are matched on each of the three separately and the classes are the differences of the counts.
+    A match on the whole record implies one on the moment, and that implies one on the employee, so the
+    classes are differences of three counts. Only lines at a known moment are compared as whole records.
     """
-    records = materialize(valid_records(lines, EMPLOYEE_SALARY, keep=["file_id"]), "records")
-    matched_on = {"record": RECORD_COLUMNS, "moment": ("employee_id", "timpestamp"), "employee": ("employee_id",)}
-    tallied = {"line": lines, "valid": records}
-    for level, key in matched_on.items():
-        tallied[level] = salted_join(records.select("file_id", *key), history.select(*key).distinct(), key, "left_semi")
+
+    def matched(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+        return salted_join(rows, known.select(*key).distinct(), key, "left_semi")
+
+    valid = materialize(valid_records(lines, EMPLOYEE_SALARY, keep=["file_id"]), "valid-records")
+    at_known_moments = materialize(matched(valid, history, ["employee_id", "timpestamp"]), "known-moments")
+    tallied = {
+        "line": lines,
+        "valid": valid,
+        "employee": matched(valid, history, ["employee_id"]),
+        "moment": at_known_moments,
+        "record": matched(at_known_moments, narrow(history, at_known_moments, RECORD_COLUMNS), RECORD_COLUMNS),
+    }
     marks = (rows.select("file_id", F.lit(level).alias("level")) for level, rows in tallied.items())
     count = {level: F.count_if(F.col("level") == level) for level in tallied}
     return (

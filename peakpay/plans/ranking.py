@@ -3,15 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakpay.operators.ordered import (
-    EARLIER_ROWS,
-    UP_TO_THIS_ROW,
-    WHOLE_GROUP,
-    OrderedGroups,
-    count_of,
-    max_of,
-    sum_of,
-)
+from peakpay.operators.joins import lookup
+from peakpay.operators.ordered import cumulative_counts
 from peakpay.plans.report import qualifying_employees
 from peakpay.sources.scratch import materialize
 
@@ -31,54 +24,52 @@ def top_earners(records: DataFrame, places: int = 3) -> DataFrame:
 
 
 def salary_ranking(records: DataFrame) -> DataFrame:
-    """Each qualifying employee's rank by peak in the company and in their department. Ties share a rank."""
-    employees = materialize(qualifying_employees(records), "employees").withColumns(
-        {"company": F.lit(_COMPANY), "falling_peak": -F.col("peak")}
+    """Each qualifying employee's rank by peak in the company and in their department. Ties share a rank.
+
+    Distinct peaks are ranked, and the employees look theirs up.
+    """
+    employees = materialize(qualifying_employees(records), "employees")
+    counts = materialize(_peak_counts(employees), "peak-counts")
+    rank = F.col("group_size") - F.col("at_or_below") + 1
+    in_company = counts.where(_is_company()).select(
+        "peak", rank.alias("company_rank"), (F.col("at_or_below") / F.col("group_size")).alias("share_at_or_below")
     )
-    in_company = _with_rank(employees, "company", "company_rank", sample_from=employees)
-    share = (F.col("group_size") - F.col("company_rank") + 1) / F.col("group_size")
-    in_company = in_company.withColumn("share_at_or_below", share).drop("group_size")
-    return _with_rank(in_company, "department_id", "department_rank", sample_from=employees).select(
+    in_department = counts.where(~_is_company()).select(_department(), "peak", rank.alias("department_rank"))
+    return lookup(lookup(employees, in_company, ["peak"]), in_department, ["department_id", "peak"]).select(
         "employee_id", "department_id", "peak", "company_rank", "department_rank", "share_at_or_below"
     )
 
 
-def _with_rank(employees: DataFrame, group: str, rank: str, sample_from: DataFrame) -> DataFrame:
-    """Add ``group_size`` and a rank: the position of the first employee with the same peak."""
-    opens_a_tie = ~F.col("falling_peak").eqNullSafe(F.col("previous_peak"))
+def salary_distribution(records: DataFrame) -> DataFrame:
+    """The exact spread of qualifying peaks per department and for the company. Nothing is interpolated."""
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("at_or_below") * 100 >= F.col("group_size") * percent, F.col("peak")))
+
+    employees = materialize(qualifying_employees(records).drop("employee_id"), "peaks")
     return (
-        OrderedGroups.of(employees, group, ["falling_peak", "employee_id"], sample_from)
-        .annotate(
-            position=count_of(UP_TO_THIS_ROW),
-            group_size=count_of(WHOLE_GROUP),
-            previous_peak=max_of("falling_peak", EARLIER_ROWS),
+        _peak_counts(employees)
+        .groupBy(F.when(_is_company(), "company").otherwise("department").alias("grain"), _department())
+        .agg(
+            F.sum("count").alias("employees"),
+            F.min("peak").alias("min_peak"),
+            quantile(50).alias("median_peak"),
+            quantile(90).alias("p90_peak"),
+            F.max("peak").alias("max_peak"),
+            (F.sum(F.col("peak") * F.col("count")) / F.sum("count")).alias("mean_peak"),
         )
-        .annotate(**{rank: max_of(F.when(opens_a_tie, F.col("position")), UP_TO_THIS_ROW)})
-        .rows.drop("position", "previous_peak")
     )
 
 
-def salary_distribution(records: DataFrame) -> DataFrame:
-    """The exact spread of qualifying peaks per department and for the company. Nothing is interpolated."""
+def _peak_counts(employees: DataFrame) -> DataFrame:
+    """The cumulative histogram of peaks for each ``group``: every department, and the company."""
     groups = F.array(F.col("department_id").cast("long"), F.lit(_COMPANY))
-    peaks = qualifying_employees(records).select(F.explode(groups).alias("group"), "peak")
-    histogram = materialize(peaks.groupBy("group", "peak").count(), "peak-counts")
-    cumulative = OrderedGroups.of(histogram, "group", ["peak"]).annotate(
-        at_or_below=sum_of("count", UP_TO_THIS_ROW), group_size=sum_of("count", WHOLE_GROUP)
-    )
+    return cumulative_counts(employees.select(F.explode(groups).alias("group"), "peak"), "group", "peak")
 
-    def quantile(percent: int) -> Column:
-        return F.min(F.when(F.col("at_or_below") * 100 >= F.col("group_size") * percent, F.col("peak")))
 
-    is_company = F.col("group") == _COMPANY
-    return cumulative.rows.groupBy(
-        F.when(is_company, "company").otherwise("department").alias("grain"),
-        F.when(~is_company, F.col("group")).cast("int").alias("department_id"),
-    ).agg(
-        F.sum("count").alias("employees"),
-        F.min("peak").alias("min_peak"),
-        quantile(50).alias("median_peak"),
-        quantile(90).alias("p90_peak"),
-        F.max("peak").alias("max_peak"),
-        (F.sum(F.col("peak") * F.col("count")) / F.sum("count")).alias("mean_peak"),
-    )
+def _is_company() -> Column:
+    return F.col("group") == _COMPANY
+
+
+def _department() -> Column:
+    return F.when(~_is_company(), F.col("group")).cast("int").alias("department_id")

@@ -16,7 +16,7 @@ from peakpay.plans.ingest import load_files
 from peakpay.schemas import REPORT_COLUMNS
 from peakpay.sources.folders import is_complete, publish, require_absent
 from peakpay.sources.parquet import UNCOMPRESSED, read_parquet, write_parquet
-from peakpay.sources.text import read_lines, write_delimited
+from peakpay.sources.text import as_lines, read_lines, write_delimited
 
 REPORT_LABEL = "MaxSalary"
 SALARY_FLOOR = 0
@@ -75,7 +75,8 @@ def headline(salaries: DataFrame) -> DataFrame:
 
 def headline_with_headcount(per_employee: DataFrame) -> DataFrame:
     """:func:`headline` and the number of ``employees`` behind it."""
-    return headline(per_employee).withColumn("employees", per_employee.agg(F.count("*")).scalar())
+    figures = peak_of().alias("max_salary"), F.count("*").alias("employees")
+    return per_employee.agg(F.lit(REPORT_LABEL).alias("label"), *figures).where(F.col("employees") > 0)
 
 
 def max_salary(records: DataFrame) -> DataFrame:
@@ -93,12 +94,24 @@ def store_report(per_employee: DataFrame, target: str, separator: str = "\t") ->
     return write_delimited(headline(per_employee), target, separator)
 
 
+def refresh_report(per_employee: DataFrame, target: str, separator: str = "\t") -> None:
+    """Publish the report unless ``target`` already says the same. A superseded report is set aside."""
+    spark = per_employee.sparkSession
+    current = as_lines(headline(per_employee), separator).toArrow()
+    stored = spark.read.text(target).head(2) if is_complete(spark, target) else None
+    if stored is None or [row.value for row in stored] != current["line"].to_pylist():
+        with publish(spark, target, replace=True) as folder:
+            write_delimited(spark.createDataFrame(current), folder)
+
+
 def run_report(spark: SparkSession, source: str, intermediate: str, output: str, separator: str = "\t") -> DataFrame:
-    """Run both stages into two new folders and return the report's row. The per-employee table is kept."""
+    """Run both stages into two new folders and return the report's row as written. Both folders are kept."""
     require_absent(spark, intermediate, output)
     per_employee = store_per_employee(spark, source, intermediate)
-    store_report(per_employee, output, separator)
-    return headline(per_employee)
+    label, value = F.left("line", F.lit(len(REPORT_LABEL))), F.substr("line", F.lit(len(REPORT_LABEL + separator) + 1))
+    return store_report(per_employee, output, separator).select(
+        label.alias("label"), value.cast(per_employee.schema["salary"].dataType).alias("max_salary")
+    )
 
 
 def finish_report(

@@ -8,10 +8,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peakpay.session import overridden
 from peakpay.sources.folders import temporary_child
 from peakpay.sources.parquet import write_parquet
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "spark.peakpay.scratchScope"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,6 +26,17 @@ def temporary_scratch(spark: SparkSession, label: str) -> AbstractContextManager
     return temporary_child(spark, _scratch_root(spark), label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's scratch data in a new folder that is removed when the ``with`` block ends.
+
+    Lazy results read from scratch data, so write or fetch them inside the block. Outside any scope,
+    scratch data stays in a folder named after the application, as Spark's own checkpoints do.
+    """
+    with temporary_scratch(spark, "scope") as folder, overridden(spark, {_SCOPE_SETTING: folder}):
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and continue from a written copy.
 
@@ -45,6 +58,8 @@ def rolling_checkpoint(spark: SparkSession, label: str) -> Iterator[Callable[[Da
 
 
 def _scratch_root(spark: SparkSession) -> str:
+    if scope := spark.conf.get(_SCOPE_SETTING, None):
+        return scope
     context = spark.sparkContext
     shared = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:

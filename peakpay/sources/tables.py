@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peakpay.sources.folders import child_names, publish
-from peakpay.sources.parquet import SNAPPY
+from peakpay.sources.parquet import SNAPPY, read_like
 
 _DELETED = "_deleted"
 
@@ -57,8 +57,8 @@ class KeyedTable:
     """A table with one row per non-null key, changed by upserts and deletes.
 
     A version stores only the rows it changes, so a small change to a large table stays small. After
-    ``max_changes`` such versions the next one is a full snapshot, which bounds what a reader has to
-    merge. Folders numbered below the newest snapshot serve only to read the table as it was.
+    ``max_changes`` of them a full snapshot is added, which bounds what a reader has to merge. Folders
+    older than the newest snapshot serve only to read the table as it was.
     """
 
     spark: SparkSession
@@ -68,53 +68,49 @@ class KeyedTable:
     max_changes: int = 16
 
     def next_version(self) -> int:
-        return max((number for _, number in self._live_versions()), default=-1) + 1
+        return max(_folder_numbers(self.spark, self.path, "changes"), default=-1) + 1
 
     def read(self, as_of: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were after the version ``as_of``."""
-        return self._merge([self._read_version(*version) for version in self._live_versions(as_of)])
+        reader = self.spark.read.schema(T.StructType([*self.schema, T.StructField(_DELETED, T.BooleanType())]))
+        current, *changes = [reader.parquet(folder) for folder in self._live_folders(as_of)] or [reader.parquet()]
+        if changes:
+            changed = self._latest(changes)
+            current = current.join(changed, list(self.keys), "left_anti").unionByName(changed)
+        return current.where(~F.col(_DELETED)).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``delete_where``.
 
-        A ``version`` that the table has already reached is skipped, so replaying a change is harmless.
+        Return the rows as stored, with any columns that they have beyond the table's. A ``version`` that
+        the table has already reached is not written again, so replaying a change is harmless.
         """
-        if version is None:
-            version = self.next_version()
-        elif version < self.next_version():
-            return
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        kind, stored = "changes", rows.select(*self.schema.names, deleted.alias(_DELETED))
-        live = self._live_versions()
-        if not live or len(live) > self.max_changes:
-            merged = self._merge([*(self._read_version(*earlier) for earlier in live), stored])
-            kind, stored = "snapshot", merged.withColumn(_DELETED, F.lit(False))
-        with publish(self.spark, f"{self.path}/{kind}={version}") as folder:
-            SNAPPY.writer(stored).save(folder)
-
-    def _live_versions(self, as_of: float = math.inf) -> list[tuple[str, int]]:
-        """The newest snapshot and the changes after it, oldest first."""
-        snapshots = [n for n in _folder_numbers(self.spark, self.path, "snapshot") if n <= as_of]
-        if not snapshots:
-            return []
-        changes = _folder_numbers(self.spark, self.path, "changes")
-        return [("snapshot", snapshots[-1]), *(("changes", n) for n in changes if snapshots[-1] < n <= as_of)]
-
-    def _read_version(self, kind: str, number: int) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField(_DELETED, T.BooleanType())])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{kind}={number}")
-
-    def _merge(self, versions: Sequence[DataFrame]) -> DataFrame:
-        if not versions:
-            return self.spark.read.schema(self.schema).parquet()
-        current, *changes = versions
-        if changes:
-            numbered = (rows.withColumn("_age", F.lit(-position)) for position, rows in enumerate(changes))
-            changed = reduce(DataFrame.unionByName, numbered)
-            latest = changed.groupBy(*self.keys).agg(F.min_by(F.struct(*current.columns), "_age").alias("_row"))
-            untouched = current.join(changed, list(self.keys), "left_anti")
-            current = untouched.unionByName(latest.select("_row.*"))
-        return current.where(~F.col(_DELETED)).select(*self.schema.names)
+        upcoming = self.next_version()
+        version = upcoming if version is None else version
+        if version >= upcoming:
+            self._write(f"changes={version}", rows, F.lit(delete_where).eqNullSafe(True))
+            if len(self._live_folders()) > 1 + self.max_changes:
+                self._write(f"snapshot={version}", self.read(), F.lit(False))
+        return read_like(rows, f"{self.path}/changes={version}")
+
+    def _write(self, name: str, rows: DataFrame, deleted: Column) -> None:
+        with publish(self.spark, f"{self.path}/{name}") as folder:
+            SNAPPY.writer(rows.withColumn(_DELETED, deleted)).save(folder)
+
+    def _live_folders(self, as_of: float = math.inf) -> list[str]:
+        """The newest snapshot, if there is one, and the changes after it, oldest first."""
+        snapshots = [n for n in _folder_numbers(self.spark, self.path, "snapshot") if n <= as_of][-1:]
+        since = max(snapshots, default=-1)
+        changes = [n for n in _folder_numbers(self.spark, self.path, "changes") if since < n <= as_of]
+        return [f"{self.path}/snapshot={n}" for n in snapshots] + [f"{self.path}/changes={n}" for n in changes]
+
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """Each key's last change."""
+        if len(changes) == 1:
+            return changes[0]
+        numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(changes))
+        last = F.max_by(F.struct(*changes[0].columns), "_version")
+        return reduce(DataFrame.unionByName, numbered).groupBy(*self.keys).agg(last.alias("_last")).select("_last.*")
 
 
 def _folder_numbers(spark: SparkSession, path: str, kind: str) -> list[int]:

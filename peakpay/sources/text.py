@@ -32,16 +32,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lookup(lines, shifts, split).select("file_id", line_no.alias("line_no"), "line")
 
 
-def write_delimited(rows: DataFrame, target: str, separator: str = "\t") -> DataFrame:
-    """Write each row as its values joined by ``separator``, and return the stored lines as ``line``.
+def as_lines(rows: DataFrame, separator: str) -> DataFrame:
+    """Each row as a ``line`` of its values joined by ``separator``.
 
     Nothing is quoted. A null becomes an empty field, so the other fields keep their positions.
     """
-    spark = rows.sparkSession
-    require_absent(spark, target)
     values = [F.coalesce(rows[position].cast("string"), F.lit("")) for position in range(len(rows.columns))]
-    rows.select(F.concat_ws(separator, *values)).write.text(target)
-    return spark.read.text(target).toDF("line")
+    return rows.select(F.concat_ws(separator, *values).alias("line"))
+
+
+def write_delimited(rows: DataFrame, target: str, separator: str = "\t") -> DataFrame:
+    """Write :func:`as_lines` to a new folder and return the stored lines."""
+    require_absent(rows.sparkSession, target)
+    as_lines(rows, separator).write.text(target)
+    return rows.sparkSession.read.text(target).toDF("line")
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: file sources, checkpoints and sinks that write exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from peakpay.operators.checks import all_present
+from peakpay.session import overridden
 from peakpay.sources.folders import is_file
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -82,18 +84,11 @@ class StreamJob:
         State grows with the number of employees or records, so it is kept in RocksDB rather than on the
         heap unless the session names a store. A query copies the session's settings as it starts.
         """
-        conf, started = self._spark.conf, []
-        uses_default_store = conf.get(_STATE_STORE_SETTING, None) is None
-        if uses_default_store:
-            conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
+        store, started = self._spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB), []
+        with overridden(self._spark, {_STATE_STORE_SETTING: store}), ExitStack() as on_failure:
             for name, output in self._outputs.items():
-                checkpoint = self.path(f"_checkpoints/{name}")
-                started.append(output.trigger(**self._trigger).start(checkpointLocation=checkpoint))
-        except Exception:
-            RunningJob(started, read).stop()
-            raise
-        finally:
-            if uses_default_store:
-                conf.unset(_STATE_STORE_SETTING)
+                query = output.trigger(**self._trigger).start(checkpointLocation=self.path(f"_checkpoints/{name}"))
+                on_failure.callback(query.stop)
+                started.append(query)
+            on_failure.pop_all()
         return RunningJob(started, read)

@@ -17,7 +17,7 @@ from peakpay.plans.report import (
     peak_of,
     qualifying_employees,
     qualifying_peak,
-    store_report,
+    refresh_report,
     summarize_employees,
 )
 from peakpay.schemas import RECORD_COLUMNS, REPORT_COLUMNS, declare
@@ -87,16 +87,11 @@ def start_live_report(
     if not table.exists():
         PeakTable.create(history, folder)
 
-    def replace_report() -> None:
-        with publish(spark, job.path("report"), replace=True) as report_folder:
-            store_report(table.read(), report_folder, separator)
-
     def take_in(batch: DataFrame, _: int) -> None:
         table.add(batch)
-        replace_report()
+        refresh_report(table.read(), job.path("report"), separator)
 
-    if not exists(spark, job.path("report")):
-        replace_report()
+    refresh_report(table.read(), job.path("report"), separator)
     job.each_batch("employees", job.quarantine_incomplete(deliveries, REPORT_COLUMNS).select(*REPORT_COLUMNS), take_in)
     return job.start(lambda: headline_with_headcount(table.read()))
 

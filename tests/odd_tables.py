@@ -51,7 +51,7 @@ _LOADABLE_LINES = [
 ]
 _BAD_LINES = [
     "employee_id,department_id,salary,timpestamp",
-    "﻿1,2,3,4",
+    "\N{BYTE ORDER MARK}1,2,3,4",
     "   ",
     ",,,",
     "1,2,3",
