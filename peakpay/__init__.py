@@ -1,6 +1,6 @@
 """Strict loading of salary records and maximum-salary reporting on Apache Spark."""
 
-from peakpay.plans.ingest import load_files, load_with_quarantine
+from peakpay.plans.ingest import load_files, load_strictly, load_with_quarantine
 from peakpay.plans.report import finish_report, max_salary, max_salary_by_employee, run_report
 from peakpay.schemas import EMPLOYEE_SALARY, SchemaError, declare
 from peakpay.session import build_session
@@ -14,6 +14,7 @@ __all__ = [
     "declare",
     "finish_report",
     "load_files",
+    "load_strictly",
     "load_with_quarantine",
     "max_salary",
     "max_salary_by_employee",

@@ -47,7 +47,7 @@ def explode_fields(lines: DataFrame) -> DataFrame:
 def wrong_field_counts(lines: DataFrame, field_names: Column) -> DataFrame:
     """The lines without one field per name, with ``expected_fields``, ``found_fields`` and a ``message``."""
     expected, found = F.size(field_names), F.size("fields")
-    message = _mismatch(field_names, F.col("fields"))
+    message = _wrong_count(field_names, F.col("fields"))
     return (
         with_fields(skip_blank_lines(lines))
         .where(found != expected)
@@ -58,9 +58,10 @@ def wrong_field_counts(lines: DataFrame, field_names: Column) -> DataFrame:
 
 def require_valid_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """The same lines, but any job that meets a faulty one fails and shows it beside the schema."""
-    declared = F.lit([field.simpleString() for field in schema])
-    failure = F.raise_error(_mismatch(declared, split_fields(F.col("line"))))
-    return lines.where(F.when(is_faulty(schema), failure).otherwise(True))
+    declared, fields = F.lit([field.simpleString() for field in schema]), split_fields(F.col("line"))
+    bad_value = F.format_string("A value does not fit its column (%s): %s", F.array_join(declared, ", "), "line")
+    message = F.when(F.size(fields) == len(schema), bad_value).otherwise(_wrong_count(declared, fields))
+    return lines.where(F.when(is_faulty(schema), F.raise_error(message)).otherwise(True))
 
 
 def faulty_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -83,7 +84,7 @@ def parse_sound_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str
     return split.select(*keep, *typed_columns(F.col("fields"), schema))
 
 
-def _mismatch(declared: Column, fields: Column) -> Column:
+def _wrong_count(declared: Column, fields: Column) -> Column:
     return F.format_string(
         "Expected %d fields (%s) but found %d: [%s]",
         F.size(declared),

@@ -1,6 +1,7 @@
 """Keeping the stored salary history: merging deliveries into it and compacting it."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from peakpay.functions.periods import pay_year
 from peakpay.operators.checks import all_present, project_columns
 from peakpay.operators.joins import lookup
 from peakpay.schemas import EMPLOYEE_SALARY, RECORD_COLUMNS
-from peakpay.sources.folders import publish, require_absent
+from peakpay.sources.folders import publish
 from peakpay.sources.parquet import write_parquet
 from peakpay.sources.tables import AppendTable
 
@@ -32,16 +33,20 @@ class SalaryHistory:
     """A folder with the table ``records``, which only ever gains new records, and a ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._records = AppendTable(spark, f"{folder}/records", EMPLOYEE_SALARY)
+        """Open a history that :meth:`create` has started."""
+        self._records = _record_table(spark, folder)
         self.quarantine_path = f"{folder}/quarantine"
+        if not self._records.batches():
+            raise FileNotFoundError(f"No salary history in {folder}")
 
     @classmethod
-    def create(cls, records: DataFrame, folder: str) -> "SalaryHistory":
-        """Start a history in a new folder from a copy of ``records``, repeats included."""
-        require_absent(records.sparkSession, folder)
-        history = cls(records.sparkSession, folder)
-        history._records.append(project_columns(records, RECORD_COLUMNS))
-        return history
+    def create(cls, records: DataFrame, folder: str) -> Self:
+        """Start a history from a copy of ``records``, repeats included. The folder must not hold one yet."""
+        table = _record_table(records.sparkSession, folder)
+        if table.batches():
+            raise FileExistsError(f"Target already exists: {folder}")
+        table.append(project_columns(records, RECORD_COLUMNS))
+        return cls(records.sparkSession, folder)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add each complete delivered record that the history lacks, once. Stored files are not rewritten."""
@@ -56,6 +61,10 @@ class SalaryHistory:
         return self._records.read().select(*RECORD_COLUMNS, (F.col("batch") > 0).alias("inserted"))
 
 
+def _record_table(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/records", EMPLOYEE_SALARY)
+
+
 def compact_history(records: DataFrame, target: str) -> DataFrame:
     """Write the records without exact repeats to a new table with one folder per ``pay_year``.
 

@@ -1,5 +1,7 @@
 """A stored per-employee table that follows deliveries as they are applied and withdrawn."""
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,21 +31,25 @@ class PeakTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._summaries = KeyedTable(spark, f"{folder}/employees", _SUMMARIES, ["employee_id"])
+        """Open a table that :meth:`create` has started."""
+        if not self.exists(spark, folder):
+            raise FileNotFoundError(f"No per-employee table in {folder}")
+        self._summaries = _summary_table(spark, folder)
         self._withdrawn = AppendTable(spark, f"{folder}/withdrawn", _DELIVERY_IDS)
         self.quarantine_path = f"{folder}/quarantine"
 
     @classmethod
-    def create(cls, history: DataFrame, folder: str) -> "PeakTable":
+    def create(cls, history: DataFrame, folder: str) -> Self:
         """Start a table from the salary history. The folder must not hold one yet."""
-        table = cls(history.sparkSession, folder)
-        if table.exists():
+        spark = history.sparkSession
+        if cls.exists(spark, folder):
             raise FileExistsError(f"Target already exists: {folder}")
-        table._summaries.upsert(summarize_employees(report_input(history)))
-        return table
+        _summary_table(spark, folder).upsert(summarize_employees(report_input(history)))
+        return cls(spark, folder)
 
-    def exists(self) -> bool:
-        return self._summaries.next_version() > 0
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return _summary_table(spark, folder).next_version() > 0
 
     def read(self) -> DataFrame:
         """Each qualifying ``employee_id`` with their peak as ``salary``."""
@@ -103,6 +109,10 @@ class PeakTable:
         return stored.where(~old.eqNullSafe(new)).select("employee_id", kind.alias("change_kind"), old, new)
 
 
+def _summary_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/employees", _SUMMARIES, ["employee_id"])
+
+
 def _nested(summaries: DataFrame, name: str) -> DataFrame:
     return summaries.select("employee_id", F.struct(*_SUMMARY_COLUMNS).alias(name))
 

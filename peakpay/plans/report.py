@@ -6,6 +6,7 @@ salary, or 0 if that is negative.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +85,9 @@ def max_salary(records: DataFrame) -> DataFrame:
     return headline(max_salary_by_employee(records))
 
 
-def store_per_employee(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """First stage: write the per-employee table of a Parquet source, uncompressed, and return it."""
-    return write_parquet(max_salary_by_employee(read_parquet(spark, source)), target, UNCOMPRESSED)
+def store_per_employee(records: DataFrame, target: str) -> DataFrame:
+    """First stage: write the per-employee table, uncompressed, and return its stored rows."""
+    return write_parquet(max_salary_by_employee(records), target, UNCOMPRESSED)
 
 
 def store_report(per_employee: DataFrame, target: str, separator: str = "\t") -> DataFrame:
@@ -107,7 +108,7 @@ def refresh_report(per_employee: DataFrame, target: str, separator: str = "\t")
 def run_report(spark: SparkSession, source: str, intermediate: str, output: str, separator: str = "\t") -> DataFrame:
     """Run both stages into two new folders and return the report's row as written. Both folders are kept."""
     require_absent(spark, intermediate, output)
-    per_employee = store_per_employee(spark, source, intermediate)
+    per_employee = store_per_employee(read_parquet(spark, source), intermediate)
     label, value = F.left("line", F.lit(len(REPORT_LABEL))), F.substr("line", F.lit(len(REPORT_LABEL + separator) + 1))
     return store_report(per_employee, output, separator).select(
         label.alias("label"), value.cast(per_employee.schema["salary"].dataType).alias("max_salary")
@@ -124,7 +125,7 @@ def finish_report(
     """
     if not is_complete(spark, intermediate):
         with publish(spark, intermediate, replace=True) as folder:
-            store_per_employee(spark, source, folder)
+            store_per_employee(read_parquet(spark, source), folder)
     per_employee = read_parquet(spark, intermediate, ["employee_id", "salary"])
     if not is_complete(spark, output):
         with publish(spark, output, replace=True) as folder:
@@ -132,12 +133,16 @@ def finish_report(
     return headline_with_headcount(per_employee)
 
 
-def report_from_text(spark: SparkSession, source: str, folder: str, separator: str = "\t") -> DataFrame:
-    """The whole chain, from salary text files to the stored lines of the report.
+class TextReport(NamedTuple):
+    """The stored lines of a report, and the text files that are not in it because they failed to load."""
 
-    The new ``folder`` gets ``records``, which also lists the failed files, ``per_employee`` and ``report``.
-    """
+    lines: DataFrame
+    failed_files: DataFrame
+
+
+def report_from_text(spark: SparkSession, source: str, folder: str, separator: str = "\t") -> TextReport:
+    """The whole chain from salary text files. The new ``folder`` gets ``records``, ``per_employee`` and ``report``."""
     require_absent(spark, folder)
-    load_files(read_lines(spark, source), f"{folder}/records")
-    per_employee = store_per_employee(spark, f"{folder}/records", f"{folder}/per_employee")
-    return store_report(per_employee, f"{folder}/report", separator)
+    load = load_files(read_lines(spark, source), f"{folder}/records")
+    per_employee = store_per_employee(load.records, f"{folder}/per_employee")
+    return TextReport(store_report(per_employee, f"{folder}/report", separator), load.rejected)

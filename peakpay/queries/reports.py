@@ -30,8 +30,7 @@ MAX_SALARY_SQL = f"SELECT 'MaxSalary' AS label, max(peak) AS max_salary FROM {QU
 
 def max_salary_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's first stage: store the peak of each employee who appears in exactly one department."""
-    source = table_path(data_dir, "employee_salary")
-    return report.store_per_employee(spark, source, scratch_path(spark, "per-employee"))
+    return report.store_per_employee(read_history(spark, data_dir), scratch_path(spark, "per-employee"))
 
 
 MAX_SALARY_BY_EMPLOYEE_SQL = f"SELECT employee_id, peak AS salary FROM {QUALIFYING}"
@@ -41,7 +40,7 @@ def restarted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the report after its first stage, then finish it from the stored per-employee table."""
     folder = scratch_path(spark, "restarted-report")
     source = table_path(data_dir, "employee_salary")
-    report.store_per_employee(spark, source, f"{folder}/per_employee")
+    report.store_per_employee(read_history(spark, data_dir), f"{folder}/per_employee")
     return report.finish_report(spark, source, f"{folder}/per_employee", f"{folder}/report")
 
 

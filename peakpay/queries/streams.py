@@ -17,7 +17,7 @@ from peakpay.queries.shared import (
 from peakpay.schemas import DELIVERIES, NUMBERED_LINES
 from peakpay.sources.scratch import scratch_path
 from peakpay.streaming import ingest, reports
-from peakpay.streaming.job import read_parquet_stream
+from peakpay.streaming.sources import read_parquet_stream
 
 
 def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:

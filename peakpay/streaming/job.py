@@ -1,32 +1,19 @@
-"""What all streaming jobs share: file sources, checkpoints and sinks that write exactly once."""
+"""What all streaming jobs share: triggers, checkpoints and sinks that write exactly once."""
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from peakpay.operators.checks import all_present
 from peakpay.session import overridden
-from peakpay.sources.folders import is_file
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_batch: int = 1000
-) -> DataFrame:
-    """Follow a folder of Parquet files, or one file, under a declared schema."""
-    if is_file(spark, path):
-        # Spark follows only folders and patterns, so a file is named by a pattern that matches it alone.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
-
-
 @dataclass(frozen=True)
 class RunningJob:
     """The started queries of a job. ``read`` gives its result as stored at that moment."""

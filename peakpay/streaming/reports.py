@@ -83,9 +83,8 @@ def start_live_report(
     stored employees. The history is read on the first start only.
     """
     spark = deliveries.sparkSession
-    job, table = StreamJob(spark, folder, interval), PeakTable(spark, folder)
-    if not table.exists():
-        PeakTable.create(history, folder)
+    job = StreamJob(spark, folder, interval)
+    table = PeakTable(spark, folder) if PeakTable.exists(spark, folder) else PeakTable.create(history, folder)
 
     def take_in(batch: DataFrame, _: int) -> None:
         table.add(batch)

@@ -1,27 +1,66 @@
 """Building small inputs, and comparing results whatever their row order."""
 
 import math
+from collections import defaultdict
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from peakpay.schemas import EMPLOYEE_SALARY, NUMBERED_LINES
+from peakpay.schemas import EMPLOYEE_SALARY, NUMBERED_LINES, RECORD_COLUMNS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
+def frame(spark, rows, schema):
+    """A DataFrame from tuples. It goes through Arrow, so that no Python worker has to start."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def salary_records(spark, rows):
     """Records from ``(employee, department, salary)`` tuples, with an optional time as a fourth value."""
-    return spark.createDataFrame([(*row, 1)[:4] for row in rows], EMPLOYEE_SALARY.toNullable())
+    return frame(spark, [(*row, 1)[:4] for row in rows], EMPLOYEE_SALARY)
 
 
 def numbered_lines(spark, files):
     """Numbered lines from a mapping of file ids to their lists of lines."""
     rows = [(file_id, number, line) for file_id, lines in files.items() for number, line in enumerate(lines, 1)]
-    return spark.createDataFrame(rows, NUMBERED_LINES)
+    return frame(spark, rows, NUMBERED_LINES)
+
+
+def delivered_records(spark, rows):
+    """Deliveries from ``(delivery, employee, department, salary)`` tuples, with an optional time."""
+    schema = "delivery_id long, employee_id int, department_id int, salary int, timpestamp long"
+    return frame(spark, [(*row, 1)[:5] for row in rows], schema)
+
+
+def stored_records(data_dir):
+    """A data folder's history as tuples."""
+    return rows_of(pq.read_table(f"{data_dir}/employee_salary.parquet"), *RECORD_COLUMNS)
+
+
+def by_employee(records):
+    groups = defaultdict(list)
+    for record in records:
+        groups[record[0]].append(record)
+    return groups
+
+
+def peaks_of(records):
+    """The single-department rule in plain Python: each qualifying employee's peak."""
+    return {
+        employee: max(0, *(record[2] for record in own))
+        for employee, own in by_employee(records).items()
+        if len({record[1] for record in own}) == 1
+    }
 
 
 def rows_of(table, *columns):
@@ -75,6 +114,17 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def column_chunks(folder):
+    """The footer entry of every column chunk of a Parquet table."""
+    footers = [pq.read_metadata(part) for part in Path(folder).glob("*.parquet")]
+    groups = [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
+    return [group.column(number) for group in groups for number in range(group.num_columns)]
+
+
+def codecs_of(folder):
+    return {chunk.compression for chunk in column_chunks(folder)}
+
+
 def file_tree(folder):
     """Every file under a folder with its content, to show that nothing was touched."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
