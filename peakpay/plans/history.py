@@ -18,13 +18,15 @@ from peakpay.sources.tables import AppendTable
 def set_aside_incomplete(deliveries: DataFrame, required: Sequence[str], quarantine_path: str) -> DataFrame:
     """Store the delivered rows that have a null in ``required``, and return the others.
 
-    A delivery is quarantined only the first time that it is seen, so a repeated run adds nothing.
+    A row that an earlier run has stored is not stored again, so a repeated run adds nothing.
     """
     quarantine = AppendTable(deliveries.sparkSession, quarantine_path, deliveries.schema)
     incomplete = deliveries.where(~all_present(required))
     if quarantine.batches():
-        seen = quarantine.read().select("delivery_id").distinct()
-        incomplete = lookup(incomplete, seen, ["delivery_id"], "left_anti")
+        as_text = F.to_json(F.struct(*deliveries.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSZ"})
+        digest = F.sha2(as_text, 256).alias("digest")
+        stored = quarantine.read().select(digest).distinct()
+        incomplete = lookup(incomplete.select("*", digest), stored, ["digest"], "left_anti")
     quarantine.append(incomplete)
     return deliveries.where(all_present(required))
 

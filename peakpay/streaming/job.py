@@ -65,6 +65,20 @@ class StreamJob:
         """Pass each batch's new or updated rows to ``handle``, which must be safe to repeat for a batch."""
         self._outputs[name] = rows.writeStream.outputMode("update").foreachBatch(handle)
 
+    def each_new_batch(
+        self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], first_unstored: Callable[[], int]
+    ) -> None:
+        """:meth:`each_batch` for a table that numbers its changes by batch and so knows which it has."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if batch_id >= first_unstored():
+                store(batch, batch_id)
+            else:
+                # Spark commits a batch's state only when all its rows have been computed, even in a replay.
+                batch.write.format("noop").mode("append").save()
+
+        self.each_batch(name, rows, handle)
+
     def start(self, read: Callable[[], DataFrame]) -> RunningJob:
         """Start every output, each with a checkpoint of its own.
 

@@ -111,12 +111,13 @@ def start_conflict_alerts(
     watched, alerts = read_parquet(spark, job.path("watched")), AppendTable(spark, job.path("alerts"), _ALERTS)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.groupBy("employee_id").agg(F.min("department_id").alias("low"), F.max("department_id").alias("high"))
+        low, high = F.min("department_id").alias("low"), F.max("department_id").alias("high")
+        seen = batch.groupBy("employee_id").agg(low, high).join(watched, "employee_id")
         other = F.coalesce(F.nullif("low", "department_id"), F.nullif("high", "department_id"))
-        conflicts = seen.join(watched, "employee_id").where(other.isNotNull()).withColumn("other_department_id", other)
+        conflicts = seen.where(other.isNotNull()).withColumn("other_department_id", other)
         alerts.append(conflicts.join(alerts.read(), "employee_id", "left_anti"), batch_id)
 
-    job.each_batch("alerts", deliveries.select("employee_id", "department_id").dropna(), alert)
+    job.each_new_batch("alerts", deliveries.select("employee_id", "department_id").dropna(), alert, alerts.next_batch)
     return job.start(lambda: alerts.read().drop("batch"))
 
 
@@ -124,5 +125,9 @@ def _start_upserts(
     job: StreamJob, name: str, updates: DataFrame, keys: Sequence[str], delete_where: Column | None = None
 ) -> RunningJob:
     table = KeyedTable(updates.sparkSession, job.path(name), updates.schema, keys)
-    job.each_batch(name, updates, lambda rows, batch_id: table.upsert(rows, delete_where=delete_where, version=batch_id))
+
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        table.upsert(rows, delete_where=delete_where, version=batch_id)
+
+    job.each_new_batch(name, updates, upsert, table.next_version)
     return job.start(table.read)

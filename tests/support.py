@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
 
@@ -133,3 +134,26 @@ def file_tree(folder):
 def text_of(folder):
     """The content of a folder of text parts."""
     return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
+
+
+def smallest_connected(links):
+    """Each linked node with the smallest node that it can reach."""
+    neighbours, labels = defaultdict(set), {}
+    for one, other in links:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    for start in sorted(neighbours):
+        frontier = [start]
+        while frontier:
+            if (node := frontier.pop()) not in labels:
+                labels[node] = start
+                frontier.extend(neighbours[node])
+    return labels
+
+
+def is_dated(time):
+    return 0 < time < 4_102_444_800
+
+
+def year_of(time):
+    return datetime.fromtimestamp(time, UTC).year if is_dated(time) else 0
