@@ -123,7 +123,7 @@ def stream(spark: SparkSession, job: str, deliveries: str, folder: str, interval
 
 
 def watch(spark: SparkSession, job: str, source: str, deliveries: str, folder: str, interval: str | None) -> None:
-    """Judge arriving deliveries together with a history: keep the report live, or alert on second departments."""
+    """Hold arriving deliveries against a history: keep the report live, or alert on second departments."""
     arriving = read_parquet_stream(spark, deliveries, DELIVERIES)
     HISTORY_STREAMS[job](read_parquet(spark, source), arriving, folder, interval=interval).wait()
 

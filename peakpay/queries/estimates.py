@@ -16,7 +16,7 @@ def headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's salary quantiles up to the far tail, to judge whether a reported maximum is plausible."""
+    """Each year's salary quantiles up to the far tail, to tell whether a reported maximum is plausible."""
     return estimates.salary_quantiles(read_history(spark, data_dir))
 
 

@@ -21,7 +21,7 @@ WHERE line <> ''
 
 
 def non_blank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The salary lines that a load has to judge: all but those of zero length."""
+    """The salary lines that a load has to check: all but those of zero length."""
     return skip_blank_lines(read_table(spark, data_dir, "salary_lines"))
 
 

@@ -199,7 +199,9 @@ def write_odd_tables(folder):
         "employee_salary": odd_records(),
         "salary_deliveries": odd_deliveries(),
         "salary_lines": [
-            (file_id, *numbered) for file_id, lines in enumerate(_salary_files(), -2) for numbered in enumerate(lines, 1)
+            (file_id, number, line)
+            for file_id, lines in enumerate(_salary_files(), -2)
+            for number, line in enumerate(lines, 1)
         ],
         "salary_uploads": _uploads(),
         "feed_lines": [

@@ -3,7 +3,6 @@
 import math
 import random
 import statistics
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd

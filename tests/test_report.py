@@ -20,7 +20,17 @@ from peakpay.plans.report import (
 )
 from peakpay.schemas import RECORD_COLUMNS, REPORT_COLUMNS, SchemaError
 from peakpay.sources.parquet import write_parquet
-from tests.support import INT_MAX, assert_same_rows, codecs_of, file_tree, frame, peaks_of, rows_of, salary_records, text_of
+from tests.support import (
+    INT_MAX,
+    assert_same_rows,
+    codecs_of,
+    file_tree,
+    frame,
+    peaks_of,
+    rows_of,
+    salary_records,
+    text_of,
+)
 
 RECORDS = [(1, 1, 30), (1, 1, 50), (2, 1, 90), (2, 2, 90), (3, 0, 20)]
 
@@ -137,5 +147,6 @@ def test_the_maxima_work_on_any_types_and_have_no_floor_by_default(spark):
     rows = [("a", "x", -2.5), ("a", "x", None), ("b", "x", 1.0), ("b", None, math.nan), (None, None, None)]
     table = frame(spark, rows, "key string, tag string, value double")
     assert rows_of(max_where_single_valued(table, ["key"], "tag", "value")) == [(None, None, None), ("a", "x", -2.5)]
-    assert_same_rows(rows_of(grouped_max(table, ["key"], "value", floor=-1)), [(None, None), ("a", -1), ("b", math.nan)])
+    floored = rows_of(grouped_max(table, ["key"], "value", floor=-1))
+    assert_same_rows(floored, [(None, None), ("a", -1), ("b", math.nan)])
     assert rows_of(global_max(table.where("key IS NULL"), "value", floor=0)) == []
