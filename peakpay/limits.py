@@ -20,5 +20,11 @@ BROADCAST_BYTES = Limit("spark.peakpay.broadcastBytes", 64 * 1024 * 1024)
 #: A key with fewer rows than this is never worth splitting between tasks.
 MIN_SLICE_ROWS = Limit("spark.peakpay.minSliceRows", 50_000)
 
-#: The most graph links that one task may hold in memory.
+#: How many graph links one task may hold in memory.
 TASK_LINKS = Limit("spark.peakpay.taskLinks", 500_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

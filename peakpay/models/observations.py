@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakpay.functions.periods import SECONDS_PER_YEAR, is_dated
+from peakpay.operators.skew import hot_keys
 from peakpay.plans.report import qualifying_employees
 from peakpay.schemas import RECORD_COLUMNS
 from peakpay.sources.scratch import materialize
@@ -26,16 +27,19 @@ def recent_pay(records: DataFrame, count: int) -> DataFrame:
     An element has the ``timpestamp`` and that moment's highest ``salary`` with its ``department_id``.
     Spark applies the limit before the shuffle as well, so a shared account costs no more than anyone.
     """
-    latest_first = Window.partitionBy("employee_id").orderBy(F.desc("timpestamp"))
-    moments = (
-        paid_records(records)
-        .groupBy("employee_id", "timpestamp")
-        .agg(F.max(F.struct("salary", "department_id")).alias("highest"))
-        .withColumn("age", F.row_number().over(latest_first))
+    paid, moment = paid_records(records), ["employee_id", "timpestamp"]
+    record = F.struct("timpestamp", "salary", "department_id")
+    if hot_keys(paid, moment) is not None:
+        # The limit keeps all records of a moment, so a crowded one has to be reduced first.
+        paid = paid.groupBy(*moment).agg(F.max(record).alias("highest")).select("employee_id", "highest.*")
+    age = F.dense_rank().over(Window.partitionBy("employee_id").orderBy(F.desc("timpestamp")))
+    highest = (F.max(F.when(F.col("age") == number, record)) for number in range(1, count + 1))
+    return (
+        paid.withColumn("age", age)
         .where(F.col("age") <= count)
+        .groupBy("employee_id")
+        .agg(F.array_compact(F.array(*highest)).alias("recent"))
     )
-    recent = F.sort_array(F.collect_list(F.struct("timpestamp", "highest.*")), asc=False)
-    return moments.groupBy("employee_id").agg(recent.alias("recent"))
 
 
 def array_median(values: Column) -> Column:

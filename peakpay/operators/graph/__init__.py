@@ -1,4 +1,4 @@
 """Graph operators. Nodes are 64-bit ids in a column ``node``; links run from ``source`` to ``target``.
 
-Inputs are read several times, so they should be stored tables.
+A pair has at most one link. Inputs are read several times, so they should be stored tables.
 """

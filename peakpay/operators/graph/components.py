@@ -1,16 +1,20 @@
 """Connected components, and running a computation on each component separately."""
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakpay.limits import TASK_LINKS
+from peakpay.limits import TASK_LINKS, shuffle_partitions
 from peakpay.operators.graph import kernels
 from peakpay.operators.joins import lookup
 from peakpay.sources.scratch import materialize
 
+#: Solving costs far more per byte than Spark assumes when it merges small partitions, so tasks are sized by this.
+_SOLVED_LINKS_PER_TASK = 10_000
+
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link twice, as seen from either end: ``node``, ``neighbour`` and the link's other columns."""
@@ -22,22 +26,23 @@ def both_directions(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """A stored table with each linked ``node`` and, as ``component``, the smallest node connected to it.
 
-    While the graph is large, every node merges into whichever of itself and its neighbours has the
-    lowest hash. That shrinks any graph by a constant factor in expectation, so even a long chain takes
-    only logarithmically many passes. What is left once it fits in a task is labelled there.
+    Each task labels the pieces that its share of the links forms. Pieces with a node in common make up
+    a smaller graph, which is treated the same way until no two tasks are left to disagree.
     """
-    links = links.select("source", "target")
-    merges = []
-    while links.count() > TASK_LINKS.of(links.sparkSession):
-        merges.append(materialize(_choose_parents(links, seed=len(merges)), "parents"))
-        links = _contract(links, merges[-1])
-    remainder = links.groupBy().applyInArrow(kernels.label_components, "node long, component long")
-    labels = materialize(remainder, "components")
-    for parents in reversed(merges):
+    limit, levels = TASK_LINKS.of(links.sparkSession), []
+    while True:
+        tasks = max(math.ceil(links.count() / limit), 1)
+        labels = materialize(_label_pieces(links, tasks, seed=len(levels)), "pieces")
+        if tasks == 1:
+            break
+        levels.append(materialize(labels.groupBy("node").agg(F.min("component").alias("parent")), "parents"))
+        # A node has at most one label per task, so even a hub cannot skew this join.
+        seams = labels.join(levels[-1], "node").where(F.col("parent") != F.col("component"))
+        links = materialize(seams.select("parent", "component").toDF("source", "target").distinct(), "seams")
+    for parents in reversed(levels):
         inherited = lookup(parents, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
-        component = F.coalesce("component", "parent")
-        labels = materialize(inherited.select("node", component.alias("component")), "components")
-    return _name_after_smallest_node(labels) if merges else labels
+        labels = materialize(inherited.select("node", F.coalesce("component", "parent").alias("component")), "labels")
+    return labels
 
 
 def with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -51,56 +56,44 @@ def map_components(
     in_task: Callable[[pa.Table, pa.Table], pa.Table],
     across_tasks: Callable[[DataFrame, DataFrame], DataFrame],
     schema: str,
+    max_task_links: int,
 ) -> DataFrame:
     """Run a computation that treats every component on its own.
 
     Both functions take nodes and links with a ``component`` column and return rows of ``schema``. A
-    component whose counted links fit in a task goes to ``in_task``, where an iteration costs no shuffle.
-    The larger ones go to ``across_tasks`` together.
+    component of at most ``max_task_links`` counted links goes to ``in_task``, where an iteration costs no
+    shuffle. The larger ones go to ``across_tasks`` together.
     """
-    limit = TASK_LINKS.of(links.sparkSession)
-    everything_fits = links.count() <= limit
+    link_count = links.count()
+    tasks = min(link_count // _SOLVED_LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
     labels = connected_components(links)
     nodes = with_component(nodes, labels)
     links = lookup(links, labels.withColumnRenamed("node", "source"), ["source"])
 
-    def each_in_a_task(small_nodes: DataFrame, small_links: DataFrame) -> DataFrame:
-        paired = small_nodes.groupBy("component").cogroup(small_links.groupBy("component"))
-        return paired.applyInArrow(in_task, schema)
+    def each_in_a_task(*graph: DataFrame) -> DataFrame:
+        node_groups, link_groups = (part.repartition(tasks, "component").groupBy("component") for part in graph)
+        return node_groups.cogroup(link_groups).applyInArrow(in_task, schema)
 
-    if everything_fits:
+    if link_count <= max_task_links:
         return each_in_a_task(nodes, links)
-    graph = [materialize(nodes, "nodes"), materialize(links, "links")]
-    sizes = graph[1].groupBy("component").count()
-    large = materialize(sizes.where(F.col("count") > limit).select("component"), "large-components")
+    nodes, links = materialize(nodes, "nodes"), materialize(links, "links")
+    sizes = links.groupBy("component").count()
+    large = materialize(sizes.where(F.col("count") > max_task_links).select("component"), "large-components")
     if large.isEmpty():
-        return each_in_a_task(*graph)
-    small_part = (lookup(part, large, ["component"], "left_anti") for part in graph)
-    large_part = (materialize(lookup(part, large, ["component"], "left_semi"), "large-part") for part in graph)
+        return each_in_a_task(nodes, links)
+    small_part = (lookup(part, large, ["component"], "left_anti") for part in (nodes, links))
+    large_part = (materialize(lookup(part, large, ["component"], "left_semi"), "large") for part in (nodes, links))
     return each_in_a_task(*small_part).unionByName(across_tasks(*large_part))
 
 
-def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node):
-        return F.xxhash64(F.lit(seed), node)
-
-    candidate = F.when(priority("neighbour") < priority("node"), F.col("neighbour")).otherwise(F.col("node"))
-    return both_directions(links).groupBy("node").agg(F.min_by(candidate, priority(candidate)).alias("parent"))
-
+def _label_pieces(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Each node with the smallest node of every piece that it lies in.
 
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
-    def move(ends: DataFrame, end: str) -> DataFrame:
-        moved = lookup(ends, parents.withColumnRenamed("node", end), [end])
-        return moved.withColumn(end, F.col("parent")).select("source", "target")
-
-    moved = move(materialize(move(links, "source"), "links"), "target")
-    between_parents = moved.where(F.col("source") != F.col("target")).select(
-        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    )
-    return materialize(between_parents.distinct(), "links")
-
-
-def _name_after_smallest_node(labels: DataFrame) -> DataFrame:
-    smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("smallest")), "smallest-nodes")
-    renamed = lookup(labels, smallest, ["component"]).select("node", F.col("smallest").alias("component"))
-    return materialize(renamed, "components")
+    A link goes with whichever end has the lower hash. That brings a node's links together often enough
+    to shorten any chain by a constant factor, and ranges of ids keep whole neighbourhoods together where
+    linked nodes are numbered alike.
+    """
+    source_leads = F.xxhash64(F.lit(seed), "source") < F.xxhash64(F.lit(seed), "target")
+    leading_end = F.when(source_leads, F.col("source")).otherwise(F.col("target"))
+    shares = links.select("source", "target").repartitionByRange(tasks, leading_end, "source", "target")
+    return shares.mapInArrow(kernels.label_components, "node long, component long")

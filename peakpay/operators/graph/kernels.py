@@ -1,6 +1,7 @@
 """The arithmetic that one task does on a piece of a graph whose size has been checked."""
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,11 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(links: pa.Table) -> pa.Table:
+def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each linked node with the smallest node that it is connected to."""
+    if not (batches := list(batches)):
+        return
+    links = pa.Table.from_batches(batches)
     nodes = np.union1d(links["source"].to_numpy(), links["target"].to_numpy())
     source, target = _link_ends(nodes, links)
     root = np.arange(len(nodes))
@@ -20,7 +24,7 @@ def label_components(links: pa.Table) -> pa.Table:
         np.minimum.at(root, ends[1], ends[0])
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
 def expected_visits(nodes: pa.Table, links: pa.Table, tolerance: float) -> pa.Table:

@@ -1,12 +1,12 @@
 """Linear systems on a graph's Laplacian: the normal equations of fitting one value per node to
 weighted observations of the differences along links.
 
-Iterative solvers need about as many steps as the longest chain has nodes. So a large graph first loses
-its sparsely linked nodes by exact elimination, which shortens every chain by a constant factor per pass.
+Iterative solvers need about as many steps as the longest chain has nodes. So a large component first
+loses its sparsely linked nodes by exact elimination, which shortens every chain by a constant factor per pass.
 What remains is small or well connected, and conjugate gradients solve it quickly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from peakpay.sources.scratch import materialize, rolling_checkpoint
 _MAX_ELIMINATED_DEGREE = 8
 #: A pass is worth its cost while the nodes that it removes hold this share of the links.
 _MIN_ELIMINATED_SHARE = 0.1
-#: Elimination goes on well below a task's memory limit, since a chain's solving time is quadratic.
+#: A chain's solving time is quadratic, so elimination goes on to this fraction of a task's memory limit.
 _CHAIN_MARGIN = 16
 
 
@@ -32,24 +32,37 @@ def solve_laplacian(nodes: DataFrame, links: DataFrame, loads: Sequence[str], to
     to 0 within a component. The result has ``node``, ``component`` (its smallest node, where every
     solution is 0) and each solution under the name of its load.
     """
-    loads = list(loads)
-    nodes, links = nodes.select("node", *loads), links.select("source", "target", "weight")
-    eliminated = []
-    while (link_count := links.count()) * _CHAIN_MARGIN > TASK_LINKS.of(links.sparkSession):
-        stars = materialize(_independent_stars(nodes, links, seed=len(eliminated)), "stars")
-        if (stars.agg(F.sum(F.size("spokes"))).first()[0] or 0) < _MIN_ELIMINATED_SHARE * link_count:
-            break
-        nodes = materialize(_nodes_without(stars, nodes, loads), "nodes")
-        links = materialize(_links_without(stars, links), "links")
-        eliminated.append(stars)
+    quick_links = TASK_LINKS.of(links.sparkSession) // _CHAIN_MARGIN
+    graph = nodes.select("node", *loads), links.select("source", "target", "weight")
+    return _solve_components(*graph, list(loads), tolerance, quick_links, if_larger=_eliminate_and_solve)
+
+
+def _solve_components(
+    nodes: DataFrame, links: DataFrame, loads: list[str], tolerance: float, max_task_links: int, if_larger: Callable
+) -> DataFrame:
     solved = map_components(
         nodes,
         links,
         in_task=lambda part, part_links: kernels.solve_grounded(part, part_links, loads, tolerance),
-        across_tasks=lambda part, part_links: _conjugate_gradients(part, part_links, loads, tolerance),
+        across_tasks=lambda part, part_links: if_larger(part, part_links, loads, tolerance),
         schema=", ".join(["node long", "component long", *(f"{load} double" for load in loads)]),
+        max_task_links=max_task_links,
     )
-    solved = materialize(solved, "solution")
+    return materialize(solved, "solution")
+
+
+def _eliminate_and_solve(nodes: DataFrame, links: DataFrame, loads: list[str], tolerance: float) -> DataFrame:
+    """Remove sparsely linked nodes while that pays, solve for the others, and fill the removed ones in."""
+    limit, eliminated = TASK_LINKS.of(links.sparkSession), []
+    nodes, links = nodes.drop("component"), links.drop("component")
+    while (link_count := links.count()) * _CHAIN_MARGIN > limit:
+        stars = materialize(_independent_stars(nodes, links, seed=len(eliminated)), "stars")
+        if (stars.agg(F.sum(F.size("spokes"))).first()[0] or 0) < _MIN_ELIMINATED_SHARE * link_count:
+            break
+        nodes = materialize(_nodes_without(stars, nodes, loads), "nodes")
+        links = materialize(_links_without(stars, links), "links")
+        eliminated.append(stars)
+    solved = _solve_components(nodes, links, loads, tolerance, limit, if_larger=_conjugate_gradients)
     for stars in reversed(eliminated):
         solved = materialize(solved.unionByName(_solve_centres(stars, solved, loads)), "solution")
     return _ground_at_smallest_node(solved, loads) if eliminated else solved

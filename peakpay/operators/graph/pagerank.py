@@ -8,6 +8,7 @@ leave a component, so components are solved separately and only the final scalin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peakpay.limits import TASK_LINKS
 from peakpay.operators.graph import kernels
 from peakpay.operators.graph.components import map_components
 from peakpay.operators.joins import SaltedRows
@@ -32,6 +33,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
         in_task=lambda part, part_links: kernels.expected_visits(part, part_links, tolerance),
         across_tasks=lambda part, part_links: _expected_visits(part, part_links, tolerance),
         schema="node long, component long, visits double",
+        max_task_links=TASK_LINKS.of(links.sparkSession),
     )
     visits = materialize(visits, "visits")
     return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))

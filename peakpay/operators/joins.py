@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peakpay.limits import BROADCAST_BYTES
-from peakpay.operators.skew import SAMPLES_PER_SLICE, slice_sample
+from peakpay.operators.skew import hot_keys
 
 _WORD_BYTES = 8
 _SALT, _SALTS = "_salt", "_salts"
@@ -40,7 +40,7 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._rows, self._on = rows, list(on)
-        self._hot_keys = _hot_keys(rows, on)
+        self._hot_keys = hot_keys(rows, on, _SALTS)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``table``. Only its rows for hot keys are copied, once per salt."""
@@ -57,17 +57,6 @@ class SaltedRows:
         return side.join(F.broadcast(self._hot_keys), self._on, "left")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The keys that fill more than one slice, with their number of slices; None if there are none."""
-    sample = slice_sample(rows.select(*on))
-    if sample is None:
-        return None
-    slices = sample.groupBy(*on).agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias(_SALTS))
-    # Fetched once, so that both sides of the join are salted from the same sample.
-    hot = slices.where(F.col(_SALTS) > 1).toArrow()
-    return rows.sparkSession.createDataFrame(hot, slices.schema) if hot.num_rows else None
-
-
 def _fits_broadcast(table: DataFrame) -> bool:
     """Measure what the rows take in memory: a word per column, plus the text of those that vary in size."""
     row_bytes = F.lit(_WORD_BYTES * (1 + len(table.columns))).cast("long")

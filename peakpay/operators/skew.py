@@ -1,8 +1,11 @@
 """Sizing the slices that a hot key is cut into, and the sample that finds such keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from peakpay.limits import MIN_SLICE_ROWS
+from peakpay.limits import MIN_SLICE_ROWS, shuffle_partitions
 
 #: This many sampled rows stand for one slice. A key that shows up more often than that is hot.
 SAMPLES_PER_SLICE = 32
@@ -20,6 +23,19 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
     """
     spark = rows.sparkSession
     total = rows.count()
-    slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
     slice_rows = max(total / slices, MIN_SLICE_ROWS.of(spark), SAMPLES_PER_SLICE)
     return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if total > slice_rows else None
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], count_as: str = "slices") -> DataFrame | None:
+    """The keys that fill more than one slice, with their number of slices; None if there are none.
+
+    They are fetched once, so every use of the result sees the same sample.
+    """
+    sample = slice_sample(rows.select(*keys))
+    if sample is None:
+        return None
+    slices = sample.groupBy(*keys).agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias(count_as))
+    hot = slices.where(F.col(count_as) > 1).toArrow()
+    return rows.sparkSession.createDataFrame(hot, slices.schema) if hot.num_rows else None

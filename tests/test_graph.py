@@ -34,7 +34,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, configure,
     draw = random.Random(0)
     links = list(pairwise(draw.sample(range(-1000, 1000), 2000)))
     links += [(5000, node) for node in range(4000, 4600)]
-    links += [(draw.randrange(6000, 6400), draw.randrange(6000, 6400)) for _ in range(150)] + [(9000, 9000)] * 2
+    links += [(draw.randrange(6000, 6400), draw.randrange(6000, 6400)) for _ in range(150)] + [(9000, 9000)]
     labels = connected_components(frame(spark, links, "source long, target long"))
     assert rows_of(labels) == sorted(smallest_connected(links).items())
 

@@ -13,6 +13,7 @@ from peakpay.functions.periods import SECONDS_PER_YEAR
 from peakpay.models import anomalies, movers, next_salary
 from peakpay.models.bands import salary_bands
 from peakpay.models.clipping import clipped_maximum
+from peakpay.models.observations import recent_pay
 from peakpay.models.premium import department_premiums
 from peakpay.queries.models import delivery_anomaly_scores
 from tests.odd_tables import NEW_YEAR_2020, odd_deliveries, odd_records
@@ -127,6 +128,14 @@ def test_next_salaries_beat_steady_growth_on_held_out_employees(spark, large_dat
     assert statistics.median(errors) <= statistics.median(baseline)
 
 
+def test_recent_pay_is_the_highest_salary_of_each_of_the_last_moments(spark, any_limits):
+    expected = {}
+    for employee, own in by_employee(paid(odd_records())).items():
+        rising = sorted((time, salary, department) for _, department, salary, time in own)
+        expected[employee] = sorted({record[0]: record for record in rising}.values(), reverse=True)[:3]
+    assert dict(recent_pay(salary_records(spark, odd_records()), 3).collect()) == expected
+
+
 def test_held_out_salaries_do_not_reach_the_predictions(spark, tmp_path):
     def predictions(name, latest_salary):
         records = salary_records(spark, [*odd_records(), (1000, 1, 100, 1), (1000, 1, latest_salary, NEW_YEAR_2020)])
