@@ -24,6 +24,7 @@ _LIFTS = {"department_lift": "department_id", "year_lift": "start_year"}
 _FEATURES = ["year_lift", "log_salary"]
 #: A group's share of movers is pulled towards the company's as if by this many average employees.
 _PRIOR_EMPLOYEES = 20
+_FEATURE_DECIMALS = 1
 _PENALTY = 1e-3
 _LEAST_SHARE = 1e-6
 
@@ -82,11 +83,15 @@ def _with_lifts(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def _fit_weights(examples: DataFrame) -> dict[str, float]:
-    assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
+    """Fit on a grid of rounded features, so that the iterations read a small table instead of every employee."""
+    rounded = (F.round(name, _FEATURE_DECIMALS).alias(name) for name in ("department_lift", "log_salary"))
+    share = F.avg(F.col("moved").cast("double"))
+    grid = examples.groupBy(*rounded, "year_lift").agg(share.alias("label"), F.count("*").alias("count"))
     regression = GeneralizedLinearRegression(
-        family="binomial", offsetCol="department_lift", regParam=_PENALTY, tol=1e-3
+        family="binomial", offsetCol="department_lift", weightCol="count", regParam=_PENALTY, tol=1e-3
     )
-    fitted = regression.fit(assembled.withColumn("label", F.col("moved").cast("double")))
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    fitted = regression.fit(assembler.transform(materialize(grid, "feature-grid")))
     return {"intercept": fitted.intercept, **dict(zip(_FEATURES, fitted.coefficients.tolist(), strict=True))}
 
 

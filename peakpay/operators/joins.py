@@ -40,7 +40,7 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._rows, self._on = rows, list(on)
-        self._hot_keys = hot_keys(rows, on, _SALTS)
+        self._hot_keys = hot_keys(rows, on)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``table``. Only its rows for hot keys are copied, once per salt."""
@@ -48,13 +48,15 @@ class SaltedRows:
             return self._rows.join(table, self._on, how)
         salts = F.coalesce(_SALTS, F.lit(1))
         # The partition tells exact copies apart and, unlike a random number, is the same in a retried task.
-        spread = F.xxhash64(*self._rows.columns, F.spark_partition_id())
+        spread = F.hash(*self._rows.columns).cast("long") + F.spark_partition_id()
         left = self._with_salts(self._rows).withColumn(_SALT, F.pmod(spread, salts))
         right = self._with_salts(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return left.drop(_SALTS).join(right.drop(_SALTS), [*self._on, _SALT], how).drop(_SALT)
 
     def _with_salts(self, side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(self._hot_keys), self._on, "left")
+        """Keys are compared as structs, so that a null key can be hot as well."""
+        hot = F.broadcast(self._hot_keys.toDF("_hot_key", _SALTS))
+        return side.join(hot, F.struct(*self._on) == F.col("_hot_key"), "left").drop("_hot_key")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -28,14 +28,15 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
     return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if total > slice_rows else None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], count_as: str = "slices") -> DataFrame | None:
-    """The keys that fill more than one slice, with their number of slices; None if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Each ``key``, as a struct, that fills several ``slices``; None if there is none.
 
     They are fetched once, so every use of the result sees the same sample.
     """
     sample = slice_sample(rows.select(*keys))
     if sample is None:
         return None
-    slices = sample.groupBy(*keys).agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias(count_as))
-    hot = slices.where(F.col(count_as) > 1).toArrow()
-    return rows.sparkSession.createDataFrame(hot, slices.schema) if hot.num_rows else None
+    slices = F.ceil(F.col("count") / SAMPLES_PER_SLICE).alias("slices")
+    hot = sample.groupBy(*keys).count().select(F.struct(*keys).alias("key"), slices).where(F.col("slices") > 1)
+    fetched = hot.toArrow()
+    return rows.sparkSession.createDataFrame(fetched, hot.schema) if fetched.num_rows else None

@@ -106,6 +106,11 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, unhelped):
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.15
 
 
+def test_rows_without_a_key_are_joined_by_many_tasks(spark, skewed, unhelped):
+    table = spark.range(-500, 500).selectExpr("id AS key", "id AS value")
+    assert largest_task_share(lookup(skewed.replace(5, None, ["key"]), table, ["key"], "left")) < 0.15
+
+
 def test_exact_copies_are_joined_by_many_tasks(spark, unhelped):
     copies = spark.range(8000, numPartitions=16).selectExpr("int(id DIV 8000) AS key")
     assert largest_task_share(lookup(copies, frame(spark, [(0, 1)], "key int, value int"), ["key"])) < 0.33
