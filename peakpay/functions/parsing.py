@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peakpay.functions.constants import constant
 from peakpay.functions.fields import empty_to_null
 from peakpay.functions.syntax import ANY_INTEGER, NUMBER_SYNTAX, field_pattern
 from peakpay.schemas import FIELD_TYPES, type_name_of
@@ -42,11 +43,13 @@ def line_fault(fields: Column, schema: T.StructType) -> Column:
 
     A wrong field count comes first and names no column. After it, the leftmost faulty field counts.
     """
-    fault = F.when(F.size(fields) != len(schema), _fault(FIELD_COUNT, None))
-    for position, field in enumerate(schema):
-        for reason, applies in _field_faults(F.get(fields, position), field).items():
-            fault = fault.when(applies, _fault(reason, field.name))
-    return fault
+    columns = constant(
+        [{"name": field.name, "type": type_name_of(field), "required": not field.nullable} for field in schema],
+        "array<struct<name: string, type: string, required: boolean>>",
+    )
+    faults = F.zip_with(fields, columns, lambda text, column: _fault(_field_fault(text, column), column["name"]))
+    leftmost = F.get(F.filter(faults, lambda fault: fault["reason"].isNotNull()), 0)
+    return F.when(F.size(fields) == len(schema), leftmost).otherwise(_fault(F.lit(FIELD_COUNT), F.lit(None)))
 
 
 def _convert(text: Column, field: T.StructField) -> Column:
@@ -59,16 +62,16 @@ def _convert(text: Column, field: T.StructField) -> Column:
     return F.coalesce(value, failure, F.lit("0").cast(field.dataType))
 
 
-def _field_faults(text: Column, field: T.StructField) -> dict[str, Column]:
-    """What can be wrong with a field, in the order of checking."""
-    faults = {} if field.nullable else {MISSING_VALUE: text == ""}
-    malformed = (text != "") & ~text.rlike(field_pattern(type_name_of(field)))
-    if isinstance(field.dataType, T.IntegralType):
-        faults |= {NOT_INTEGER: (text != "") & ~text.rlike(ANY_INTEGER), OUT_OF_RANGE: malformed}
-    elif isinstance(field.dataType, T.FractionalType):
-        faults |= {NOT_NUMBER: malformed}
-    return faults
+def _field_fault(text: Column, column: Column) -> Column:
+    """Why a field is no value for its column; null if it is one."""
+    return (
+        F.when(text == "", F.when(column["required"], MISSING_VALUE))
+        .when(is_convertible(text, column["type"]), None)
+        .when(column["type"].isin("float", "double"), NOT_NUMBER)
+        .when(text.rlike(ANY_INTEGER), OUT_OF_RANGE)
+        .otherwise(NOT_INTEGER)
+    )
 
 
-def _fault(reason: str, column_name: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+def _fault(reason: Column, column_name: Column) -> Column:
+    return F.struct(reason.alias("reason"), column_name.alias("column_name"))

@@ -25,9 +25,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Ahead of a join to ``wanted``, drop the rows that cannot match, if that is possible without a shuffle."""
-    keys = wanted.select(*on)
-    return rows.join(F.broadcast(keys), list(on), "left_semi") if _fits_broadcast(keys) else rows
+    """Ahead of a join to ``wanted``, drop rows that cannot match, if that is possible without a shuffle.
+
+    Only hashes of the keys are broadcast, so now and then a row stays that the join itself will drop.
+    """
+    hashes = wanted.select(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)).alias("_hash"))
+    if not _fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

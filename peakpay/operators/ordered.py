@@ -6,7 +6,6 @@ contribute comes from one summary row per slice. The sample only balances the wo
 wherever the cuts fall. The number of slices is bounded, and with it all that is fetched or broadcast.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peakpay.functions.constants import constant
 from peakpay.operators.skew import SAMPLES_PER_SLICE, slice_sample
 
 _SLICE = "_slice"
@@ -178,5 +178,4 @@ def _with_slice(rows: DataFrame, key: str, order: Sequence[str], cuts: Sequence[
 
 
 def _as_array(rows: Sequence[Row], schema: T.StructType) -> Column:
-    """A constant array of structs, built in one call however long it is."""
-    return F.from_json(F.lit(json.dumps([row.asDict() for row in rows])), T.ArrayType(schema))
+    return constant([row.asDict() for row in rows], T.ArrayType(schema))

@@ -23,20 +23,12 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     heavy, and at most ``one_in`` buckets can be, so a second pass counts only the keys in those. No
     heavy key is missed and the counts are exact.
     """
-    buckets = _BUCKETS_PER_HEAVY_KEY * one_in
+    buckets, table_rows = _BUCKETS_PER_HEAVY_KEY * one_in, F.lit(rows.count()).cast("long")
     bucketed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("bucket"))
-    sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("bucket_rows"))
-    heavy_buckets = (
-        sizes.withColumn("table_rows", sizes.agg(F.sum("bucket_rows")).scalar())
-        .where(F.col("bucket_rows") * one_in >= F.col("table_rows"))
-        .select("bucket", "table_rows")
-    )
-    return (
-        bucketed.join(F.broadcast(heavy_buckets), "bucket")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("key_rows"), F.max("table_rows").alias("table_rows"))
-        .where(F.col("key_rows") * one_in >= F.col("table_rows"))
-    )
+    is_heavy = F.col("count") * one_in >= table_rows
+    heavy_buckets = bucketed.groupBy("bucket").count().where(is_heavy)
+    heavy = bucketed.join(F.broadcast(heavy_buckets), "bucket", "left_semi").groupBy(*keys).count().where(is_heavy)
+    return heavy.select(*keys, F.col("count").alias("key_rows"), table_rows.alias("table_rows"))
 
 
 def build_bloom_filter(members: DataFrame, key: str) -> DataFrame:

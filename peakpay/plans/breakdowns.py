@@ -62,7 +62,7 @@ def max_salary_by_department(records: DataFrame) -> DataFrame:
         F.count("*").alias("employees"), F.max("salary").alias("max_salary_all")
     )
     staying = (
-        qualifying_employees(records)
+        qualifying_employees(peaks)
         .groupBy("department_id")
         .agg(F.count("*").alias("qualifying"), F.max("peak").alias("max_salary"))
     )

@@ -5,14 +5,16 @@ holds ``field_name``, ``field_type`` and ``is_required`` in line order. The chec
 data, so they take one pass over the lines however many feeds there are.
 """
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peakpay.functions.constants import constant
 from peakpay.functions.parsing import is_convertible, is_true
 from peakpay.operators.joins import lookup
 from peakpay.operators.lines import skip_blank_lines, with_fields, wrong_field_counts
@@ -72,9 +74,9 @@ def conversion_profile(lines: DataFrame, schemas: DataFrame) -> DataFrame:
     )
 
 
-def feed_table_path(target: str, feed: str) -> str:
-    """Where a feed's table lies. The name comes from data, so it is escaped and cannot leave ``target``."""
-    return f"{target}/feed-{quote(feed, safe='')}"
+def feed_folder(feed: str) -> str:
+    """The folder of a feed's table. The name comes from data, so one that is not safe in a path is hashed."""
+    return f"feed-{feed}" if re.fullmatch(r"[a-z0-9_-]{1,64}", feed) else f"feed.{sha256(feed.encode()).hexdigest()}"
 
 
 def load_feeds(lines: DataFrame, schemas: DataFrame, target: str) -> DataFrame:
@@ -88,29 +90,28 @@ def load_feeds(lines: DataFrame, schemas: DataFrame, target: str) -> DataFrame:
     with publish(spark, target) as folder:
         loadable = schemas.where("supported").join(lines.select("feed").distinct(), "feed", "left_semi")
         # One row is fetched per table that is about to be written.
-        tables = _write_tables(lines.withColumnRenamed("file_id", SOURCE_FILE), loadable.collect(), folder)
-        report = write_parquet(_file_outcomes(lines, schemas, tables), f"{folder}/{_REPORT_FOLDER}")
+        declared = {row.feed: _table_schema(row.field_list) for row in loadable.collect()}
+        _write_tables(lines.withColumnRenamed("file_id", SOURCE_FILE), declared, folder)
+        report = write_parquet(_file_outcomes(lines, schemas, list(declared), folder), f"{folder}/{_REPORT_FOLDER}")
     return read_like(report, f"{target}/{_REPORT_FOLDER}")
 
 
-def _write_tables(lines: DataFrame, declarations: Sequence[Row], folder: str) -> list[str]:
-    """Load the declared feeds side by side and return their paths.
+def _write_tables(lines: DataFrame, declared: Mapping[str, T.StructType], folder: str) -> None:
+    """Load the declared feeds side by side.
 
     A few feeds each filter the input. More than that would scan it too often, so it is first copied to
     a scratch folder per feed.
     """
     lines = lines.withColumn("feed_hash", F.xxhash64("feed"))
     with temporary_scratch(lines.sparkSession, "feeds") as scratch, ThreadPoolExecutor(_CONCURRENT_FEEDS) as pool:
-        if len(declarations) > _CONCURRENT_FEEDS:
+        if len(declared) > _CONCURRENT_FEEDS:
             lines = write_parquet(lines, scratch, partition_by=["feed_hash"])
 
-        def write_table(declaration: Row) -> str:
-            feed, path = F.lit(declaration.feed), feed_table_path(folder, declaration.feed)
-            own_lines = lines.where((F.col("feed") == feed) & (F.col("feed_hash") == F.xxhash64(feed)))
-            write_load(own_lines, path, _table_schema(declaration.field_list), file_key=SOURCE_FILE)
-            return path
+        def write_table(feed: str) -> None:
+            own_lines = lines.where((F.col("feed") == feed) & (F.col("feed_hash") == F.xxhash64(F.lit(feed))))
+            write_load(own_lines, f"{folder}/{feed_folder(feed)}", declared[feed], file_key=SOURCE_FILE)
 
-        return list(pool.map(write_table, declarations))
+        list(pool.map(write_table, declared))
 
 
 def _table_schema(field_list: Iterable[Row]) -> T.StructType:
@@ -125,11 +126,18 @@ def _table_schema(field_list: Iterable[Row]) -> T.StructType:
     return declare(fields)
 
 
-def _file_outcomes(lines: DataFrame, schemas: DataFrame, tables: Sequence[str]) -> DataFrame:
+def _file_outcomes(lines: DataFrame, schemas: DataFrame, feeds: Sequence[str], folder: str) -> DataFrame:
     """Each file's outcome, with failures and row counts taken from what was written."""
-    files = lines.select("feed", "file_id")
-    stored = _rows_per_file(files, tables, "stored")
-    failed = _rows_per_file(files, [f"{table}/{FAILED_FILES_FOLDER}" for table in tables], "failed")
+    reader = lines.sparkSession.read.schema(T.StructType().add(SOURCE_FILE, lines.schema["file_id"].dataType))
+    feed_by_folder = constant({feed_folder(feed): feed for feed in feeds}, "map<string, string>")
+    feed_of_part = feed_by_folder[F.regexp_extract("part", r".*/(feed[-.][^/]+)/", 1)]
+
+    def rows_per_file(subfolder: str, name: str) -> DataFrame:
+        """One scan over all feeds, of the only column that their tables share."""
+        written = reader.parquet(*(f"{folder}/{feed_folder(feed)}/{subfolder}" for feed in feeds))
+        per_part = written.groupBy(F.col("_metadata.file_path").alias("part"), SOURCE_FILE).count()
+        return per_part.select(feed_of_part, SOURCE_FILE, "count").toDF("feed", "file_id", name)
+
     status = (
         F.when(F.max("supported").isNull(), "no_schema")
         .when(~F.max("supported"), "unsupported_type")
@@ -137,19 +145,9 @@ def _file_outcomes(lines: DataFrame, schemas: DataFrame, tables: Sequence[str])
         .otherwise("loaded")
     )
     return (
-        lookup(files, schemas.select("feed", "supported"), ["feed"], "left")
-        .unionByName(stored, allowMissingColumns=True)
-        .unionByName(failed, allowMissingColumns=True)
+        lookup(lines.select("feed", "file_id"), schemas.select("feed", "supported"), ["feed"], "left")
+        .unionByName(rows_per_file("", "stored"), allowMissingColumns=True)
+        .unionByName(rows_per_file(FAILED_FILES_FOLDER, "failed"), allowMissingColumns=True)
         .groupBy("feed", "file_id")
         .agg(status.alias("status"), F.coalesce(F.sum("stored"), F.lit(0)).alias("rows_loaded"))
     )
-
-
-def _rows_per_file(files: DataFrame, folders: Sequence[str], name: str) -> DataFrame:
-    """Count each file's rows in the folders of many feeds, in one scan of the only column that they share."""
-    shared_column = T.StructType().add(SOURCE_FILE, files.schema["file_id"].dataType)
-    stored = files.sparkSession.read.schema(shared_column).parquet(*folders)
-    per_part = stored.groupBy(F.col("_metadata.file_path").alias("part"), SOURCE_FILE).count()
-    # A part's path is a URL, so the feed's escaped name is escaped once more in it.
-    feed = F.url_decode(F.url_decode(F.regexp_extract("part", r".*/feed-([^/]*)/", 1)))
-    return per_part.select(feed.alias("feed"), F.col(SOURCE_FILE).alias("file_id"), F.col("count").alias(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peakpay.functions.periods import pay_year
 from peakpay.operators.checks import all_present, project_columns
-from peakpay.operators.joins import lookup
+from peakpay.operators.joins import lookup, narrow
 from peakpay.schemas import EMPLOYEE_SALARY, RECORD_COLUMNS
 from peakpay.sources.folders import publish
 from peakpay.sources.parquet import write_parquet
@@ -51,10 +51,14 @@ class SalaryHistory:
         return cls(records.sparkSession, folder)
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Add each complete delivered record that the history lacks, once. Stored files are not rewritten."""
-        complete = set_aside_incomplete(deliveries, RECORD_COLUMNS, self.quarantine_path)
+        """Add each complete delivered record that the history lacks, once.
+
+        Stored files are never rewritten, and for a small delivery they are scanned but not shuffled.
+        """
+        complete = set_aside_incomplete(deliveries, RECORD_COLUMNS, self.quarantine_path).select(*RECORD_COLUMNS)
+        known = narrow(self._records.read(), complete, RECORD_COLUMNS)
         # An aggregate rather than an anti-join: it needs no sort, and copies are merged before the shuffle.
-        pooled = self._records.read().unionByName(complete.select(*RECORD_COLUMNS), allowMissingColumns=True)
+        pooled = known.unionByName(complete, allowMissingColumns=True)
         stored_in = pooled.groupBy(*RECORD_COLUMNS).agg(F.max("batch").alias("batch"))
         self._records.append(stored_in.where(F.col("batch").isNull()))
 

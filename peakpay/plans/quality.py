@@ -91,17 +91,17 @@ def reconcile(lines: DataFrame, history: DataFrame) -> DataFrame:
     classes are differences of three counts. Only lines at a known moment are compared as whole records.
     """
 
-    def matched(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-        return salted_join(rows, known.select(*key).distinct(), key, "left_semi")
+    def matched(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return salted_join(rows, narrow(history, rows, key).select(*key).distinct(), key, "left_semi")
 
     valid = materialize(valid_records(lines, EMPLOYEE_SALARY, keep=["file_id"]), "valid-records")
-    at_known_moments = materialize(matched(valid, history, ["employee_id", "timpestamp"]), "known-moments")
+    at_known_moments = materialize(matched(valid, ["employee_id", "timpestamp"]), "known-moments")
     tallied = {
         "line": lines,
         "valid": valid,
-        "employee": matched(valid, history, ["employee_id"]),
+        "employee": matched(valid, ["employee_id"]),
         "moment": at_known_moments,
-        "record": matched(at_known_moments, narrow(history, at_known_moments, RECORD_COLUMNS), RECORD_COLUMNS),
+        "record": matched(at_known_moments, RECORD_COLUMNS),
     }
     marks = (rows.select("file_id", F.lit(level).alias("level")) for level, rows in tallied.items())
     count = {level: F.count_if(F.col("level") == level) for level in tallied}

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from tests.support import INT_MAX, INT_MIN, LONG_MAX, LONG_MIN
 
 SHARED_ACCOUNT = 7
+UNSAFE_FEED = "../a b+c%2F*" + "é" * 200
 NEW_YEAR_2020, NEW_YEAR_2100 = 1_577_836_800, 4_102_444_800
 
 _RECORD = [("employee_id", pa.int32()), ("department_id", pa.int32()), ("salary", pa.int32())]
@@ -92,7 +93,7 @@ _FEED_SCHEMAS = {
     "unused": [("rate", "float", False), ("flag", "boolean", True)],
     "no fields": [],
     "": [("value", "int", True)],
-    "../a b+c%2F*é": [("file_id", "int", True), ("a.b `c`", "string", False), ("File_Id", "long", True)],
+    UNSAFE_FEED: [("file_id", "int", True), ("a.b `c`", "string", False), ("File_Id", "long", True)],
 }
 _FEED_FILES = [
     ("payslip", ["1,TRUE,1.5f,1e3,héllo, pad ,9007199254740993", "", "2,,,,,,1,,", "2,,,,,,1,,"]),
@@ -113,7 +114,7 @@ _FEED_FILES = [
     ("no fields", [",,", ""]),
     ("no fields", ["a"]),
     ("", ["12"]),
-    ("../a b+c%2F*é", ["1,x,2", "1,,2"]),
+    (UNSAFE_FEED, ["1,x,2", "1,,2"]),
 ]
 
 

@@ -1,20 +1,20 @@
 """The loads. All damaged lines here are made up for the tests."""
 
 import shutil
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from peakpay.plans import ingest, resumable
-from peakpay.plans.feeds import feed_table_path, load_feeds
+from peakpay.plans.feeds import feed_folder, load_feeds
 from peakpay.plans.ingest import FAILED_FILES_FOLDER, LostLinesError, load_files, load_strictly, load_with_quarantine
 from peakpay.plans.resumable import ResumableLoad, control_totals
 from peakpay.queries.shared import read_history, read_table
 from peakpay.schemas import BADGE
 from peakpay.sources.parquet import PLAIN
 from peakpay.sources.text import read_lines, write_delimited
+from tests.odd_tables import UNSAFE_FEED
 from tests.support import codecs_of, column_chunks, file_tree, frame, numbered_lines, rows_of, stored_records
 
 FILES = {
@@ -120,9 +120,9 @@ def test_a_batch_that_fails_after_writing_its_records_is_loaded_again(spark, tmp
 def test_each_feed_gets_a_table_of_its_declared_types_inside_the_target(spark, odd_data, tmp_path):
     target = f"{tmp_path}/feeds"
     load_feeds(read_table(spark, odd_data, "feed_lines"), read_table(spark, odd_data, "feed_schemas"), target)
-    loadable = ["payslip", "badge", "leaver", "no fields", "", "../a b+c%2F*é"]
-    assert set(tmp_path.glob("*/feed-*")) == {Path(feed_table_path(target, feed)) for feed in loadable}
-    badges = feed_table_path(target, "badge")
+    loadable = ["payslip", "badge", "leaver", "no fields", "", UNSAFE_FEED]
+    assert {table.name for table in tmp_path.glob("feeds/feed*")} == set(map(feed_folder, loadable))
+    badges = f"{target}/feed-badge"
     assert rows_of(spark.read.parquet(badges), *BADGE.names) == [
         (1, b"a1", True),
         (2, None, True),

@@ -109,8 +109,8 @@ def test_an_optional_last_field_still_has_to_be_filled(spark):
 
 def test_a_wide_schema_loads(spark):
     schema = declare((f"c{number}", "long", False) for number in range(300))
-    lines = numbered_lines(spark, {1: [",".join(map(str, range(300))), "1," * 299 + "x"]})
-    assert rows_of(valid_records(lines, schema)) == [tuple(range(300))]
+    expected = {",".join(map(str, range(300))): tuple(range(300)), "1," * 299 + "x": ("not_integer", "c299")}
+    assert outcomes(spark, list(expected), schema) == expected
 
 
 def test_an_unchecked_bad_line_fails_rather_than_becoming_zero(spark):

@@ -124,7 +124,7 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, unhelped, con
 
 
 def test_narrowing_keeps_every_match_and_gives_up_on_a_large_table(spark, skewed, configure):
-    wanted = frame(spark, [(-3,), (-3,), (9999,)], "key int")
+    wanted = frame(spark, [(-3,), (-3,), (LONG_MAX,)], "key long")
     assert rows_of(narrow(skewed, wanted, ["key"])) == rows_of(skewed.where("key = -3"))
     configure({BROADCAST_BYTES.key: "0"})
     assert narrow(skewed, wanted, ["key"]) is skewed
