@@ -56,30 +56,24 @@ def _qualifying_spans(employee_months: DataFrame, window_months: int) -> DataFra
     leaves the window itself or another department appears. The employee is counted by their latest month.
     """
     month, department = F.col("month"), F.when(qualifies(), F.col("min_department"))
-    forwards = Window.partitionBy("employee_id").orderBy(month)
-    backwards = Window.partitionBy("employee_id").orderBy(month.desc())
+    career = Window.partitionBy("employee_id").orderBy(month)
+    has_moved = ~department.eqNullSafe(F.lag(department).over(career))
+    next_move = F.expr("lead(moved_in) IGNORE NULLS").over(career)
 
-    def adjacent_month_elsewhere(shift) -> Column:
-        return F.when(~department.eqNullSafe(shift(department).over(forwards)), shift(month).over(forwards))
+    def span(end: Column, employees: int) -> Column:
+        return F.struct(end.alias("end"), F.lit(employees).alias("employees"))
 
-    def span(end: Column, employees: int, peak: Column) -> Column:
-        return F.struct(end.alias("end"), F.lit(employees).alias("employees"), peak.alias("peak"))
-
-    neighbours = employee_months.withColumns(
-        {
-            "came_from": adjacent_month_elsewhere(F.lag),
-            "leaves_in": adjacent_month_elsewhere(F.lead),
-            "next_month": F.lead(month).over(forwards),
-        }
-    )
-    bounded = neighbours.withColumns(
+    bounded = employee_months.withColumns(
+        {"moved_in": F.when(has_moved, month), "last_elsewhere": F.when(has_moved, F.lag(month).over(career))}
+    ).withColumns(
         {
-            "start": F.greatest(month, F.max("came_from").over(forwards) + window_months),
-            "until": F.least(month + window_months, F.min("leaves_in").over(backwards), F.lit(CALENDAR_MONTHS)),
+            "start": F.greatest(month, F.max("last_elsewhere").over(career) + window_months),
+            "until": F.least(month + window_months, next_move, F.lit(CALENDAR_MONTHS)),
+            "next_month": F.lead(month).over(career),
         }
     )
-    spans = F.array(span(F.col("until"), 0, F.col("peak")), span(F.least("until", "next_month"), 1, F.col("peak")))
-    return bounded.where(qualifies()).select("start", F.inline(spans)).where(F.col("start") < F.col("end"))
+    spans = F.array(span(F.col("until"), employees=0), span(F.least("until", "next_month"), employees=1))
+    return bounded.where(qualifies()).select("start", "peak", F.inline(spans)).where(F.col("start") < F.col("end"))
 
 
 def year_end_payroll(records: DataFrame) -> DataFrame:

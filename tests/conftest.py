@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
