@@ -16,7 +16,7 @@ def split_fields(line: Column) -> Column:
     A line of commas alone has no fields.
     """
     # Trimming walks the whole line, so only the few lines that need it pay for it.
-    content = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    content = F.when(line.endswith(","), F.regexp_replace(line, r"(?<!,),++\z", "")).otherwise(line)
     return F.when(content != "", F.split(content, ",")).otherwise(F.array())
 
 

@@ -21,7 +21,7 @@ from peakpay.operators.lines import skip_blank_lines, with_fields, wrong_field_c
 from peakpay.plans.ingest import FAILED_FILES_FOLDER, write_load
 from peakpay.schemas import FIELD_TYPES, declare
 from peakpay.sources.folders import publish
-from peakpay.sources.parquet import read_like, write_parquet
+from peakpay.sources.parquet import read_folders, read_like, write_parquet
 from peakpay.sources.scratch import temporary_scratch
 
 #: The column that tells which file a stored row came from.
@@ -128,13 +128,14 @@ def _table_schema(field_list: Iterable[Row]) -> T.StructType:
 
 def _file_outcomes(lines: DataFrame, schemas: DataFrame, feeds: Sequence[str], folder: str) -> DataFrame:
     """Each file's outcome, with failures and row counts taken from what was written."""
-    reader = lines.sparkSession.read.schema(T.StructType().add(SOURCE_FILE, lines.schema["file_id"].dataType))
+    shared_column = T.StructType().add(SOURCE_FILE, lines.schema["file_id"].dataType)
     feed_by_folder = constant({feed_folder(feed): feed for feed in feeds}, "map<string, string>")
     feed_of_part = feed_by_folder[F.regexp_extract("part", r".*/(feed[-.][^/]+)/", 1)]
 
     def rows_per_file(subfolder: str, name: str) -> DataFrame:
         """One scan over all feeds, of the only column that their tables share."""
-        written = reader.parquet(*(f"{folder}/{feed_folder(feed)}/{subfolder}" for feed in feeds))
+        folders = [f"{folder}/{feed_folder(feed)}/{subfolder}" for feed in feeds]
+        written = read_folders(lines.sparkSession, shared_column, folders)
         per_part = written.groupBy(F.col("_metadata.file_path").alias("part"), SOURCE_FILE).count()
         return per_part.select(feed_of_part, SOURCE_FILE, "count").toDF("feed", "file_id", name)
 

@@ -8,7 +8,7 @@ from peakpay.operators.joins import lookup
 from peakpay.plans.ingest import write_load
 from peakpay.schemas import EMPLOYEE_SALARY
 from peakpay.sources.folders import publish
-from peakpay.sources.parquet import write_parquet
+from peakpay.sources.parquet import read_folders, write_parquet
 from peakpay.sources.scratch import temporary_scratch
 from peakpay.sources.tables import AppendTable
 
@@ -46,8 +46,8 @@ class ResumableLoad:
     def finished_files(self) -> DataFrame:
         """Each finished ``file_id`` with its ``status``, ``loaded`` or ``failed``."""
         schema = T.StructType([self._lines.schema["file_id"], T.StructField("status", T.StringType())])
-        folders = (f"{self._table.batch_path(number)}/{_FINISHED_FILES_FOLDER}" for number in self._table.batches())
-        return self._spark.read.schema(schema).parquet(*folders)
+        folders = [f"{self._table.batch_path(number)}/{_FINISHED_FILES_FOLDER}" for number in self._table.batches()]
+        return read_folders(self._spark, schema, folders)
 
     def _load_batch(self, lines: DataFrame, files: DataFrame) -> None:
         with publish(self._spark, self._table.batch_path(self._table.next_batch())) as folder:

@@ -45,7 +45,7 @@ SELECT employee_id, stint_no, department_id, min(timpestamp) AS valid_from,
        lead(min(timpestamp)) OVER (PARTITION BY employee_id ORDER BY stint_no) AS valid_to,
        count(*) AS records, greatest(max(salary), 0) AS peak
 FROM (
-    SELECT *, (count(*) FILTER (department_id IS DISTINCT FROM from_department) OVER ({_CAREER}))::INT AS stint_no
+    SELECT *, (sum((department_id IS DISTINCT FROM from_department)::INT) OVER ({_CAREER}))::INT AS stint_no
     FROM {_STEPS})
 GROUP BY employee_id, stint_no, department_id
 """

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from peakpay.operators.checks import project_columns
 from peakpay.sources.folders import require_absent
@@ -35,9 +37,16 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return stored if columns is None else project_columns(stored, columns)
 
 
+def read_folders(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
+    """Read folders known to hold the columns of ``schema``. There may be no files, or no folders at all."""
+    if not folders:
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def read_like(rows: DataFrame, path: str) -> DataFrame:
-    """Read a table known to have the columns of ``rows``. It may have no files at all."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Read a table known to have the columns of ``rows``."""
+    return read_folders(rows.sparkSession, rows.schema, [path])
 
 
 def write_parquet(

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peakpay.sources.folders import child_names, publish
-from peakpay.sources.parquet import SNAPPY, read_like
+from peakpay.sources.folders import child_names, exists, publish
+from peakpay.sources.parquet import SNAPPY, read_folders, read_like
 
 _DELETED = "_deleted"
 
@@ -34,30 +34,31 @@ class AppendTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
+    def has_batch(self, number: int) -> bool:
+        return exists(self.spark, self.batch_path(number))
+
     def batch_path(self, number: int) -> str:
         return f"{self.path}/batch={number}"
 
     def read(self) -> DataFrame:
         """All rows, each with the number of the ``batch`` that added it."""
-        reader = self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch", T.LongType())]))
-        return reader.parquet(self.path) if self.batches() else reader.parquet()
+        schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
+        return read_folders(self.spark, schema, [self.path] if self.batches() else [])
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows as the next batch, or as batch ``number`` unless that one is already there."""
-        if number is None:
-            number = self.next_batch()
-        elif number in self.batches():
-            return
-        with publish(self.spark, self.batch_path(number)) as folder:
-            SNAPPY.writer(rows.select(*self.schema.names)).save(folder)
+        number = self.next_batch() if number is None else number
+        if not self.has_batch(number):
+            with publish(self.spark, self.batch_path(number)) as folder:
+                SNAPPY.writer(rows.select(*self.schema.names)).save(folder)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, changed by upserts and deletes.
 
-    A version stores only the rows it changes, so a small change to a large table stays small. After
-    ``max_changes`` of them a full snapshot is added, which bounds what a reader has to merge. Folders
+    A version stores only the rows it changes, so a small change to a large table stays small. A full
+    snapshot is added every ``snapshot_every`` versions, which bounds what a reader has to merge. Folders
     older than the newest snapshot serve only to read the table as it was.
     """
 
@@ -65,15 +66,20 @@ class KeyedTable:
     path: str
     schema: T.StructType
     keys: Sequence[str]
-    max_changes: int = 16
+    snapshot_every: int = 16
 
     def next_version(self) -> int:
         return max(_folder_numbers(self.spark, self.path, "changes"), default=-1) + 1
 
+    def has_version(self, number: int) -> bool:
+        return exists(self.spark, f"{self.path}/changes={number}")
+
     def read(self, as_of: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were after the version ``as_of``."""
-        reader = self.spark.read.schema(T.StructType([*self.schema, T.StructField(_DELETED, T.BooleanType())]))
-        current, *changes = [reader.parquet(folder) for folder in self._live_folders(as_of)] or [reader.parquet()]
+        schema = T.StructType([*self.schema, T.StructField(_DELETED, T.BooleanType())])
+        folders = self._live_folders(as_of)
+        current = read_folders(self.spark, schema, folders[:1])
+        changes = [read_folders(self.spark, schema, [folder]) for folder in folders[1:]]
         if changes:
             changed = self._latest(changes)
             current = current.join(changed, list(self.keys), "left_anti").unionByName(changed)
@@ -83,13 +89,12 @@ class KeyedTable:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``delete_where``.
 
         Return the rows as stored, with any columns that they have beyond the table's. A ``version`` that
-        the table has already reached is not written again, so replaying a change is harmless.
+        the table already has is not written again, so replaying a change is harmless.
         """
-        upcoming = self.next_version()
-        version = upcoming if version is None else version
-        if version >= upcoming:
+        version = self.next_version() if version is None else version
+        if not self.has_version(version):
             self._write(f"changes={version}", rows, F.lit(delete_where).eqNullSafe(True))
-            if len(self._live_folders()) > 1 + self.max_changes:
+            if version and version % self.snapshot_every == 0:
                 self._write(f"snapshot={version}", self.read(), F.lit(False))
         return read_like(rows, f"{self.path}/changes={version}")
 

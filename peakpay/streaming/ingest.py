@@ -36,5 +36,5 @@ def start_deduplication(deliveries: DataFrame, folder: str, interval: str | None
     )
     new_records = sightings.where("is_new").drop("is_new")
     table = AppendTable(deliveries.sparkSession, job.path("records"), new_records.schema)
-    job.each_new_batch("records", new_records, table.append, table.next_batch)
+    job.each_new_batch("records", new_records, table.append, table.has_batch)
     return job.start(lambda: table.read().drop("batch"))

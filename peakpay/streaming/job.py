@@ -10,8 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from peakpay.operators.checks import all_present
 from peakpay.session import overridden
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of employees or records. So it is kept in RocksDB rather than on the heap,
+# a batch uploads only what it changed, and no write pays for a lookup just to keep a row count.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -66,27 +73,27 @@ class StreamJob:
         self._outputs[name] = rows.writeStream.outputMode("update").foreachBatch(handle)
 
     def each_new_batch(
-        self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], first_unstored: Callable[[], int]
+        self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], is_stored: Callable[[int], bool]
     ) -> None:
         """:meth:`each_batch` for a table that numbers its changes by batch and so knows which it has."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if batch_id >= first_unstored():
-                store(batch, batch_id)
-            else:
+            if is_stored(batch_id):
                 # Spark commits a batch's state only when all its rows have been computed, even in a replay.
                 batch.write.format("noop").mode("append").save()
+            else:
+                store(batch, batch_id)
 
         self.each_batch(name, rows, handle)
 
     def start(self, read: Callable[[], DataFrame]) -> RunningJob:
         """Start every output, each with a checkpoint of its own.
 
-        State grows with the number of employees or records, so it is kept in RocksDB rather than on the
-        heap unless the session names a store. A query copies the session's settings as it starts.
+        A query copies the session's settings as it starts, with defaults for those about state that it lacks.
         """
-        store, started = self._spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB), []
-        with overridden(self._spark, {_STATE_STORE_SETTING: store}), ExitStack() as on_failure:
+        settings = {key: self._spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        started = []
+        with overridden(self._spark, settings), ExitStack() as on_failure:
             for name, output in self._outputs.items():
                 query = output.trigger(**self._trigger).start(checkpointLocation=self.path(f"_checkpoints/{name}"))
                 on_failure.callback(query.stop)

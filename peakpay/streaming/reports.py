@@ -117,7 +117,7 @@ def start_conflict_alerts(
         conflicts = seen.where(other.isNotNull()).withColumn("other_department_id", other)
         alerts.append(conflicts.join(alerts.read(), "employee_id", "left_anti"), batch_id)
 
-    job.each_new_batch("alerts", deliveries.select("employee_id", "department_id").dropna(), alert, alerts.next_batch)
+    job.each_new_batch("alerts", deliveries.select("employee_id", "department_id").dropna(), alert, alerts.has_batch)
     return job.start(lambda: alerts.read().drop("batch"))
 
 
@@ -129,5 +129,5 @@ def _start_upserts(
     def upsert(rows: DataFrame, batch_id: int) -> None:
         table.upsert(rows, delete_where=delete_where, version=batch_id)
 
-    job.each_new_batch(name, updates, upsert, table.next_version)
+    job.each_new_batch(name, updates, upsert, table.has_version)
     return job.start(table.read)

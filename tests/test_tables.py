@@ -23,7 +23,7 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 
 
 def test_a_keyed_table_follows_a_dictionary_through_its_snapshots(spark, tmp_path):
-    draw, table = random.Random(0), KeyedTable(spark, f"{tmp_path}/table", PAIRS, ["key"], max_changes=2)
+    draw, table = random.Random(0), KeyedTable(spark, f"{tmp_path}/table", PAIRS, ["key"], snapshot_every=3)
     assert rows_of(table.read()) == []
     current, states = {}, []
     for _ in range(8):
