@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from peakpay.plans import history, ingest
-from peakpay.plans.peaks import PeakTable
+from peakpay.plans.peaks import PeakTable, delivery_impact
 from peakpay.plans.report import finish_report, report_from_text, run_report
 from peakpay.plans.resumable import ResumableLoad
 from peakpay.queries import ready_made
@@ -105,6 +105,12 @@ def apply(spark: SparkSession, deliveries: str, folder: str, start_from: str | N
     _show(PeakTable(spark, folder).apply(read_parquet(spark, deliveries)).groupBy("change_kind").count())
 
 
+def preview(spark: SparkSession, deliveries: str, folder: str) -> None:
+    """Show the deliveries that would set the highest peaks in a stored per-employee table, without applying any."""
+    impact = delivery_impact(PeakTable(spark, folder), read_parquet(spark, deliveries))
+    _show(impact.orderBy("highest_set", ascending=False))
+
+
 def withdraw(spark: SparkSession, deliveries: str, folder: str, delivery_ids: Sequence[int]) -> None:
     """Undo some of the deliveries that were applied to a stored per-employee table."""
     withdrawn = spark.createDataFrame([(number,) for number in delivery_ids], "delivery_id long")

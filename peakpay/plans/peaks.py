@@ -1,5 +1,6 @@
 """A stored per-employee table that follows deliveries as they are applied and withdrawn."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from peakpay.operators.joins import lookup, narrow
 from peakpay.plans.history import set_aside_incomplete
 from peakpay.plans.report import qualifies, report_input, summarize_employees
 from peakpay.schemas import REPORT_COLUMNS, declare
+from peakpay.sources.scratch import materialize
 from peakpay.sources.tables import AppendTable, KeyedTable
 
 _SUMMARY_COLUMNS = ("min_department", "max_department", "peak")
@@ -58,6 +60,14 @@ class PeakTable:
     def withdrawn_deliveries(self) -> DataFrame:
         return self._withdrawn.read().select("delivery_id")
 
+    def preview(self, deliveries: DataFrame) -> DataFrame:
+        """The changes that each ``delivery_id`` would bring if it were added alone. The table is not touched."""
+        summaries = summarize_employees(deliveries.where(all_present(REPORT_COLUMNS)), ["delivery_id"])
+        added = _nested(materialize(summaries, "delivered-employees"), "added", keep=["delivery_id"])
+        compared = lookup(added, self._summaries.read(), ["employee_id"], "left").withColumn("old", _summary())
+        entries = _with_salaries(compared.withColumn("new", _combined("old", "added")))
+        return _changes(entries, arrival_kind="insert", keep=["delivery_id"])
+
     def apply(self, deliveries: DataFrame) -> DataFrame:
         """Quarantine incomplete rows and :meth:`add` the others, except those of withdrawn deliveries."""
         complete = set_aside_incomplete(deliveries, REPORT_COLUMNS, self.quarantine_path)
@@ -100,21 +110,33 @@ class PeakTable:
 
     def _store(self, compared: DataFrame, arrival_kind: str) -> DataFrame:
         """Write the summaries whose ``new`` differs from their ``old``, and list what readers will notice."""
-        differing = compared.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-            "employee_id", "new.*", _listed_salary("old").alias("old_salary"), _listed_salary("new").alias("new_salary")
-        )
-        stored = self._summaries.upsert(differing, delete_where=F.col("peak").isNull())
-        old, new = F.col("old_salary"), F.col("new_salary")
-        kind = F.when(old.isNull(), arrival_kind).when(new.isNull(), "delete").otherwise("update")
-        return stored.where(~old.eqNullSafe(new)).select("employee_id", kind.alias("change_kind"), old, new)
+        differing = _with_salaries(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
+        entries = differing.select("employee_id", "new.*", "old_salary", "new_salary")
+        return _changes(self._summaries.upsert(entries, delete_where=F.col("peak").isNull()), arrival_kind)
+
+
+def delivery_impact(table: PeakTable, deliveries: DataFrame) -> DataFrame:
+    """Per delivery that would change the table, its changes by kind and the highest peak it would set or remove.
+
+    This shows a delivery that would bend the report, or disqualify many employees, before it is applied.
+    """
+    kind = F.col("change_kind")
+    counts = (F.count_if(kind == name).alias(f"{name}s") for name in ("insert", "update", "delete"))
+    highest_set = F.max("new_salary").alias("highest_set")
+    highest_removed = F.max(F.when(kind == "delete", F.col("old_salary"))).alias("highest_removed")
+    return table.preview(deliveries).groupBy("delivery_id").agg(*counts, highest_set, highest_removed)
 
 
 def _summary_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/employees", _SUMMARIES, ["employee_id"])
 
 
-def _nested(summaries: DataFrame, name: str) -> DataFrame:
-    return summaries.select("employee_id", F.struct(*_SUMMARY_COLUMNS).alias(name))
+def _summary() -> Column:
+    return F.struct(*_SUMMARY_COLUMNS)
+
+
+def _nested(summaries: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
+    return summaries.select(*keep, "employee_id", _summary().alias(name))
 
 
 def _combined(one: str, other: str) -> Column:
@@ -127,6 +149,16 @@ def _combined(one: str, other: str) -> Column:
     return F.when(summary["peak"].isNotNull(), summary)
 
 
-def _listed_salary(name: str) -> Column:
-    summary = F.col(name)
-    return F.when(summary["min_department"] == summary["max_department"], summary["peak"])
+def _with_salaries(compared: DataFrame) -> DataFrame:
+    """Add what the table lists for the ``old`` and the ``new`` summary: the peak, or null if it does not qualify."""
+
+    def listed(summary: Column) -> Column:
+        return F.when(summary["min_department"] == summary["max_department"], summary["peak"])
+
+    return compared.withColumns({"old_salary": listed(F.col("old")), "new_salary": listed(F.col("new"))})
+
+
+def _changes(entries: DataFrame, arrival_kind: str, keep: Sequence[str] = ()) -> DataFrame:
+    old, new = F.col("old_salary"), F.col("new_salary")
+    kind = F.when(old.isNull(), arrival_kind).when(new.isNull(), "delete").otherwise("update")
+    return entries.where(~old.eqNullSafe(new)).select(*keep, "employee_id", kind.alias("change_kind"), old, new)

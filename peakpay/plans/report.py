@@ -43,7 +43,7 @@ def summarize_employees(records: DataFrame, within: Sequence[Column | str] = (),
     """All that the rule has to remember of each employee: ``min_department, max_department, peak``.
 
     Unlike :func:`qualifying_employees` this keeps those who do not qualify, so summaries of different
-    records can be combined later. ``within`` judges each employee separately per group.
+    records can be combined later. ``within`` summarizes each employee separately per group.
     """
     return records.groupBy(*within, "employee_id").agg(
         F.min("department_id").alias("min_department"),
@@ -87,7 +87,8 @@ def max_salary(records: DataFrame) -> DataFrame:
 
 def store_per_employee(records: DataFrame, target: str) -> DataFrame:
     """First stage: write the per-employee table, uncompressed, and return its stored rows."""
-    return write_parquet(max_salary_by_employee(records), target, UNCOMPRESSED)
+    # There are no nulls to fill. Spark marks the stored columns as required only if it can tell so.
+    return write_parquet(max_salary_by_employee(records).fillna(0), target, UNCOMPRESSED)
 
 
 def store_report(per_employee: DataFrame, target: str, separator: str = "\t") -> DataFrame:

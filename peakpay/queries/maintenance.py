@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peakpay.plans.history import SalaryHistory, compact_history, compaction_totals
-from peakpay.plans.peaks import PeakTable, faulty_deliveries
+from peakpay.plans.peaks import PeakTable, delivery_impact, faulty_deliveries
 from peakpay.queries.shared import (
     COMPLETE,
     PAY_YEAR,
@@ -65,6 +65,30 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 DELIVERY_CHANGES_SQL = _CHANGES.format(earlier=QUALIFYING, later=_AFTER_ALL_DELIVERIES, arrival="insert")
 
 
+def previewed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: what each delivery alone would do to the history's per-employee table."""
+    table = PeakTable.create(read_history(spark, data_dir), scratch_path(spark, "peaks"))
+    return delivery_impact(table, read_deliveries(spark, data_dir))
+
+
+PREVIEWED_DELIVERIES_SQL = f"""
+WITH delivered AS (SELECT delivery_id, {RECORD} FROM salary_deliveries WHERE {REPORTABLE}),
+later AS (
+    SELECT delivery_id, employee_id,
+           CASE WHEN count(DISTINCT department_id) = 1 THEN greatest(max(salary), 0) END AS new_peak
+    FROM (
+        SELECT * FROM delivered
+        UNION ALL SELECT delivery_id, {RECORD}
+        FROM employee_salary JOIN (SELECT DISTINCT delivery_id, employee_id FROM delivered) USING (employee_id))
+    GROUP BY delivery_id, employee_id)
+SELECT delivery_id, count(*) FILTER (peak IS NULL) AS inserts, count(*) FILTER (new_peak > peak) AS updates,
+       count(*) FILTER (new_peak IS NULL) AS deletes, max(new_peak) AS highest_set,
+       max(peak) FILTER (new_peak IS NULL) AS highest_removed
+FROM later LEFT JOIN {QUALIFYING} USING (employee_id)
+WHERE new_peak IS DISTINCT FROM peak GROUP BY delivery_id
+"""
+
+
 def withdrawal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all deliveries, withdraw those with an incomplete row, and list what the repair changed."""
     deliveries = read_deliveries(spark, data_dir)

@@ -126,6 +126,12 @@ def codecs_of(folder):
     return {chunk.compression for chunk in column_chunks(folder)}
 
 
+def required_columns(folder):
+    """The type of each column that a Parquet table's footer marks as required."""
+    schema = pq.read_schema(next(Path(folder).glob("*.parquet")))
+    return {field.name: str(field.type) for field in schema if not field.nullable}
+
+
 def file_tree(folder):
     """Every file under a folder with its content, to show that nothing was touched."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -2,7 +2,6 @@
 
 import shutil
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -15,7 +14,16 @@ from peakpay.schemas import BADGE
 from peakpay.sources.parquet import PLAIN
 from peakpay.sources.text import read_lines, write_delimited
 from tests.odd_tables import UNSAFE_FEED
-from tests.support import codecs_of, column_chunks, file_tree, frame, numbered_lines, rows_of, stored_records
+from tests.support import (
+    codecs_of,
+    column_chunks,
+    file_tree,
+    frame,
+    numbered_lines,
+    required_columns,
+    rows_of,
+    stored_records,
+)
 
 FILES = {
     1: ["1,1,10,1", "", "1,1,10,1"],
@@ -32,13 +40,8 @@ def test_an_export_loads_back_exactly(spark, odd_data, tmp_path):
     loaded = load_strictly(read_lines(spark, f"{tmp_path}/text"), f"{tmp_path}/table")
     assert rows_of(loaded) == stored_records(odd_data)
     assert codecs_of(tmp_path / "table") == {"SNAPPY"}
-    stored = pq.read_schema(next((tmp_path / "table").glob("*.parquet")))
-    assert [(field.name, str(field.type), field.nullable) for field in stored] == [
-        ("employee_id", "int32", False),
-        ("department_id", "int32", False),
-        ("salary", "int32", False),
-        ("timpestamp", "int64", False),
-    ]
+    types = {"employee_id": "int32", "department_id": "int32", "salary": "int32", "timpestamp": "int64"}
+    assert required_columns(tmp_path / "table") == types
 
 
 @pytest.mark.parametrize(

@@ -75,6 +75,8 @@ def test_applying_and_withdrawing_match_a_recomputation_and_can_be_repeated(spar
 def test_every_kind_of_change(spark, tmp_path):
     table = PeakTable.create(salary_records(spark, [(1, 1, 10), (2, 1, 20), (3, 1, 30), (3, 2, 30)]), str(tmp_path))
     delivery = delivered_records(spark, [(9, 1, 1, 15), (9, 2, 2, 5), (9, 3, 1, 99), (9, 4, 1, -4)])
-    assert rows_of(table.apply(delivery)) == [(1, "update", 10, 15), (2, "delete", 20, None), (4, "insert", None, 0)]
+    changes = [(1, "update", 10, 15), (2, "delete", 20, None), (4, "insert", None, 0)]
+    assert rows_of(table.preview(delivery)) == [(9, *change) for change in changes]
+    assert rows_of(table.apply(delivery)) == changes
     undone = table.withdraw(frame(spark, [(9,)], "delivery_id long"), delivery)
     assert rows_of(undone) == [(1, "update", 15, 10), (2, "restore", None, 20), (4, "delete", 0, None)]

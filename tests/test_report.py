@@ -27,6 +27,7 @@ from tests.support import (
     file_tree,
     frame,
     peaks_of,
+    required_columns,
     rows_of,
     salary_records,
     text_of,
@@ -100,6 +101,7 @@ def test_a_run_keeps_both_stages(spark, folders):
     assert text_of(output) == "MaxSalary\t50\n"
     assert rows_of(spark.read.parquet(intermediate)) == [(1, 50), (3, 20)]
     assert codecs_of(intermediate) == {"UNCOMPRESSED"}
+    assert required_columns(intermediate) == {"employee_id": "int32", "salary": "int32"}
 
 
 def test_an_existing_output_is_refused_before_the_first_stage(spark, folders, tmp_path):
