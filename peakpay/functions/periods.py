@@ -4,6 +4,8 @@ The column is a plain number. Senders also fill it with 0, -1 or milliseconds, s
 sense as epoch seconds count as dated.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,12 +19,10 @@ CALENDAR_MONTHS = (END_YEAR - FIRST_YEAR) * 12
 #: The year that undated records are reported under.
 UNDATED_YEAR = 0
 
-_END_SECOND = 4_102_444_800  # 2100-01-01T00:00:00Z
-
 
 def is_dated() -> Column:
     """Whether the record's time is positive and before the year 2100."""
-    return F.col("timpestamp").between(1, _END_SECOND - 1)
+    return F.col("timpestamp").between(1, _first_second(END_YEAR) - 1)
 
 
 def record_date() -> Column:
@@ -35,6 +35,13 @@ def pay_year() -> Column:
     return F.coalesce(F.year(record_date()), F.lit(UNDATED_YEAR))
 
 
+def in_pay_year(year: int) -> Column:
+    """Whether :func:`pay_year` is ``year``, as plain comparisons that a scan can skip row groups by."""
+    if year == UNDATED_YEAR:
+        return ~is_dated()
+    return is_dated() & F.col("timpestamp").between(_first_second(year), _first_second(year + 1) - 1)
+
+
 def month_number() -> Column:
     """The record's UTC month, counted from 0 for January 1970; null if it is undated."""
     return (F.year(record_date()) - FIRST_YEAR) * 12 + F.month(record_date()) - 1
@@ -43,3 +50,7 @@ def month_number() -> Column:
 def first_day_of(month: Column | str) -> Column:
     """The first day of the month with the given :func:`month_number`."""
     return F.add_months(F.date_from_unix_date(F.lit(0)), month)
+
+
+def _first_second(year: int) -> int:
+    return int(datetime(year, 1, 1, tzinfo=UTC).timestamp())

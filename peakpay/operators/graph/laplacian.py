@@ -2,8 +2,8 @@
 weighted observations of the differences along links.
 
 Iterative solvers need about as many steps as the longest chain has nodes. So a large component first
-loses its sparsely linked nodes by exact elimination, which shortens every chain by a constant factor per pass.
-What remains is small or well connected, and conjugate gradients solve it quickly.
+loses its sparsely linked nodes by exact elimination, which shortens every chain by a constant factor per
+pass. What remains is small or well connected, and conjugate gradients solve it quickly.
 """
 
 from collections.abc import Callable, Sequence

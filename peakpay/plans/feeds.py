@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +48,7 @@ def conversion_profile(lines: DataFrame, schemas: DataFrame) -> DataFrame:
     text, field_type, converts = F.col("text"), F.get("field_types", "position"), F.col("converts")
     counts = (
         with_fields(lookup(skip_blank_lines(lines).select("feed", "line"), types, ["feed"]))
+        # Blanked rather than filtered out, because Spark would split the line a second time for a filter.
         .withColumn("fields", F.when(F.size("fields") == F.size("field_types"), F.col("fields")))
         .select("feed", "field_types", F.posexplode_outer("fields").alias("position", "text"))
         .withColumn("converts", F.when(text != "", is_convertible(text, field_type)))
@@ -107,6 +109,7 @@ def _write_tables(lines: DataFrame, declared: Mapping[str, T.StructType], folder
         if len(declared) > _CONCURRENT_FEEDS:
             lines = write_parquet(lines, scratch, partition_by=["feed_hash"])
 
+        @inheritable_thread_target(lines.sparkSession)
         def write_table(feed: str) -> None:
             own_lines = lines.where((F.col("feed") == feed) & (F.col("feed_hash") == F.xxhash64(F.lit(feed))))
             write_load(own_lines, f"{folder}/{feed_folder(feed)}", declared[feed], file_key=SOURCE_FILE)
@@ -136,7 +139,7 @@ def _file_outcomes(lines: DataFrame, schemas: DataFrame, feeds: Sequence[str], f
         """One scan over all feeds, of the only column that their tables share."""
         folders = [f"{folder}/{feed_folder(feed)}/{subfolder}" for feed in feeds]
         written = read_folders(lines.sparkSession, shared_column, folders)
-        per_part = written.groupBy(F.col("_metadata.file_path").alias("part"), SOURCE_FILE).count()
+        per_part = written.withColumn("part", F.input_file_name()).groupBy("part", SOURCE_FILE).count()
         return per_part.select(feed_of_part, SOURCE_FILE, "count").toDF("feed", "file_id", name)
 
     status = (

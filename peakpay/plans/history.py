@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakpay.functions.periods import pay_year
+from peakpay.functions.periods import in_pay_year, pay_year
 from peakpay.operators.checks import all_present, project_columns
 from peakpay.operators.joins import lookup, narrow
 from peakpay.schemas import EMPLOYEE_SALARY, RECORD_COLUMNS
@@ -85,7 +85,7 @@ def rewrite_year(records: DataFrame, target: str, year: int) -> None:
 
     No other year is touched, and the year's earlier files are set aside rather than deleted.
     """
-    distinct = project_columns(records, RECORD_COLUMNS).where(pay_year() == year).distinct()
+    distinct = project_columns(records, RECORD_COLUMNS).where(in_pay_year(year)).distinct()
     with publish(records.sparkSession, f"{target}/pay_year={year}", replace=True) as folder:
         write_parquet(distinct.hint("rebalance"), folder)
 

@@ -2,13 +2,14 @@
 
 import pytest
 
+from peakpay.functions.periods import in_pay_year
 from peakpay.operators.lines import faulty_lines, require_valid_lines, valid_records
 from peakpay.plans.ranking import top_earners
 from peakpay.plans.report import max_salary
 from peakpay.plans.timeline import max_salary_by_month
 from peakpay.queries.shared import read_deliveries, read_history, read_table
 from peakpay.schemas import EMPLOYEE_SALARY
-from tests.support import plan_of
+from tests.support import plan_of, rows_of, stored_records, year_of
 
 
 def test_the_report_reads_three_columns_and_shuffles_partial_aggregates_once(spark, odd_data, capsys):
@@ -38,3 +39,10 @@ def test_monthly_reports_push_their_filter_down_and_pair_nothing(spark, odd_data
     plan = plan_of(max_salary_by_month(read_history(spark, odd_data), window_months=12), capsys)
     assert "GreaterThanOrEqual(timpestamp,1)" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+@pytest.mark.parametrize("year", [0, 1970, 2019, 2020, 2099, 2100])
+def test_a_year_is_selected_at_the_scan(spark, odd_data, capsys, year):
+    selected = read_history(spark, odd_data).where(in_pay_year(year))
+    assert rows_of(selected) == [record for record in stored_records(odd_data) if year_of(record[3]) == year]
+    assert "Than" in plan_of(selected, capsys).partition("PushedFilters")[2]
