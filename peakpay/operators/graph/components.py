@@ -23,15 +23,17 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select("*", F.inline(F.array(*views))).drop("source", "target")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, link_count: int | None = None) -> DataFrame:
     """A stored table with each linked ``node`` and, as ``component``, the smallest node connected to it.
 
     Each task labels the pieces that its share of the links forms. Pieces with a node in common make up
-    a smaller graph, which is treated the same way until no two tasks are left to disagree.
+    a smaller graph, which is treated the same way until no two tasks are left to disagree. The links are
+    counted unless their ``link_count`` is given.
     """
     limit, levels = TASK_LINKS.of(links.sparkSession), []
+    link_count = links.count() if link_count is None else link_count
     while True:
-        tasks = max(math.ceil(links.count() / limit), 1)
+        tasks = max(math.ceil(link_count / limit), 1)
         labels = materialize(_label_pieces(links, tasks, seed=len(levels)), "pieces")
         if tasks == 1:
             break
@@ -39,6 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # A node has at most one label per task, so even a hub cannot skew this join.
         seams = labels.join(levels[-1], "node").where(F.col("parent") != F.col("component"))
         links = materialize(seams.select("parent", "component").toDF("source", "target").distinct(), "seams")
+        link_count = links.count()
     for parents in reversed(levels):
         inherited = lookup(parents, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
         labels = materialize(inherited.select("node", F.coalesce("component", "parent").alias("component")), "labels")
@@ -66,7 +69,7 @@ def map_components(
     """
     link_count = links.count()
     tasks = min(link_count // _SOLVED_LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
-    labels = connected_components(links)
+    labels = connected_components(links, link_count)
     nodes = with_component(nodes, labels)
     links = lookup(links, labels.withColumnRenamed("node", "source"), ["source"])
 
@@ -95,5 +98,6 @@ def _label_pieces(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """
     source_leads = F.xxhash64(F.lit(seed), "source") < F.xxhash64(F.lit(seed), "target")
     leading_end = F.when(source_leads, F.col("source")).otherwise(F.col("target"))
-    shares = links.select("source", "target").repartitionByRange(tasks, leading_end, "source", "target")
+    ends = links.select("source", "target")
+    shares = ends.coalesce(1) if tasks == 1 else ends.repartitionByRange(tasks, leading_end, "source", "target")
     return shares.mapInArrow(kernels.label_components, "node long, component long")

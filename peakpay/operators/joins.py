@@ -8,18 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from peakpay.limits import BROADCAST_BYTES
 from peakpay.operators.skew import hot_keys
+from peakpay.sources.scratch import Measured, row_bytes
 
-_WORD_BYTES = 8
 _SALT, _SALTS = "_salt", "_salts"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Broadcast ``table`` if its measured size allows, and otherwise use :func:`salted_join`."""
-    if _fits_broadcast(table):
+    is_known_to_fit = isinstance(table, Measured) and table.size <= BROADCAST_BYTES.of(rows.sparkSession)
+    table = table.rows if isinstance(table, Measured) else table
+    if is_known_to_fit or _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
@@ -65,9 +66,4 @@ class SaltedRows:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Measure what the rows take in memory: a word per column, plus the text of those that vary in size."""
-    row_bytes = F.lit(_WORD_BYTES * (1 + len(table.columns))).cast("long")
-    for field in table.schema:
-        if not isinstance(field.dataType, (T.NumericType, T.BooleanType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+    return (table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)

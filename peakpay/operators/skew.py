@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakpay.limits import MIN_SLICE_ROWS, shuffle_partitions
+from peakpay.sources.scratch import materialize
 
 #: This many sampled rows stand for one slice. A key that shows up more often than that is hot.
 SAMPLES_PER_SLICE = 32
@@ -31,12 +32,12 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Each ``key``, as a struct, that fills several ``slices``; None if there is none.
 
-    They are fetched once, so every use of the result sees the same sample.
+    They are stored, so every use of the result sees the same sample.
     """
     sample = slice_sample(rows.select(*keys))
     if sample is None:
         return None
     slices = F.ceil(F.col("count") / SAMPLES_PER_SLICE).alias("slices")
     hot = sample.groupBy(*keys).count().select(F.struct(*keys).alias("key"), slices).where(F.col("slices") > 1)
-    fetched = hot.toArrow()
-    return rows.sparkSession.createDataFrame(fetched, hot.schema) if fetched.num_rows else None
+    stored = materialize(hot, "hot-keys")
+    return None if stored.isEmpty() else stored

@@ -3,10 +3,14 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from functools import cache
+from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from peakpay.session import overridden
 from peakpay.sources.folders import temporary_child
@@ -14,6 +18,22 @@ from peakpay.sources.parquet import write_parquet
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE_SETTING = "spark.peakpay.scratchScope"
+_WORD_BYTES = 8
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Stored rows with what was learned while they were written, which spares later steps a job to find out."""
+
+    rows: DataFrame
+    count: int
+    #: What the rows take in memory, by :func:`row_bytes`.
+    size: int
+    totals: dict[str, Any]
+
+    def bounding(self, rows: DataFrame) -> Self:
+        """Other ``rows`` that cannot be larger than these, such as some of them or their sums by a key."""
+        return replace(self, rows=rows)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -45,6 +65,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, label))
 
 
+def measure(rows: DataFrame, label: str, **totals: Column) -> Measured:
+    """:func:`materialize`, with the size of the rows and the named aggregates taken on the way."""
+    return observed(rows, lambda watched: materialize(watched, label), **totals)
+
+
+def observed(rows: DataFrame, store: Callable[[DataFrame], DataFrame], **totals: Column) -> Measured:
+    """:func:`measure` for any function that writes rows once and returns the stored ones."""
+    observation = Observation()
+    aggregates = {"_count": F.count("*"), "_size": F.sum(row_bytes(rows.schema)), **totals}
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    values = dict(observation.get)
+    return Measured(stored, values.pop("_count"), values.pop("_size") or 0, values)
+
+
+def row_bytes(schema: T.StructType) -> Column:
+    """What a row takes in memory: a word per column, plus the text of those that vary in size."""
+    size = F.lit(_WORD_BYTES * (1 + len(schema))).cast("long")
+    for field in schema:
+        if not isinstance(field.dataType, (T.NumericType, T.BooleanType)):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
+
+
 @contextmanager
 def rolling_checkpoint(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a :func:`materialize` for loops, which removes each copy once the next one is written."""
