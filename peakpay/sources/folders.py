@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach, and publishing one in a single step."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def read_bytes(spark: SparkSession, uri: str, offset: int, length: int) -> bytes:
+    """Up to ``length`` bytes of a file, which is named by a URI with percent escapes."""
+    file_system, location = _resolve(spark, unquote(uri))
+    with closing(file_system.open(location)) as stream:
+        stream.seek(offset)
+        return bytes(stream.readNBytes(length))
+
+
 @contextmanager
 def temporary_child(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Yield a new, uniquely named path under ``parent`` and afterwards remove what was written there."""

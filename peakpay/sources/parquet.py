@@ -1,14 +1,21 @@
 """Parquet tables: read by their stored schema, written to a target that does not exist yet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peakpay.operators.checks import project_columns
-from peakpay.sources.folders import require_absent
+from peakpay.schemas import SchemaError
+from peakpay.sources.folders import is_file, require_absent
+from peakpay.sources.inspection import inspect_files
+
+#: A Parquet file ends with the length of its footer and a marker, of four bytes each.
+_TRAILER_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -31,10 +38,22 @@ PLAIN = Encoding("uncompressed", dictionary=False)
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet file or folder, keeping only ``columns`` if they are given.
 
-    The stored schema is used rather than a declared one, which would fill a missing column with nulls.
+    Spark takes the schema from one part and fills in nulls for a column that another lacks. So every part's
+    footer is checked for ``columns``, and ``SchemaError`` names a part and the columns that it is without.
     """
     stored = spark.read.parquet(path)
-    return stored if columns is None else project_columns(stored, columns)
+    if columns is None:
+        return stored
+
+    def missing_columns(uri: str, size: int, read: Callable[[int, int], bytes]) -> str | None:
+        length = int.from_bytes(read(size - _TRAILER_BYTES, 4), "little") + _TRAILER_BYTES
+        names = pq.read_schema(pa.BufferReader(read(size - length, length))).names
+        return ", ".join(name for name in columns if name not in names and f"/{name}=" not in uri) or None
+
+    projected = project_columns(stored, columns)
+    if not is_file(spark, path) and (lacking := inspect_files(spark, path, missing_columns)):
+        raise SchemaError(f"Missing column {lacking[min(lacking)]} in {min(lacking)}")
+    return projected
 
 
 def read_folders(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:

@@ -1,18 +1,25 @@
 """Headerless UTF-8 text, one record per line."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakpay.operators.joins import lookup
 from peakpay.sources.folders import require_absent
+from peakpay.sources.inspection import inspect_files
 from peakpay.sources.scratch import materialize
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_ID_FOLDER = "/file_id="
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file_id, line``. Lines end at LF, CR or CRLF, and large files are split.
 
     ``file_id`` is the file's path. Parts in a folder named ``file_id=<value>`` count as one file with
-    that id. Spark's reader drops a byte order mark at the very start of a file.
+    that id. Subfolders are read too, but as everywhere in Spark, names that start with ``_`` or ``.`` are
+    hidden. A byte order mark is ordinary text, also at the very start of a file.
     """
     return _scan(spark, path).select("file_id", "line")
 
@@ -49,11 +56,31 @@ def write_delimited(rows: DataFrame, target: str, separator: str = "\t") -> Data
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.text(path)
     part = F.col("_metadata.file_path")
-    return text.select(
-        (F.col("file_id") if "file_id" in text.columns else part).alias("file_id", metadata={}),
+    folder_id = F.substring_index(F.substring_index(part, _ID_FOLDER, -1), "/", 1)
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.when(part.contains(_ID_FOLDER), folder_id).otherwise(part).alias("file_id"),
         part.alias("part", metadata={}),
         F.col("_metadata.file_block_start").alias("split_start", metadata={}),
         F.col("value").alias("line"),
     )
+    return _with_opening_marks(lines, path)
+
+
+def _with_opening_marks(lines: DataFrame, path: str) -> DataFrame:
+    """Put back the byte order marks that Spark's reader drops. Only the first split of such a file is shuffled."""
+
+    def opening_mark(uri: str, size: int, read: Callable[[int, int], bytes]) -> str | None:
+        return _BYTE_ORDER_MARK if read(0, min(size, 3)) == _BYTE_ORDER_MARK.encode() else None
+
+    marked = inspect_files(lines.sparkSession, path, opening_mark, recursiveFileLookup=True)
+    if not marked:
+        return lines
+    is_marked, opens_file = F.col("part").isin(list(marked)), F.col("split_start") == 0
+    is_first = F.row_number().over(Window.partitionBy("part").orderBy("position")) == 1
+    restored = (
+        lines.where(is_marked & opens_file)
+        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("line", F.concat(F.when(is_first, _BYTE_ORDER_MARK).otherwise(""), "line"))
+    )
+    return lines.where(~(is_marked & opens_file)).unionByName(restored.drop("position"))

@@ -16,7 +16,10 @@ def read_parquet_stream(
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder of text files, or one file, as ``file_id``, the file's path, and ``line``."""
+    """Follow a folder of text files, or one file, as ``file_id``, the file's path, and ``line``.
+
+    Unlike the batch reader, this one drops a byte order mark that opens a file and does not enter subfolders.
+    """
     text = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).text(_followable(spark, path))
     return text.select(F.col("_metadata.file_path").alias("file_id", metadata={}), F.col("value").alias("line"))
 

@@ -44,13 +44,20 @@ def any_limits(request):
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def medium_data(sample_tables):
+    return str(sample_tables / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(sample_tables):
+    return str(sample_tables / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from peakpay.schemas import REPORT_COLUMNS, SchemaError
@@ -38,6 +40,28 @@ def test_parquet_columns_bind_by_name_in_a_folder_or_a_single_file(spark, tmp_pa
         read_parquet(spark, f"{tmp_path}/table", ["salary", "timpestamp"])
 
 
+@pytest.mark.parametrize("lacking", ["a", "b"])
+def test_a_column_that_any_part_lacks_is_named(spark, tmp_path, lacking):
+    (tmp_path / "department_id=1").mkdir()
+    for name in "ab":
+        columns = {"employee_id": [1]} if name == lacking else {"employee_id": [1], "salary": [2]}
+        pq.write_table(pa.table(columns), tmp_path / f"department_id=1/{name}.parquet")
+    assert read_parquet(spark, str(tmp_path), ["employee_id", "department_id"]).count() == 2
+    with pytest.raises(SchemaError, match=r"Missing column salary(;| in .*/b.parquet)"):
+        read_parquet(spark, str(tmp_path), REPORT_COLUMNS)
+
+
+@pytest.mark.parametrize("only_hadoop_reads_it", [False, True])
+def test_subfolders_are_read_and_an_opening_byte_order_mark_is_kept(spark, tmp_path, only_hadoop_reads_it):
+    (tmp_path / "sub folder").mkdir()
+    (tmp_path / "sub folder/marked 1%.csv").write_text("same\nsame\n", encoding="utf-8-sig")
+    (tmp_path / "plain.csv").write_text("p")
+    (tmp_path / "_hidden.csv").write_text("hidden")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.marks.link./in", tmp_path.as_uri())
+    lines = read_numbered_lines(spark, "viewfs://marks/in" if only_hadoop_reads_it else str(tmp_path))
+    assert rows_of(lines, "line_no", "line") == [(1, "p"), (1, "\ufeffsame"), (2, "same")]
+
+
 @pytest.mark.parametrize("write", [write_parquet, write_delimited])
 def test_an_existing_target_is_refused_and_left_alone(spark, tmp_path, write):
     (tmp_path / "kept.txt").write_text("kept")
