@@ -47,9 +47,14 @@ def line_fault(fields: Column, schema: T.StructType) -> Column:
         [{"name": field.name, "type": type_name_of(field), "required": not field.nullable} for field in schema],
         "array<struct<name: string, type: string, required: boolean>>",
     )
+    return declared_fault(fields, columns)
+
+
+def declared_fault(fields: Column, columns: Column) -> Column:
+    """:func:`line_fault` for a schema that is data: an array of ``struct(name, type, required)``."""
     faults = F.zip_with(fields, columns, lambda text, column: _fault(_field_fault(text, column), column["name"]))
     leftmost = F.get(F.filter(faults, lambda fault: fault["reason"].isNotNull()), 0)
-    return F.when(F.size(fields) == len(schema), leftmost).otherwise(_fault(F.lit(FIELD_COUNT), F.lit(None)))
+    return F.when(F.size(fields) == F.size(columns), leftmost).otherwise(_fault(F.lit(FIELD_COUNT), F.lit(None)))
 
 
 def _convert(text: Column, field: T.StructField) -> Column:

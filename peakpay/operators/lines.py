@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from peakpay.functions.fields import empty_to_null, split_fields, split_lines
 from peakpay.functions.parsing import line_fault, typed_columns
 from peakpay.functions.syntax import line_pattern
+from peakpay.schemas import require_free_names
 
 
 def is_blank() -> Column:
@@ -57,10 +58,12 @@ def wrong_field_counts(lines: DataFrame, field_names: Column) -> DataFrame:
 
 
 def require_valid_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """The same lines, but any job that meets a faulty one fails and shows it beside the schema."""
+    """The same lines, but any job that meets a faulty one fails and shows it, its file and the schema."""
     declared, fields = F.lit([field.simpleString() for field in schema]), split_fields(F.col("line"))
     bad_value = F.format_string("A value does not fit its column (%s): %s", F.array_join(declared, ", "), "line")
     message = F.when(F.size(fields) == len(schema), bad_value).otherwise(_wrong_count(declared, fields))
+    if "file_id" in lines.columns:
+        message = F.format_string("In file %s: %s", "file_id", message)
     return lines.where(F.when(is_faulty(schema), F.raise_error(message)).otherwise(True))
 
 
@@ -80,6 +83,7 @@ def valid_records(lines: DataFrame, schema: T.StructType, keep: Sequence[str] =
 
 def parse_sound_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`valid_records` for lines that have been checked already, without the cost of checking again."""
+    require_free_names(schema, keep)
     split = skip_blank_lines(lines).withColumn("fields", F.split("line", ","))
     return split.select(*keep, *typed_columns(F.col("fields"), schema))
 

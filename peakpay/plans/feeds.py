@@ -6,30 +6,32 @@ data, so they take one pass over the lines however many feeds there are.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
+from itertools import islice
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peakpay.functions.constants import constant
-from peakpay.functions.parsing import is_convertible, is_true
+from peakpay.functions.parsing import declared_fault, is_convertible, is_true
 from peakpay.operators.joins import lookup
-from peakpay.operators.lines import skip_blank_lines, with_fields, wrong_field_counts
-from peakpay.plans.ingest import FAILED_FILES_FOLDER, write_load
+from peakpay.operators.lines import is_blank, parse_sound_lines, skip_blank_lines, with_fields, wrong_field_counts
+from peakpay.plans.ingest import FAILED_FILES_FOLDER, LostLinesError
 from peakpay.schemas import FIELD_TYPES, declare
 from peakpay.sources.folders import publish
-from peakpay.sources.parquet import read_folders, read_like, write_parquet
+from peakpay.sources.parquet import read_like, write_parquet
 from peakpay.sources.scratch import temporary_scratch
 
 #: The column that tells which file a stored row came from.
 SOURCE_FILE = "source_file_id"
 
 _REPORT_FOLDER = "_load/files"
+_FILE = ["feed", "file_id"]
 _CONCURRENT_FEEDS = 8
+_QUEUED_FEEDS = 256
 
 
 def field_count_errors(lines: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -84,37 +86,60 @@ def feed_folder(feed: str) -> str:
 def load_feeds(lines: DataFrame, schemas: DataFrame, target: str) -> DataFrame:
     """Write a table per loadable feed under ``target``, and return each file's ``status`` and ``rows_loaded``.
 
-    The status is ``no_schema``, ``unsupported_type``, ``bad_line`` or ``loaded``. Each table lists its own
-    failed files with their faults, as after :func:`peakpay.plans.ingest.load_files`.
+    The status is ``no_schema``, ``unsupported_type``, ``bad_line`` or ``loaded``. The files with a bad line
+    are listed with it in ``_load/failed_files``. However many feeds there are, the input is read twice: to
+    judge all files, and to sort the lines of the sound ones by feed.
     """
-    spark = lines.sparkSession
     schemas = schemas.withColumn("supported", F.forall("field_list.field_type", lambda name: name.isin(*FIELD_TYPES)))
-    with publish(spark, target) as folder:
-        loadable = schemas.where("supported").join(lines.select("feed").distinct(), "feed", "left_semi")
-        # One row is fetched per table that is about to be written.
-        declared = {row.feed: _table_schema(row.field_list) for row in loadable.collect()}
-        _write_tables(lines.withColumnRenamed("file_id", SOURCE_FILE), declared, folder)
-        report = write_parquet(_file_outcomes(lines, schemas, list(declared), folder), f"{folder}/{_REPORT_FOLDER}")
-    return read_like(report, f"{target}/{_REPORT_FOLDER}")
-
+    with publish(lines.sparkSession, target) as folder:
+        files = write_parquet(_judged_files(lines, schemas), f"{folder}/{_REPORT_FOLDER}")
+        failed = files.where(F.col("status") == "bad_line").select(*_FILE, "bad_lines", "shown.*")
+        write_parquet(failed, f"{folder}/{FAILED_FILES_FOLDER}")
+        refused = files.where(F.col("status") != "loaded").select(*_FILE)
+        sound = lookup(skip_blank_lines(lines).select(*_FILE, "line"), refused, _FILE, "left_anti")
+        tables = files.groupBy("feed").agg(F.sum("rows_loaded").alias("rows")).join(schemas.where("supported"), "feed")
+        _write_tables(sound.withColumnRenamed("file_id", SOURCE_FILE), tables, folder)
+    return read_like(files, f"{target}/{_REPORT_FOLDER}").select(*_FILE, "status", "rows_loaded")
+
+
+def _judged_files(lines: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Each file's ``status``, the ``rows_loaded`` that it is due, its ``bad_lines`` and, as ``shown``, the first."""
+    parts = ("field_list.field_name", "field_list.field_type", "field_list.is_required")
+    columns = F.arrays_zip(*parts).cast("array<struct<name: string, type: string, required: boolean>>")
+    declared = schemas.select("feed", "supported", columns.alias("columns"))
+    fault = F.when(F.col("supported") & ~is_blank(), declared_fault(F.col("fields"), F.col("columns")))
+    shown = F.struct(*(name for name in ("line_no", "line") if name in lines.columns), "fault.*")
+    status = (
+        F.when(F.max("supported").isNull(), "no_schema")
+        .when(~F.max("supported"), "unsupported_type")
+        .when(F.count("fault") > 0, "bad_line")
+        .otherwise("loaded")
+    )
+    judged = with_fields(lookup(lines, declared, ["feed"], "left")).withColumn("fault", fault)
+    return judged.groupBy(*_FILE).agg(
+        status.alias("status"),
+        F.when(status == "loaded", F.count_if(~is_blank())).otherwise(0).alias("rows_loaded"),
+        F.count("fault").alias("bad_lines"),
+        F.min(F.when(F.isnotnull("fault"), shown)).alias("shown"),
+    )
 
-def _write_tables(lines: DataFrame, declared: Mapping[str, T.StructType], folder: str) -> None:
-    """Load the declared feeds side by side.
 
-    A few feeds each filter the input. More than that would scan it too often, so it is first copied to
-    a scratch folder per feed.
-    """
-    lines = lines.withColumn("feed_hash", F.xxhash64("feed"))
+def _write_tables(lines: DataFrame, tables: DataFrame, folder: str) -> None:
+    """Write the sound ``lines`` as ``tables``, a few side by side. Each reads only its own part of a scratch copy."""
     with temporary_scratch(lines.sparkSession, "feeds") as scratch, ThreadPoolExecutor(_CONCURRENT_FEEDS) as pool:
-        if len(declared) > _CONCURRENT_FEEDS:
-            lines = write_parquet(lines, scratch, partition_by=["feed_hash"])
+        lines = write_parquet(lines.withColumn("feed_hash", F.xxhash64("feed")), scratch, partition_by=["feed_hash"])
 
         @inheritable_thread_target(lines.sparkSession)
-        def write_table(feed: str) -> None:
-            own_lines = lines.where((F.col("feed") == feed) & (F.col("feed_hash") == F.xxhash64(F.lit(feed))))
-            write_load(own_lines, f"{folder}/{feed_folder(feed)}", declared[feed], file_key=SOURCE_FILE)
+        def write_table(table: Row) -> None:
+            own = lines.where((F.col("feed") == table.feed) & (F.col("feed_hash") == F.xxhash64(F.lit(table.feed))))
+            records, written = parse_sound_lines(own, _table_schema(table.field_list), [SOURCE_FILE]), Observation()
+            write_parquet(records.observe(written, F.count("*").alias("rows")), f"{folder}/{feed_folder(table.feed)}")
+            if written.get["rows"] != table.rows:
+                raise LostLinesError(f"Feed {table.feed} has {table.rows} sound lines but got {written.get}")
 
-        list(pool.map(write_table, declared))
+        waiting = tables.toLocalIterator()
+        while queued := list(islice(waiting, _QUEUED_FEEDS)):
+            list(pool.map(write_table, queued))
 
 
 def _table_schema(field_list: Iterable[Row]) -> T.StructType:
@@ -127,31 +152,3 @@ def _table_schema(field_list: Iterable[Row]) -> T.StructType:
         taken.add(name.lower())
         fields.append((name, field.field_type, field.is_required))
     return declare(fields)
-
-
-def _file_outcomes(lines: DataFrame, schemas: DataFrame, feeds: Sequence[str], folder: str) -> DataFrame:
-    """Each file's outcome, with failures and row counts taken from what was written."""
-    shared_column = T.StructType().add(SOURCE_FILE, lines.schema["file_id"].dataType)
-    feed_by_folder = constant({feed_folder(feed): feed for feed in feeds}, "map<string, string>")
-    feed_of_part = feed_by_folder[F.regexp_extract("part", r".*/(feed[-.][^/]+)/", 1)]
-
-    def rows_per_file(subfolder: str, name: str) -> DataFrame:
-        """One scan over all feeds, of the only column that their tables share."""
-        folders = [f"{folder}/{feed_folder(feed)}/{subfolder}" for feed in feeds]
-        written = read_folders(lines.sparkSession, shared_column, folders)
-        per_part = written.withColumn("part", F.input_file_name()).groupBy("part", SOURCE_FILE).count()
-        return per_part.select(feed_of_part, SOURCE_FILE, "count").toDF("feed", "file_id", name)
-
-    status = (
-        F.when(F.max("supported").isNull(), "no_schema")
-        .when(~F.max("supported"), "unsupported_type")
-        .when(F.count("failed") > 0, "bad_line")
-        .otherwise("loaded")
-    )
-    return (
-        lookup(lines.select("feed", "file_id"), schemas.select("feed", "supported"), ["feed"], "left")
-        .unionByName(rows_per_file("", "stored"), allowMissingColumns=True)
-        .unionByName(rows_per_file(FAILED_FILES_FOLDER, "failed"), allowMissingColumns=True)
-        .groupBy("feed", "file_id")
-        .agg(status.alias("status"), F.coalesce(F.sum("stored"), F.lit(0)).alias("rows_loaded"))
-    )

@@ -20,7 +20,7 @@ from peakpay.operators.lines import (
     require_valid_lines,
     valid_records,
 )
-from peakpay.schemas import EMPLOYEE_SALARY
+from peakpay.schemas import EMPLOYEE_SALARY, require_free_names
 from peakpay.sources.folders import publish
 from peakpay.sources.parquet import SNAPPY, Encoding, read_like, write_parquet
 
@@ -107,6 +107,7 @@ def write_load(
     One pass finds the failed files and a second writes the others. The records themselves are not
     shuffled unless the list of failed files is too large to broadcast.
     """
+    require_free_names(schema, [file_key])
     failures = write_parquet(failed_files(lines, schema, file_key), f"{folder}/{FAILED_FILES_FOLDER}")
     sound = lookup(lines.select(file_key, "line"), failures.select(file_key), [file_key], "left_anti")
     records = parse_sound_lines(sound, schema, keep=[file_key])

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from peakpay.operators.joins import lookup
 from peakpay.plans.ingest import write_load
-from peakpay.schemas import EMPLOYEE_SALARY
+from peakpay.schemas import EMPLOYEE_SALARY, require_free_names
 from peakpay.sources.folders import publish
 from peakpay.sources.parquet import read_folders, write_parquet
 from peakpay.sources.scratch import temporary_scratch
@@ -23,6 +23,7 @@ class ResumableLoad:
     """
 
     def __init__(self, lines: DataFrame, target: str, schema: T.StructType = EMPLOYEE_SALARY):
+        require_free_names(schema, ["file_id"])
         self._spark, self._lines, self._schema = lines.sparkSession, lines, schema
         self._table = AppendTable(self._spark, target, T.StructType([lines.schema["file_id"], *schema]))
 

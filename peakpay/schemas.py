@@ -38,6 +38,13 @@ def type_name_of(field: T.StructField) -> str:
     raise SchemaError(f"Column {field.name} has the unsupported type {field.dataType.simpleString()}")
 
 
+def require_free_names(schema: T.StructType, reserved: Iterable[str]) -> None:
+    """Raise ``SchemaError`` if a column has a name that a job needs for one of its own, in any case."""
+    taken = {name.lower() for name in reserved}
+    if clashing := [name for name in schema.names if name.lower() in taken]:
+        raise SchemaError(f"Column {', '.join(clashing)} must be renamed: this job stores its own under that name")
+
+
 #: One salary record. ``timpestamp`` is how existing salary tables spell it, and Parquet binds by name.
 EMPLOYEE_SALARY = declare(
     [

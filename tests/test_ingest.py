@@ -8,9 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from peakpay.plans import ingest, resumable
 from peakpay.plans.feeds import feed_folder, load_feeds
 from peakpay.plans.ingest import FAILED_FILES_FOLDER, LostLinesError, load_files, load_strictly, load_with_quarantine
+from peakpay.plans.report import report_from_text
 from peakpay.plans.resumable import ResumableLoad, control_totals
 from peakpay.queries.shared import read_history, read_table
-from peakpay.schemas import BADGE
+from peakpay.schemas import BADGE, SchemaError, declare
 from peakpay.sources.parquet import PLAIN
 from peakpay.sources.text import read_lines, write_delimited
 from tests.odd_tables import UNSAFE_FEED
@@ -55,6 +56,37 @@ def test_one_bad_line_fails_a_strict_load_and_leaves_no_table(spark, tmp_path, l
     assert not (tmp_path / "table").exists()
 
 
+def test_a_file_that_opens_with_a_byte_order_mark_fails(spark, tmp_path):
+    source = tmp_path / "text"
+    source.mkdir()
+    (source / "marked.csv").write_text("1,2,99999,4\n", encoding="utf-8-sig")
+    (source / "plain.csv").write_text("2,2,10,4\n")
+    lines = read_lines(spark, str(source))
+    with pytest.raises(SparkRuntimeException, match="In file .*marked.csv"):
+        load_strictly(lines, f"{tmp_path}/strict")
+    assert rows_of(load_files(lines, f"{tmp_path}/by_file").records, "salary") == [(10,)]
+    report = report_from_text(spark, str(source), f"{tmp_path}/report", " ")
+    assert rows_of(report.lines) == [("MaxSalary 10",)]
+    assert rows_of(report.failed_files, "line") == [("\ufeff1,2,99999,4",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "load"),
+    [
+        ("batch", ResumableLoad),
+        ("file_id", ResumableLoad),
+        ("File_ID", load_files),
+        ("line_no", lambda lines, target, schema: load_with_quarantine(lines, target, f"{target}-bad", schema)),
+    ],
+)
+def test_a_column_with_a_name_that_the_load_needs_is_refused_before_anything_is_written(spark, tmp_path, name, load):
+    lines, schema = numbered_lines(spark, {1: ["7"]}), declare([(name, "int", True)])
+    with pytest.raises(SchemaError, match=name):
+        load(lines, f"{tmp_path}/table", schema)
+    assert list(tmp_path.iterdir()) == []
+    assert rows_of(load_strictly(lines, f"{tmp_path}/table", schema), name) == [(7,)]
+
+
 def test_a_bad_line_fails_only_its_own_file(spark, tmp_path, any_limits):
     load = load_files(numbered_lines(spark, FILES), f"{tmp_path}/table")
     assert rows_of(load.records, "file_id", "salary") == [(1, 10), (1, 10), (4, -40), (5, 50)]
@@ -132,7 +164,7 @@ def test_each_feed_gets_a_table_of_its_declared_types_inside_the_target(spark, o
         (3, "é ".encode(), False),
     ]
     assert codecs_of(badges) == {"SNAPPY"}
-    failed = spark.read.parquet(f"{badges}/{FAILED_FILES_FOLDER}")
+    failed = spark.read.parquet(f"{target}/{FAILED_FILES_FOLDER}").where("feed = 'badge'")
     assert rows_of(failed, "line", "reason") == [("1,a1,", "field_count")]
 
 
