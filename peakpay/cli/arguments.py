@@ -70,7 +70,7 @@ def _add_maintenance(add: Callable[..., ArgumentParser]) -> None:
         update = add(command, deliveries=_DELIVERIES, folder="folder of the stored table")
         update.add_argument("--start-from", metavar="HISTORY", help="first create the table from this salary table")
     add(commands.preview, deliveries=_DELIVERIES, folder="folder of the stored table")
-    withdraw = add(commands.withdraw, deliveries="all deliveries applied so far", folder="folder of the stored table")
+    withdraw = add(commands.withdraw, folder="folder of the stored table")
     withdraw.add_argument("delivery_ids", type=int, nargs="+", help="the deliveries to undo")
 
 

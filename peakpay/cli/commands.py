@@ -111,10 +111,10 @@ def preview(spark: SparkSession, deliveries: str, folder: str) -> None:
     _show(impact.orderBy("highest_set", ascending=False))
 
 
-def withdraw(spark: SparkSession, deliveries: str, folder: str, delivery_ids: Sequence[int]) -> None:
+def withdraw(spark: SparkSession, folder: str, delivery_ids: Sequence[int]) -> None:
     """Undo some of the deliveries that were applied to a stored per-employee table."""
     withdrawn = spark.createDataFrame([(number,) for number in delivery_ids], "delivery_id long")
-    changes = PeakTable(spark, folder).withdraw(withdrawn, applied=read_parquet(spark, deliveries))
+    changes = PeakTable(spark, folder).withdraw(withdrawn)
     _show(changes.groupBy("change_kind").count())
 
 

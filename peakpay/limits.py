@@ -23,6 +23,9 @@ MIN_SLICE_ROWS = Limit("spark.peakpay.minSliceRows", 50_000)
 #: How many graph links one task may hold in memory.
 TASK_LINKS = Limit("spark.peakpay.taskLinks", 500_000)
 
+#: A stored table that small batches look into gets one folder per so many of the rows that it starts from.
+BUCKET_ROWS = Limit("spark.peakpay.bucketRows", 25_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""

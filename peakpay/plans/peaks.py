@@ -6,10 +6,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakpay.operators.checks import all_present
+from peakpay.operators.checks import all_present, project_columns, require_non_null
 from peakpay.operators.joins import lookup, narrow
 from peakpay.plans.history import set_aside_incomplete
-from peakpay.plans.report import qualifies, report_input, summarize_employees
+from peakpay.plans.report import REPORT_LABEL, qualifies, report_input, summarize_employees
 from peakpay.schemas import REPORT_COLUMNS, declare
 from peakpay.sources.scratch import materialize
 from peakpay.sources.tables import AppendTable, KeyedTable
@@ -17,6 +17,8 @@ from peakpay.sources.tables import AppendTable, KeyedTable
 _SUMMARY_COLUMNS = ("min_department", "max_department", "peak")
 _SUMMARIES = declare((name, "int", True) for name in ("employee_id", *_SUMMARY_COLUMNS))
 _DELIVERY_IDS = declare([("delivery_id", "long", True)])
+_CONTRIBUTIONS = declare([("delivery_id", "long", False), *((name, "int", True) for name in _SUMMARIES.names)])
+_BUCKET_FIGURES = declare([("bucket", "int", True), ("max_salary", "int", True), ("employees", "long", True)])
 
 
 def faulty_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -28,15 +30,18 @@ class PeakTable:
     """The per-employee table, kept equal to a full recomputation without reading the history again.
 
     It stores a summary of every employee, also of those who do not qualify: forgetting them would let
-    them back in with their next consistent delivery. Changes come back as ``employee_id, change_kind,
-    old_salary, new_salary``, and repeating an operation changes nothing.
+    them back in with their next consistent delivery. It also stores what each delivery contributed, so that
+    any can be withdrawn by its id alone. Changes come back as ``employee_id, change_kind, old_salary,
+    new_salary``, and repeating an operation changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         """Open a table that :meth:`create` has started."""
-        if not self.exists(spark, folder):
+        self._summaries = _find_summaries(spark, folder)
+        if self._summaries is None:
             raise FileNotFoundError(f"No per-employee table in {folder}")
-        self._summaries = _summary_table(spark, folder)
+        self._contributions = AppendTable(spark, f"{folder}/contributions", _CONTRIBUTIONS)
+        self._figures = AppendTable(spark, f"{folder}/figures", _BUCKET_FIGURES)
         self._withdrawn = AppendTable(spark, f"{folder}/withdrawn", _DELIVERY_IDS)
         self.quarantine_path = f"{folder}/quarantine"
 
@@ -46,17 +51,34 @@ class PeakTable:
         spark = history.sparkSession
         if cls.exists(spark, folder):
             raise FileExistsError(f"Target already exists: {folder}")
-        _summary_table(spark, folder).upsert(summarize_employees(report_input(history)))
+        summaries = summarize_employees(report_input(history))
+        KeyedTable.start(summaries, f"{folder}/employees", _SUMMARIES, ["employee_id"], history.count())
         return cls(spark, folder)
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
-        return _summary_table(spark, folder).next_version() > 0
+        return _find_summaries(spark, folder) is not None
 
     def read(self) -> DataFrame:
         """Each qualifying ``employee_id`` with their peak as ``salary``."""
         return self._summaries.read().where(qualifies()).select("employee_id", F.col("peak").alias("salary"))
 
+    def headline(self) -> DataFrame:
+        """The report's ``label, max_salary, employees``; no row if nobody qualifies.
+
+        Both figures are stored per bucket of employees, and only buckets that have changed since are read again.
+        """
+        version, known = self._summaries.next_version() - 1, self._figures.next_batch() - 1
+        if known < version:
+            changed = self._summaries.changed_buckets(after=known)
+            buckets = self._summaries.read(buckets=changed).where(qualifies()).groupBy(self._summaries.bucket())
+            figures = buckets.agg(F.max("peak").alias("max_salary"), F.count("*").alias("employees"))
+            if known >= 0:
+                figures = figures.union(self._figures.read_batch(known).where(~F.col("bucket").isin(changed)))
+            self._figures.append(figures, version)
+        totals = F.max("max_salary").alias("max_salary"), F.sum("employees").alias("employees")
+        return self._figures.read_batch(version).agg(F.lit(REPORT_LABEL).alias("label"), *totals).dropna()
+
     def withdrawn_deliveries(self) -> DataFrame:
         return self._withdrawn.read().select("delivery_id")
 
@@ -72,30 +94,37 @@ class PeakTable:
         """Quarantine incomplete rows and :meth:`add` the others, except those of withdrawn deliveries."""
         complete = set_aside_incomplete(deliveries, REPORT_COLUMNS, self.quarantine_path)
         if self._withdrawn.batches():
-            complete = self._mark_withdrawn(complete).where(~F.col("withdrawn"))
+            complete = self._mark_withdrawn(complete.select("delivery_id", *REPORT_COLUMNS)).where("NOT withdrawn")
         return self.add(complete)
 
     def add(self, records: DataFrame) -> DataFrame:
         """Take in complete records. Each change is an ``insert``, an ``update`` or a ``delete``.
 
-        A small batch costs one scan of the table, which is neither shuffled nor rewritten.
+        Only the buckets of their employees are read. Records without a ``delivery_id`` cannot be withdrawn.
         """
-        added = _nested(summarize_employees(report_input(records)), "added")
-        old = _nested(narrow(self._summaries.read(), records, ["employee_id"]), "old")
-        compared = added.join(old, "employee_id", "left")
+        if "delivery_id" not in records.columns:
+            records = records.withColumn("delivery_id", F.lit(None))
+        checked = require_non_null(project_columns(records, ["delivery_id", *REPORT_COLUMNS]), REPORT_COLUMNS)
+        batch, delivery = self._contributions.next_batch(), F.col("delivery_id").cast("long").alias("delivery_id")
+        self._contributions.append(summarize_employees(checked, [delivery]), batch)
+        contributed = self._contributions.read_batch(batch)
+
+        stored = self._summaries.read(buckets=self._summaries.buckets_of(contributed))
+        old = _nested(narrow(stored, contributed, ["employee_id"]), "old")
+        compared = _nested(_pooled(contributed), "added").join(old, "employee_id", "left")
         return self._store(compared.withColumn("new", _combined("old", "added")), arrival_kind="insert")
 
-    def withdraw(self, delivery_ids: DataFrame, applied: DataFrame) -> DataFrame:
+    def withdraw(self, delivery_ids: DataFrame) -> DataFrame:
         """Undo whole deliveries. Each change is a ``restore``, an ``update`` or a ``delete``.
 
-        ``applied`` holds every delivery applied so far. A maximum cannot be taken back, so the employees
-        of withdrawn deliveries are summarized anew, from the table's first version and the deliveries
-        that remain. The withdrawal is recorded first, so running it again finishes an interrupted repair.
+        A maximum cannot be taken back, so the employees of withdrawn deliveries are summarized anew, from the
+        table's first version and the contributions that remain. The withdrawal is recorded first, so running
+        it again finishes an interrupted repair.
         """
         self._withdrawn.append(delivery_ids.select("delivery_id").subtract(self.withdrawn_deliveries()))
-        rows = self._mark_withdrawn(applied.where(all_present(REPORT_COLUMNS)))
-        unless_withdrawn = {name: F.when(~F.col("withdrawn"), F.col(name)) for name in ("department_id", "salary")}
-        remaining = summarize_employees(rows.withColumns(unless_withdrawn), affected=F.bool_or("withdrawn"))
+        rows = self._mark_withdrawn(self._contributions.read())
+        unless_withdrawn = {name: F.when(~F.col("withdrawn"), F.col(name)) for name in _SUMMARY_COLUMNS}
+        remaining = _pooled(rows.withColumns(unless_withdrawn), F.bool_or("withdrawn").alias("affected"))
         compared = (
             _nested(remaining.where("affected"), "remaining")
             .join(_nested(self._summaries.read(as_of=0), "history"), "employee_id", "left")
@@ -103,9 +132,8 @@ class PeakTable:
         )
         return self._store(compared.withColumn("new", _combined("history", "remaining")), arrival_kind="restore")
 
-    def _mark_withdrawn(self, deliveries: DataFrame) -> DataFrame:
+    def _mark_withdrawn(self, rows: DataFrame) -> DataFrame:
         marks = self.withdrawn_deliveries().withColumn("withdrawn", F.lit(True))
-        rows = deliveries.select("delivery_id", *REPORT_COLUMNS)
         return lookup(rows, marks, ["delivery_id"], "left").fillna(False, ["withdrawn"])
 
     def _store(self, compared: DataFrame, arrival_kind: str) -> DataFrame:
@@ -127,8 +155,14 @@ def delivery_impact(table: PeakTable, deliveries: DataFrame) -> DataFrame:
     return table.preview(deliveries).groupBy("delivery_id").agg(*counts, highest_set, highest_removed)
 
 
-def _summary_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/employees", _SUMMARIES, ["employee_id"])
+def _find_summaries(spark: SparkSession, folder: str) -> KeyedTable | None:
+    return KeyedTable.find(spark, f"{folder}/employees", _SUMMARIES, ["employee_id"])
+
+
+def _pooled(summaries: DataFrame, *extra: Column) -> DataFrame:
+    """One summary per employee from several."""
+    parts = F.min("min_department"), F.max("max_department"), F.max("peak")
+    return summaries.groupBy("employee_id").agg(*map(Column.alias, parts, _SUMMARY_COLUMNS), *extra)
 
 
 def _summary() -> Column:

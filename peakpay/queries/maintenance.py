@@ -94,7 +94,7 @@ def withdrawal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_deliveries(spark, data_dir)
     table = PeakTable.create(read_history(spark, data_dir), scratch_path(spark, "peaks"))
     table.apply(deliveries)
-    return table.withdraw(faulty_deliveries(deliveries), applied=deliveries)
+    return table.withdraw(faulty_deliveries(deliveries))
 
 
 WITHDRAWAL_CHANGES_SQL = _CHANGES.format(

@@ -6,18 +6,22 @@ repeated write therefore cannot damage a table, and a DataFrame that was read ea
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peakpay.sources.folders import child_names, exists, publish
+from peakpay.limits import BUCKET_ROWS
+from peakpay.schemas import require_free_names
+from peakpay.sources.folders import child_names, exists, has_match, publish
 from peakpay.sources.parquet import SNAPPY, read_folders, read_like
 
-_DELETED = "_deleted"
+_DELETED, _BUCKET = "_deleted", "bucket"
+_MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,9 @@ class AppendTable:
     path: str
     schema: T.StructType
 
+    def __post_init__(self):
+        require_free_names(self.schema, ["batch"])
+
     def batches(self) -> list[int]:
         return _folder_numbers(self.spark, self.path, "batch")
 
@@ -45,6 +52,9 @@ class AppendTable:
         schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
         return read_folders(self.spark, schema, [self.path] if self.batches() else [])
 
+    def read_batch(self, number: int) -> DataFrame:
+        return read_folders(self.spark, self.schema, [self.batch_path(number)])
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows as the next batch, or as batch ``number`` unless that one is already there."""
         number = self.next_batch() if number is None else number
@@ -57,16 +67,36 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per non-null key, changed by upserts and deletes.
 
-    A version stores only the rows it changes, so a small change to a large table stays small. A full
-    snapshot is added every ``snapshot_every`` versions, which bounds what a reader has to merge. Folders
-    older than the newest snapshot serve only to read the table as it was.
+    A version stores only the rows it changes, so a small change to a large table stays small. Every
+    ``merge_every`` versions are also stored as one, and so are as many of those merges, and so on. That bounds
+    what a reader has to combine, while the first version is never rewritten and storage follows the changes.
+    With several ``buckets``, each version has a folder per hash of the key, and a reader can ask for just some.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     keys: Sequence[str]
-    snapshot_every: int = 16
+    merge_every: int = 8
+    buckets: int = 1
+
+    def __post_init__(self):
+        require_free_names(self.schema, [_DELETED, _BUCKET])
+
+    @classmethod
+    def start(cls, rows: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], max_rows: int) -> Self:
+        """Store ``rows`` as version 0 of a table with enough buckets for ``max_rows``."""
+        buckets = min(max_rows // BUCKET_ROWS.of(rows.sparkSession) + 1, _MAX_BUCKETS)
+        table = cls(rows.sparkSession, f"{path}/buckets={buckets}", schema, keys, buckets=buckets)
+        table.upsert(rows)
+        return table
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> Self | None:
+        """The table that :meth:`start` has stored under ``path``, if any."""
+        layouts = _folder_numbers(spark, path, "buckets")
+        tables = (cls(spark, f"{path}/buckets={buckets}", schema, keys, buckets=buckets) for buckets in layouts)
+        return next((table for table in tables if table.has_version(0)), None)
 
     def next_version(self) -> int:
         return max(_folder_numbers(self.spark, self.path, "changes"), default=-1) + 1
@@ -74,12 +104,25 @@ class KeyedTable:
     def has_version(self, number: int) -> bool:
         return exists(self.spark, f"{self.path}/changes={number}")
 
-    def read(self, as_of: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they were after the version ``as_of``."""
-        schema = T.StructType([*self.schema, T.StructField(_DELETED, T.BooleanType())])
-        folders = self._live_folders(as_of)
-        current = read_folders(self.spark, schema, folders[:1])
-        changes = [read_folders(self.spark, schema, [folder]) for folder in folders[1:]]
+    def bucket(self) -> Column:
+        """The bucket of a row's key."""
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int").alias(_BUCKET)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` can lie in."""
+        return rows.agg(F.collect_set(self.bucket())).first()[0] if self.buckets > 1 else [0]
+
+    def changed_buckets(self, after: int) -> set[int]:
+        """The buckets that the versions after the given one can have changed."""
+        if self.buckets == 1:
+            return {0}
+        folders = (f"{self.path}/changes={version}" for version in range(after + 1, self.next_version()))
+        return {bucket for folder in folders for bucket in _folder_numbers(self.spark, folder, _BUCKET)}
+
+    def read(self, as_of: float = math.inf, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were after the version ``as_of``, of all or some ``buckets``."""
+        current, *changes = [self._stored(folder, buckets) for folder in self._live_folders(as_of) or [None]]
         if changes:
             changed = self._latest(changes)
             current = current.join(changed, list(self.keys), "left_anti").unionByName(changed)
@@ -93,21 +136,42 @@ class KeyedTable:
         """
         version = self.next_version() if version is None else version
         if not self.has_version(version):
-            self._write(f"changes={version}", rows, F.lit(delete_where).eqNullSafe(True))
-            if version and version % self.snapshot_every == 0:
-                self._write(f"snapshot={version}", self.read(), F.lit(False))
-        return read_like(rows, f"{self.path}/changes={version}")
+            self._write(f"changes={version}", rows.withColumn(_DELETED, F.lit(delete_where).eqNullSafe(True)))
+            if (span := self._merged_span(version)) > 1:
+                folders = self._live_folders(version, after=version - span)
+                self._write(f"merged={version}", self._latest([self._stored(folder) for folder in folders]))
+        return read_like(rows, f"{self.path}/changes={version}").select(*rows.columns)
 
-    def _write(self, name: str, rows: DataFrame, deleted: Column) -> None:
+    def _write(self, name: str, rows: DataFrame) -> None:
         with publish(self.spark, f"{self.path}/{name}") as folder:
-            SNAPPY.writer(rows.withColumn(_DELETED, deleted)).save(folder)
-
-    def _live_folders(self, as_of: float = math.inf) -> list[str]:
-        """The newest snapshot, if there is one, and the changes after it, oldest first."""
-        snapshots = [n for n in _folder_numbers(self.spark, self.path, "snapshot") if n <= as_of][-1:]
-        since = max(snapshots, default=-1)
-        changes = [n for n in _folder_numbers(self.spark, self.path, "changes") if since < n <= as_of]
-        return [f"{self.path}/snapshot={n}" for n in snapshots] + [f"{self.path}/changes={n}" for n in changes]
+            if self.buckets == 1:
+                SNAPPY.writer(rows).save(folder)
+            else:
+                SNAPPY.writer(rows.select("*", self.bucket()).repartition(_BUCKET)).save(folder, partitionBy=_BUCKET)
+
+    def _stored(self, folder: str | None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows and deletions in a folder. Other buckets than those named are not even listed."""
+        if folder and buckets is not None and len(buckets) < self.buckets:
+            pattern = f"{folder}/{_BUCKET}={{{','.join(map(str, buckets))}}}"
+            folder = pattern if buckets and has_match(self.spark, pattern) else None
+        schema = T.StructType([*self.schema, T.StructField(_DELETED, T.BooleanType())])
+        return read_folders(self.spark, schema, [folder] if folder else []).select(*schema.names)
+
+    def _merged_span(self, version: int) -> int:
+        """How many versions, up to this one, are merged when it is written."""
+        span = 1
+        while version and version % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
+    def _live_folders(self, as_of: float, after: int = -1) -> list[str]:
+        """The fewest folders that cover a range of versions, oldest first."""
+        merged, folders = set(_folder_numbers(self.spark, self.path, "merged")), []
+        for version in reversed(_folder_numbers(self.spark, self.path, "changes")):
+            if after < version <= as_of:
+                folders.append(f"{self.path}/{'merged' if version in merged else 'changes'}={version}")
+                as_of = version - (self._merged_span(version) if version in merged else 1)
+        return folders[::-1]
 
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         """Each key's last change."""

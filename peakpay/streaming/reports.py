@@ -12,21 +12,13 @@ from pyspark.sql import functions as F
 from peakpay.functions.periods import SECONDS_PER_DAY, first_day_of, is_dated, month_number
 from peakpay.operators.checks import all_present
 from peakpay.plans.peaks import PeakTable
-from peakpay.plans.report import (
-    headline_with_headcount,
-    peak_of,
-    qualifying_employees,
-    qualifying_peak,
-    refresh_report,
-    summarize_employees,
-)
+from peakpay.plans.report import peak_of, qualifying_employees, qualifying_peak, refresh_report, summarize_employees
 from peakpay.schemas import RECORD_COLUMNS, REPORT_COLUMNS, declare
-from peakpay.sources.folders import exists, publish
-from peakpay.sources.parquet import read_parquet, write_parquet
 from peakpay.sources.tables import AppendTable, KeyedTable
 from peakpay.streaming.job import RunningJob, StreamJob
 
-_ALERTS = declare((name, "int", True) for name in ("employee_id", "department_id", "peak", "other_department_id"))
+_WATCHED = declare((name, "int", True) for name in ("employee_id", "department_id", "peak"))
+_ALERTS = declare((name, "int", True) for name in (*_WATCHED.names, "other_department_id"))
 
 
 def start_per_employee_table(deliveries: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
@@ -79,20 +71,23 @@ def start_live_report(
 ) -> RunningJob:
     """Keep the text ``report`` current over the history and all arriving records.
 
-    The maximum falls when its holder stops qualifying, so after each batch it is taken anew from the
-    stored employees. The history is read on the first start only.
+    The maximum falls when its holder stops qualifying, so one is stored per bucket of employees, and a batch
+    reads only the buckets that it touches. The history is read on the first start only.
     """
     spark = deliveries.sparkSession
     job = StreamJob(spark, folder, interval)
     table = PeakTable(spark, folder) if PeakTable.exists(spark, folder) else PeakTable.create(history, folder)
 
+    def refresh() -> None:
+        refresh_report(table.headline().withColumnRenamed("max_salary", "salary"), job.path("report"), separator)
+
     def take_in(batch: DataFrame, _: int) -> None:
         table.add(batch)
-        refresh_report(table.read(), job.path("report"), separator)
+        refresh()
 
-    refresh_report(table.read(), job.path("report"), separator)
+    refresh()
     job.each_batch("employees", job.quarantine_incomplete(deliveries, REPORT_COLUMNS).select(*REPORT_COLUMNS), take_in)
-    return job.start(lambda: headline_with_headcount(table.read()))
+    return job.start(table.headline)
 
 
 def start_conflict_alerts(
@@ -100,24 +95,26 @@ def start_conflict_alerts(
 ) -> RunningJob:
     """Append to ``alerts``, once, each employee who qualifies in the history and arrives in another department.
 
-    A batch is reduced to one row per employee before it is joined. The alerts themselves are the memory of
-    who has been reported, and the history is read on the first start only.
+    A batch is reduced to one row per employee and joined to only the buckets of watched employees that it
+    touches. Whoever is reported leaves the watch list, and the history is read on the first start only.
     """
     spark = deliveries.sparkSession
     job = StreamJob(spark, folder, interval)
-    if not exists(spark, job.path("watched")):
-        with publish(spark, job.path("watched")) as watched_folder:
-            write_parquet(qualifying_employees(history), watched_folder)
-    watched, alerts = read_parquet(spark, job.path("watched")), AppendTable(spark, job.path("alerts"), _ALERTS)
+    alerts, layout = AppendTable(spark, job.path("alerts"), _ALERTS), (job.path("watched"), _WATCHED, ["employee_id"])
+    watched = KeyedTable.find(spark, *layout)
+    if watched is None:
+        watched = KeyedTable.start(qualifying_employees(history), *layout, max_rows=history.count())
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         low, high = F.min("department_id").alias("low"), F.max("department_id").alias("high")
-        seen = batch.groupBy("employee_id").agg(low, high).join(watched, "employee_id")
+        candidates = watched.read(buckets=watched.buckets_of(batch))
+        seen = batch.groupBy("employee_id").agg(low, high).join(candidates, "employee_id")
         other = F.coalesce(F.nullif("low", "department_id"), F.nullif("high", "department_id"))
-        conflicts = seen.where(other.isNotNull()).withColumn("other_department_id", other)
-        alerts.append(conflicts.join(alerts.read(), "employee_id", "left_anti"), batch_id)
+        # Both writes are numbered by the batch, so a replay makes only the one that is missing.
+        alerts.append(seen.where(other.isNotNull()).withColumn("other_department_id", other), batch_id)
+        watched.upsert(alerts.read_batch(batch_id), delete_where=F.lit(True), version=batch_id + 1)
 
-    job.each_new_batch("alerts", deliveries.select("employee_id", "department_id").dropna(), alert, alerts.has_batch)
+    job.each_batch("alerts", deliveries.select("employee_id", "department_id").dropna(), alert)
     return job.start(lambda: alerts.read().drop("batch"))
 
 

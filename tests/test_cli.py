@@ -92,7 +92,7 @@ def test_keeping_a_history(run, spark, stored, tmp_path):
 def test_applying_withdrawing_and_previewing_deliveries(run, spark, tmp_path, capsys):
     assert run("apply {deliveries} {here}/peaks") == 1
     assert run("apply {deliveries} {here}/peaks --start-from {history}") == 0
-    assert run("withdraw {deliveries} {here}/peaks 0 1") == 0
+    assert run("withdraw {here}/peaks 0 1") == 0
     assert run("preview {deliveries} {here}/peaks") == 0
     assert "highest_removed" in capsys.readouterr().out
     remaining = [row for row in odd_deliveries() if None not in row[:3] and row[4] > 1]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from peakpay.limits import BUCKET_ROWS
 from peakpay.plans.history import SalaryHistory, compact_history, rewrite_year
 from peakpay.plans.peaks import PeakTable, faulty_deliveries
 from peakpay.queries.shared import read_deliveries, read_history
@@ -54,7 +55,8 @@ def test_rewriting_a_year_touches_no_other(spark, tmp_path):
     assert file_tree(f"{target}/pay_year=0") == undated
 
 
-def test_applying_and_withdrawing_match_a_recomputation_and_can_be_repeated(spark, odd_data, tmp_path):
+def test_applying_and_withdrawing_match_a_recomputation_and_can_be_repeated(spark, odd_data, tmp_path, configure):
+    configure({BUCKET_ROWS.key: str(len(odd_records()) // 3)})
     deliveries = read_deliveries(spark, odd_data)
     complete = [row for row in odd_deliveries() if None not in row[:3]]
     faulty = {row[4] for row in odd_deliveries() if None in row[:3]}
@@ -65,8 +67,8 @@ def test_applying_and_withdrawing_match_a_recomputation_and_can_be_repeated(spar
     assert dict(rows_of(table.read())) == peaks_of(odd_records() + complete)
     assert spark.read.parquet(table.quarantine_path).count() == len(odd_deliveries()) - len(complete)
 
-    assert rows_of(table.withdraw(faulty_deliveries(deliveries), deliveries)) != []
-    assert rows_of(table.withdraw(faulty_deliveries(deliveries), deliveries)) == []
+    assert rows_of(table.withdraw(faulty_deliveries(deliveries))) != []
+    assert rows_of(table.withdraw(faulty_deliveries(deliveries))) == []
     assert rows_of(table.apply(deliveries)) == []
     assert dict(rows_of(table.read())) == peaks_of(odd_records() + [row for row in complete if row[4] not in faulty])
     assert rows_of(table.withdrawn_deliveries()) == sorted(zip(faulty))
@@ -78,5 +80,14 @@ def test_every_kind_of_change(spark, tmp_path):
     changes = [(1, "update", 10, 15), (2, "delete", 20, None), (4, "insert", None, 0)]
     assert rows_of(table.preview(delivery)) == [(9, *change) for change in changes]
     assert rows_of(table.apply(delivery)) == changes
-    undone = table.withdraw(frame(spark, [(9,)], "delivery_id long"), delivery)
+    undone = table.withdraw(frame(spark, [(9,)], "delivery_id long"))
     assert rows_of(undone) == [(1, "update", 15, 10), (2, "restore", None, 20), (4, "delete", 0, None)]
+
+
+def test_withdrawing_a_delivery_leaves_those_that_were_applied_separately(spark, tmp_path):
+    table = PeakTable.create(salary_records(spark, [(1, 1, 10)]), str(tmp_path))
+    for delivery in [(1, 1, 1, 50), (2, 1, 1, 90)]:
+        table.apply(delivered_records(spark, [delivery]))
+    assert rows_of(table.headline()) == [("MaxSalary", 90, 1)]
+    assert rows_of(table.withdraw(frame(spark, [(2,)], "delivery_id long"))) == [(1, "update", 90, 50)]
+    assert rows_of(table.headline()) == [("MaxSalary", 50, 1)]

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from peakpay.limits import BUCKET_ROWS
 from peakpay.queries import streams
 from peakpay.queries.loads import QUARANTINED_LINES_SQL
 from peakpay.queries.shared import read_history
@@ -133,6 +134,26 @@ def test_the_live_report_rises_falls_and_empties_without_reading_the_history_aga
     assert report_after([], (1, 3, 5)) == ""
 
 
+@pytest.mark.parametrize(
+    ("start", "expected"),
+    [(reports.start_live_report, [("MaxSalary", 198, 199)]), (reports.start_conflict_alerts, [(199, 1, 199, 2)])],
+    ids=["report", "alerts"],
+)
+def test_a_small_batch_reads_only_the_buckets_of_its_employees(spark, inbox, folder, configure, start, expected):
+    configure({BUCKET_ROWS.key: "10"})
+    history = salary_records(spark, [(employee, 1, employee) for employee in range(200)])
+    start(history, read_parquet_stream(spark, str(inbox), DELIVERIES), folder).wait()
+    parts = list(Path(folder).glob("*/buckets=*/changes=0/bucket=*/*.parquet"))
+    others = [part for part in parts if 199 not in pq.ParquetFile(part).read()["employee_id"].to_pylist()]
+    assert len(others) == len(parts) - 1 >= 15
+    for part in others:
+        # Corrupted on purpose, so that any read of another bucket fails.
+        part.write_bytes(b"not a table")
+
+    write_table(inbox / "0.parquet", "salary_deliveries", [(199, 2, 5, 1, 1, odd_deliveries()[0][5], None, None)])
+    assert rows_of(start(history, read_parquet_stream(spark, str(inbox), DELIVERIES), folder).wait()) == expected
+
+
 def test_a_job_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path, inbox, folder):
     job = ingest.start_line_load(read_line_stream(spark, str(inbox)), folder, interval="100 milliseconds")
     try:

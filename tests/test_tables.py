@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from peakpay.schemas import declare
@@ -22,8 +23,10 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(table.path)) == rows_of(table.read())
 
 
-def test_a_keyed_table_follows_a_dictionary_through_its_snapshots(spark, tmp_path):
-    draw, table = random.Random(0), KeyedTable(spark, f"{tmp_path}/table", PAIRS, ["key"], snapshot_every=3)
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_a_keyed_table_follows_a_dictionary_through_its_merges(spark, tmp_path, buckets):
+    draw = random.Random(0)
+    table = KeyedTable(spark, f"{tmp_path}/table", PAIRS, ["key"], merge_every=2, buckets=buckets)
     assert rows_of(table.read()) == []
     current, states = {}, []
     for _ in range(8):
@@ -32,7 +35,8 @@ def test_a_keyed_table_follows_a_dictionary_through_its_snapshots(spark, tmp_pat
         current = {key: value for key, value in (current | change).items() if value is not None}
         states.append(sorted(current.items()))
     assert [rows_of(table.read(as_of=version)) for version in range(8)] == states
-    assert sorted(folder.name for folder in tmp_path.glob("table/snapshot*")) == ["snapshot=3", "snapshot=6"]
+    assert sorted(folder.name for folder in tmp_path.glob("table/merged*")) == ["merged=2", "merged=4", "merged=6"]
+    assert sorted(row for bucket in range(buckets) for row in rows_of(table.read(buckets=[bucket]))) == states[-1]
 
 
 def test_a_replayed_version_changes_nothing(spark, tmp_path):
