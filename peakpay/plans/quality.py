@@ -1,9 +1,6 @@
 """Finding records that should not be trusted: incomplete, contradictory, mis-keyed or already known."""
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakpay.functions.fields import empty_to_null
@@ -88,30 +85,29 @@ def reconcile(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Per salary file, how many of its valid lines the history knows, contradicts or has not seen.
 
     A match on the whole record implies one on the moment, and that implies one on the employee, so the
-    classes are differences of three counts. Only lines at a known moment are compared as whole records.
+    classes are differences of three counts. Each row is tagged with its key at all three levels, and one
+    join after one scan of the history finds the matches of all.
     """
+    levels = {"employee": ["employee_id"], "moment": ["employee_id", "timpestamp"], "record": RECORD_COLUMNS}
 
-    def matched(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return salted_join(rows, narrow(history, rows, key).select(*key).distinct(), key, "left_semi")
+    def key_at(level: str) -> Column:
+        parts = (F.col(name) if name in levels[level] else F.lit(0) for name in RECORD_COLUMNS)
+        named = (part.cast("long").alias(name) for part, name in zip(parts, RECORD_COLUMNS, strict=True))
+        return F.struct(F.lit(level).alias("level"), *named)
 
+    key, keys = ["level", *RECORD_COLUMNS], F.inline(F.array(*map(key_at, levels)))
     valid = materialize(valid_records(lines, EMPLOYEE_SALARY, keep=["file_id"]), "valid-records")
-    at_known_moments = materialize(matched(valid, ["employee_id", "timpestamp"]), "known-moments")
-    tallied = {
-        "line": lines,
-        "valid": valid,
-        "employee": matched(valid, ["employee_id"]),
-        "moment": at_known_moments,
-        "record": matched(at_known_moments, RECORD_COLUMNS),
-    }
-    marks = (rows.select("file_id", F.lit(level).alias("level")) for level, rows in tallied.items())
-    count = {level: F.count_if(F.col("level") == level) for level in tallied}
-    return (
-        reduce(DataFrame.unionByName, marks)
-        .groupBy("file_id")
-        .agg(
-            count["record"].alias("known"),
-            (count["moment"] - count["record"]).alias("conflicting"),
-            (count["employee"] - count["moment"]).alias("new_record"),
-            (count["valid"] - count["employee"]).alias("new_employee"),
-        )
+    wanted = valid.select("file_id", keys)
+    matched = salted_join(wanted, narrow(history.select(keys), wanted, key).distinct(), key, "left_semi")
+    marks = (
+        matched.select("file_id", "level")
+        .union(valid.select("file_id", F.lit("valid")))
+        .union(lines.select("file_id", F.lit("line")))
+    )
+    count = {level: F.count_if(F.col("level") == level) for level in (*levels, "valid")}
+    return marks.groupBy("file_id").agg(
+        count["record"].alias("known"),
+        (count["moment"] - count["record"]).alias("conflicting"),
+        (count["employee"] - count["moment"]).alias("new_record"),
+        (count["valid"] - count["employee"]).alias("new_employee"),
     )

@@ -4,6 +4,7 @@ import pytest
 
 from peakpay.functions.periods import in_pay_year
 from peakpay.operators.lines import faulty_lines, require_valid_lines, valid_records
+from peakpay.plans.quality import reconcile
 from peakpay.plans.ranking import top_earners
 from peakpay.plans.report import max_salary
 from peakpay.plans.timeline import max_salary_by_month
@@ -30,6 +31,12 @@ def test_a_valid_line_is_split_once(spark, odd_data, capsys):
     assert plan.count("split(") == 1
 
 
+def test_reconciling_scans_the_history_once(spark, odd_data, any_limits, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(reconcile(read_table(spark, odd_data, "salary_lines"), read_history(spark, odd_data)), capsys)
+    assert plan.count("employee_salary.parquet") == 1
+
+
 def test_top_earners_are_limited_before_the_shuffle(spark, odd_data, capsys):
     assert "row_number(), 3, Partial" in plan_of(top_earners(read_history(spark, odd_data)), capsys)
 
