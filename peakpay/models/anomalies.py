@@ -1,24 +1,27 @@
 """Scoring delivered salaries by how unusual they are for their employee, department and time.
 
-On the logarithmic scale, normal pay is a *level* plus general growth. Two estimates of a record's level
-are blended by their precision: the employee's own recent pay, trusted less the older it is and after a
-move, and the typical pay of the department. The history is as dirty as the deliveries, so everything is
-learnt with medians.
+On the logarithmic scale, normal pay is a *level* plus general growth. The model holds a level for every month
+in which an employee was paid, so a record that comes years late is held against the pay of its own time. Two
+estimates are blended by their precision: the employee's level around that time, trusted less the further off it
+is and if it is from another department, and the typical pay of the department. The history is as dirty as the
+deliveries, so everything is learnt with medians.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakpay.functions.periods import is_dated
-from peakpay.models.observations import array_median, in_years, recent_pay
+from peakpay.functions.periods import is_dated, month_number
+from peakpay.models.observations import array_median, in_years, paid_records
 from peakpay.operators.joins import lookup
 from peakpay.schemas import RECORD_COLUMNS
 from peakpay.sources.folders import publish
 from peakpay.sources.parquet import read_parquet, write_parquet
 from peakpay.sources.scratch import temporary_scratch
 
-_RECENT_RECORDS = 7
-#: Growth is measured on employees whose recent records span at least this many years.
+_POSTING = ["employee_id", "department_id"]
+#: The width of the running median over an employee's months. It ignores a slip but follows a lasting change.
+_SMOOTHING_MONTHS = 5
+#: Growth is measured on employees whose records span at least this many years.
 _MIN_GROWTH_YEARS = 1.0
 #: A department's level is pulled towards the company's as if by this many average employees.
 _PRIOR_EMPLOYEES = 3
@@ -26,26 +29,36 @@ _PRIOR_EMPLOYEES = 3
 _MAD_TO_SPREAD = 1.4826
 #: No spread is taken as smaller, so that perfectly regular pay does not make every raise an anomaly.
 _MIN_SPREAD = 0.03
+#: Colleagues are taken to differ at least this much, so a few alike ones never outweigh someone's own history.
+_MIN_LEVEL_SPREAD = 0.2
 
 
 def train(history: DataFrame, target: str) -> None:
-    """Write the model to a new folder, as the tables ``employees``, ``departments`` and ``company``."""
+    """Learn from every paid record, and write ``postings``, ``employees``, ``departments`` and ``company``.
+
+    The first two hold timelines, within one department and across all. A timeline has one entry per calendar
+    month, so that of a shared account is no longer than anyone's can be.
+    """
     spark = history.sparkSession
-    with publish(spark, target) as folder, temporary_scratch(spark, "recent-pay") as scratch:
-        recent = write_parquet(recent_pay(history, _RECENT_RECORDS), scratch)
-        growth = _yearly_growth(recent)
-        employees = write_parquet(_employee_levels(recent, growth), f"{folder}/employees")
-        departments = employees.groupBy(F.col("home_department").alias("department_id")).agg(
-            _median("own_level").alias("department_level"), F.count("*").alias("staff")
-        )
-        write_parquet(departments, f"{folder}/departments")
-        quartiles = F.percentile_approx("own_level", [0.25, 0.75])
-        company = employees.agg(
+    with publish(spark, target) as folder, temporary_scratch(spark, "monthly-pay") as scratch:
+        months = write_parquet(_monthly_pay(history), scratch)
+        growth = _yearly_growth(months)
+        months = months.withColumn("level", F.col("log_salary") - growth * F.col("time"))
+        postings = write_parquet(_timelines(months, *_POSTING), f"{folder}/postings")
+        busiest = F.max(F.struct("records", "level", "time", "department_id")).alias("busiest")
+        overall = months.groupBy("employee_id", "month").agg(busiest).select("employee_id", "busiest.*")
+        employees = write_parquet(_timelines(overall, "employee_id"), f"{folder}/employees")
+
+        levels = postings.select("department_id", array_median(F.col("timeline.level")).alias("level"))
+        figures = _median("level").alias("department_level"), F.count("*").alias("staff")
+        write_parquet(levels.groupBy("department_id").agg(*figures), f"{folder}/departments")
+        quartiles = F.percentile_approx("level", [0.25, 0.75])
+        company = levels.unionByName(_steps(employees), allowMissingColumns=True).agg(
             F.lit(growth).alias("growth"),
-            _median("own_level").alias("level"),
+            _median("level").alias("level"),
             _as_spread((quartiles[1] - quartiles[0]) / 2).alias("level_spread"),
-            _as_spread(_median(F.when(~F.col("just_moved"), F.col("last_step")))).alias("step_spread"),
-            _as_spread(_median(F.when(F.col("just_moved"), F.col("last_step")))).alias("move_spread"),
+            _as_spread(_median(F.when(~F.col("moved"), F.col("step")))).alias("step_spread"),
+            _as_spread(_median(F.when(F.col("moved"), F.col("step")))).alias("move_spread"),
         )
         write_parquet(company, f"{folder}/company")
 
@@ -57,22 +70,24 @@ def score(deliveries: DataFrame, model_path: str, threshold: float = 6.0) -> Dat
     most specific thing known: ``employee``, ``department`` or ``company``. A salary of 0 or less scores
     like one of 1, a null salary has no score, and an undated record is taken to apply when it arrived.
     """
-    spark = deliveries.sparkSession
-    company = read_parquet(spark, f"{model_path}/company").first()
-    employees = read_parquet(spark, f"{model_path}/employees").drop("last_step", "just_moved")
-    departments = read_parquet(spark, f"{model_path}/departments")
+    company, departments, postings, employees = (
+        read_parquet(deliveries.sparkSession, f"{model_path}/{table}")
+        for table in ("company", "departments", "postings", "employees")
+    )
+    company = company.first()
     seconds = F.when(is_dated(), F.col("timpestamp")).otherwise(F.unix_seconds("arrived_at"))
     rows = deliveries.select("delivery_id", *RECORD_COLUMNS, in_years(seconds).alias("time"))
-    rows = lookup(lookup(rows, departments, ["department_id"], "left"), employees, ["employee_id"], "left")
+    rows = _with_own_level(lookup(rows, departments, ["department_id"], "left"), postings, employees)
 
     staff, company_level = F.col("staff"), F.lit(company.level).cast("double")
     department_level = (staff * F.col("department_level") + _PRIOR_EMPLOYEES * company_level) / (
         staff + _PRIOR_EMPLOYEES
     )
-    group_level, group_precision = F.coalesce(department_level, company_level), company.level_spread**-2
+    group_level = F.coalesce(department_level, company_level)
+    group_precision = max(company.level_spread, _MIN_LEVEL_SPREAD) ** -2
 
-    drift = F.greatest("own_spread", F.lit(company.step_spread)) ** 2 * (1 + F.abs(F.col("time") - F.col("last_seen")))
-    move = F.when(F.col("department_id") != F.col("home_department"), company.move_spread**2).otherwise(0.0)
+    drift = F.greatest("own_spread", F.lit(company.step_spread)) ** 2 * (1 + F.col("years_off"))
+    move = F.when(F.col("is_new_department"), company.move_spread**2).otherwise(0.0)
     own_precision = F.coalesce(1 / (drift + move), F.lit(0.0))
     precision = own_precision + group_precision
     level = (own_precision * F.coalesce("own_level", group_level) + group_precision * group_level) / precision
@@ -89,34 +104,52 @@ def score(deliveries: DataFrame, model_path: str, threshold: float = 6.0) -> Dat
     ).withColumn("is_anomaly", F.col("anomaly_score") > threshold)
 
 
-def _yearly_growth(recent: DataFrame) -> float:
-    latest, earliest = F.element_at("recent", 1), F.element_at("recent", -1)
-    years = in_years(latest["timpestamp"] - earliest["timpestamp"])
-    rate = F.when(years >= _MIN_GROWTH_YEARS, F.log(latest["salary"] / earliest["salary"]) / years)
-    return recent.agg(_median(rate)).first()[0] or 0.0
+def _monthly_pay(history: DataFrame) -> DataFrame:
+    months = paid_records(history).groupBy(*_POSTING, month_number().alias("month"))
+    return months.agg(
+        F.log(_median("salary")).alias("log_salary"),
+        in_years(F.avg("timpestamp")).alias("time"),
+        F.count("*").alias("records"),
+    )
+
+
+def _yearly_growth(months: DataFrame) -> float:
+    rate = F.when(F.max("time") - F.min("time") >= _MIN_GROWTH_YEARS, F.regr_slope("log_salary", "time"))
+    return months.groupBy("employee_id").agg(rate.alias("rate")).agg(_median("rate")).first()[0] or 0.0
 
 
-def _employee_levels(recent: DataFrame, growth: float) -> DataFrame:
-    """Each employee's level and spread in their latest department, and the size of their last step."""
+def _timelines(months: DataFrame, *keys: str) -> DataFrame:
+    timeline = F.sort_array(F.collect_list(F.struct("time", "level", "department_id")))
+    return months.groupBy(*keys).agg(timeline.alias("timeline"))
 
-    def level(record: Column) -> Column:
-        return F.log(record["salary"]) - growth * in_years(record["timpestamp"])
 
-    latest, previous = F.get("recent", 0), F.get("recent", 1)
-    at_home = F.filter("recent", lambda record: record["department_id"] == latest["department_id"])
-    deviations = F.transform("levels", lambda one: F.abs(one - F.col("own_level")))
+def _steps(timelines: DataFrame) -> DataFrame:
+    """The size of each ``step`` from one paid month to the next, and whether the employee ``moved`` in it."""
+
+    def step(month: Column, index: Column) -> Column:
+        before = F.get("timeline", index - 1)
+        moved = month["department_id"] != before["department_id"]
+        return F.struct(F.abs(month["level"] - before["level"]).alias("step"), moved.alias("moved"))
+
+    return timelines.select(F.inline_outer(F.transform("timeline", step)))
+
+
+def _with_own_level(rows: DataFrame, postings: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add the employee's ``own_level`` and ``own_spread`` at the row's time, from its department if they have any."""
+
+    def with_distance(month: Column) -> Column:
+        return F.struct(F.abs(month["time"] - F.col("time")).alias("years_off"), month["level"].alias("level"))
+
+    rows = lookup(rows, postings.withColumnRenamed("timeline", "in_department"), _POSTING, "left")
+    nearest_first = F.sort_array(F.transform(F.coalesce("in_department", "timeline"), with_distance))
+    deviations = F.transform("around.level", lambda level: F.abs(level - F.col("own_level")))
     return (
-        recent.withColumn("levels", F.transform(at_home, level))
-        .withColumn("own_level", array_median(F.col("levels")))
-        .select(
-            "employee_id",
-            latest["department_id"].alias("home_department"),
-            in_years(latest["timpestamp"]).alias("last_seen"),
-            "own_level",
-            _as_spread(array_median(deviations)).alias("own_spread"),
-            F.abs(level(latest) - level(previous)).alias("last_step"),
-            (latest["department_id"] != previous["department_id"]).alias("just_moved"),
-        )
+        lookup(rows, employees, ["employee_id"], "left")
+        .withColumn("around", F.slice(nearest_first, 1, _SMOOTHING_MONTHS))
+        .withColumn("own_level", array_median(F.col("around.level")))
+        .withColumn("own_spread", _as_spread(array_median(deviations)))
+        .withColumn("years_off", F.get("around.years_off", 0))
+        .withColumn("is_new_department", F.isnull("in_department") & F.isnotnull("department_id"))
     )
 
 

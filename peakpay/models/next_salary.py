@@ -1,44 +1,62 @@
 """Predicting an employee's next salary from their earlier ones, as a plausibility check on new records.
 
 Pay grows in occasional raises, so its typical rate depends on how long ago the last record was and on
-whether that one brought a raise. The model is the median growth rate in each such situation. Medians
-keep mis-keyed salaries from bending it.
+whether that one brought a raise. The model is the median growth rate in each such situation, over every
+step in the careers of the training employees. Medians keep mis-keyed salaries from bending it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakpay.functions.periods import SECONDS_PER_DAY
-from peakpay.models.observations import array_median, in_years, is_held_out, recent_pay
+from peakpay.models.observations import in_years, is_held_out, paid_records
+from peakpay.operators.ordered import EARLIER_ROWS, WHOLE_GROUP, OrderedGroups, count_of, max_of
 from peakpay.sources.parquet import write_parquet
 from peakpay.sources.scratch import materialize
 
-_EARLIER_RECORDS = 3
 _SITUATION = ["gap_class", "last_step"]
 #: A situation with fewer training examples takes the overall rate.
 _MIN_EXAMPLES = 100
-#: A previous salary this many times above or below the recent median is taken for a slip.
+#: A salary this many times above or below all earlier ones is taken for a slip, if there are enough of those.
 _SLIP_FACTOR = 5
+_MIN_WITNESSES = 2
 #: Keeps a prediction finite when a rate seen over seconds is stretched over years.
 _MAX_LOG_GROWTH = 50
 
 
-def last_steps(records: DataFrame) -> DataFrame:
-    """One example per employee with two paid moments: the ``actual_salary`` and what was known before it."""
-    latest, previous, before = (F.get("recent", age) for age in range(3))
-    gap = latest["timpestamp"] - previous["timpestamp"]
-    return (
-        recent_pay(records, 1 + _EARLIER_RECORDS)
-        .where(F.size("recent") > 1)
-        .select(
-            "employee_id",
-            previous["salary"].alias("previous_salary"),
-            latest["salary"].alias("actual_salary"),
-            _trusted_salary(F.slice("recent.salary", 2, _EARLIER_RECORDS)).alias("trusted_salary"),
-            in_years(gap).alias("gap_years"),
-            F.floor(2 * F.log2(1 + gap / SECONDS_PER_DAY)).alias("gap_class"),
-            F.when(previous["salary"] > before["salary"], "raise").otherwise("no raise").alias("last_step"),
+def salary_steps(records: DataFrame) -> DataFrame:
+    """One example per paid moment that follows another: the ``actual_salary`` and what was known before it.
+
+    A moment's salary is its highest. ``trusted_salary`` is the previous one, or if that was a slip the one before.
+    """
+    moments = paid_records(records).groupBy("employee_id", "timpestamp").agg(F.max("salary").alias("salary"))
+    salary, earlier = F.col("salary"), F.col("previous.salary")
+    is_far_off = (salary / F.col("highest") > _SLIP_FACTOR) | (-F.col("lowest_negated") / salary > _SLIP_FACTOR)
+    outlook = F.struct(
+        "timpestamp",
+        F.when((F.col("witnesses") >= _MIN_WITNESSES) & is_far_off, earlier).otherwise(salary).alias("trusted_salary"),
+        F.when(salary > earlier, "raise").otherwise("no raise").alias("last_step"),
+    )
+    careers = (
+        OrderedGroups.of(materialize(moments, "moments"), "employee_id", ["timpestamp", "salary"])
+        .with_previous()
+        .annotate(
+            highest=max_of(salary, EARLIER_ROWS),
+            lowest_negated=max_of(-salary, EARLIER_ROWS),
+            witnesses=count_of(EARLIER_ROWS),
         )
+        .annotate(known=max_of(outlook, EARLIER_ROWS), latest=max_of("timpestamp", WHOLE_GROUP))
+    )
+    gap = F.col("timpestamp") - F.col("previous.timpestamp")
+    return careers.rows.where(earlier.isNotNull()).select(
+        "employee_id",
+        earlier.alias("previous_salary"),
+        salary.alias("actual_salary"),
+        "known.trusted_salary",
+        in_years(gap).alias("gap_years"),
+        F.floor(2 * F.log2(1 + gap / SECONDS_PER_DAY)).alias("gap_class"),
+        "known.last_step",
+        (F.col("timpestamp") == F.col("latest")).alias("is_latest"),
     )
 
 
@@ -65,15 +83,8 @@ def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 def backtest(records: DataFrame, model_path: str) -> DataFrame:
     """Train on the employees who are not held out, and predict everyone's latest salary from the stored model."""
-    examples = materialize(last_steps(records), "examples").withColumn("held_out", is_held_out())
+    examples = materialize(salary_steps(records), "examples").withColumn("held_out", is_held_out())
     model = train(examples.where(~F.col("held_out")), model_path)
-    return predict(examples, model).select(
+    return predict(examples.where("is_latest"), model).select(
         "employee_id", "held_out", "previous_salary", "actual_salary", "predicted_salary"
     )
-
-
-def _trusted_salary(earlier: Column) -> Column:
-    """The previous salary, or the recent median if enough records show the previous one to be a slip."""
-    previous, usual = F.get(earlier, 0), array_median(earlier)
-    is_slip = ~(previous / usual).between(1 / _SLIP_FACTOR, _SLIP_FACTOR)
-    return F.when((F.size(earlier) == _EARLIER_RECORDS) & is_slip, usual).otherwise(previous)

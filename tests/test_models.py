@@ -13,7 +13,6 @@ from peakpay.functions.periods import SECONDS_PER_YEAR
 from peakpay.models import anomalies, movers, next_salary
 from peakpay.models.bands import salary_bands
 from peakpay.models.clipping import clipped_maximum
-from peakpay.models.observations import recent_pay
 from peakpay.models.premium import department_premiums
 from peakpay.queries.models import delivery_anomaly_scores
 from tests.odd_tables import NEW_YEAR_2020, odd_deliveries, odd_records
@@ -128,12 +127,26 @@ def test_next_salaries_beat_steady_growth_on_held_out_employees(spark, large_dat
     assert statistics.median(errors) <= statistics.median(baseline)
 
 
-def test_recent_pay_is_the_highest_salary_of_each_of_the_last_moments(spark, any_limits):
-    expected = {}
-    for employee, own in by_employee(paid(odd_records())).items():
-        rising = sorted((time, salary, department) for _, department, salary, time in own)
-        expected[employee] = sorted({record[0]: record for record in rising}.values(), reverse=True)[:3]
-    assert dict(recent_pay(salary_records(spark, odd_records()), 3).collect()) == expected
+def test_every_step_of_a_career_is_an_example_and_slips_are_judged_by_all_earlier_pay(spark, any_limits):
+    careers = {2001: [100] * 9 + [1000, 7], 2002: [900] + [100] * 8 + [1000, 7]}
+    records = odd_records() + [(e, 1, pay, n) for e, career in careers.items() for n, pay in enumerate(career, 1)]
+    expected = []
+    for employee, own in by_employee(paid(records)).items():
+        pay = list(dict(sorted((time, salary) for _, _, salary, time in own)).values())
+        for n in range(1, len(pay)):
+            *earlier, previous = pay[:n]
+            is_slip = n > 2 and (previous > 5 * max(earlier) or 5 * previous < min(earlier))
+            expected.append((employee, previous, pay[n], earlier[-1] if is_slip else previous, n == len(pay) - 1))
+    steps = next_salary.salary_steps(salary_records(spark, records))
+    found = rows_of(steps, "employee_id", "previous_salary", "actual_salary", "trusted_salary", "is_latest")
+    assert found == sorted(expected)
+    assert {(2001, 1000, 7, 100, True), (2002, 1000, 7, 1000, True)} <= set(found)
+
+
+def test_old_steps_shape_the_predicted_growth(spark, tmp_path):
+    pay = [1000 * 2**year for year in range(12)] + [1000 * 2**11] * 5
+    records = salary_records(spark, [(1, 1, salary, year * SECONDS_PER_YEAR) for year, salary in enumerate(pay, 1)])
+    assert next_salary.backtest(records, f"{tmp_path}/model").first().predicted_salary == pytest.approx(2 * pay[-1])
 
 
 def test_held_out_salaries_do_not_reach_the_predictions(spark, tmp_path):
@@ -208,6 +221,16 @@ def test_anomaly_scores_single_out_slips_and_pass_normal_pay(spark, tmp_path):
     assert scored.loc[list(levels), "expected_salary"].to_dict() == pytest.approx(normal_pay, rel=0.08)
 
 
+def test_a_late_record_is_held_against_the_pay_of_its_own_time(spark, tmp_path):
+    months = [NEW_YEAR_2020 + SECONDS_PER_YEAR * (2 * n + 1) // 24 for n in range(36)]
+    history = [(1, 1, 50_000 if n < 29 else 100_000, time) for n, time in enumerate(months)]
+    anomalies.train(salary_records(spark, history), f"{tmp_path}/model")
+    delivered = [(n, 1, 1, salary, months[n] + 60) for n in (10, 33) for salary in (50_000, 100_000)]
+    deliveries = delivered_records(spark, delivered).withColumn("arrived_at", F.timestamp_seconds(F.lit(months[-1])))
+    scored = rows_of(anomalies.score(deliveries, f"{tmp_path}/model"), "delivery_id", "salary", "is_anomaly")
+    assert scored == [(10, 50_000, False), (10, 100_000, True), (33, 50_000, True), (33, 100_000, False)]
+
+
 def test_every_delivered_salary_gets_a_finite_anomaly_score(spark, odd_data, tight_limits):
     scores = rows_of(delivery_anomaly_scores(spark, odd_data), "salary", "anomaly_score")
     assert len(scores) == len(odd_deliveries())
