@@ -1,5 +1,6 @@
 """The arithmetic that one task does on a piece of a graph whose size has been checked."""
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -10,6 +11,25 @@ from pyspark import cloudpickle
 # These functions travel with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: How many steps an iteration may take without reaching a new smallest error.
+PATIENCE = 200
+
+
+class Progress:
+    """Tells when an iteration is done, and raises ``ArithmeticError`` if it never will be."""
+
+    def __init__(self, patience: int = PATIENCE):
+        self._patience, self._best, self._idle_steps = patience, math.inf, 0
+
+    def has_reached(self, error: float, target: float) -> bool:
+        if not math.isfinite(error):
+            raise ArithmeticError(f"The iteration broke down with an error of {error}")
+        self._idle_steps = 0 if error < self._best else self._idle_steps + 1
+        self._best = min(self._best, error)
+        if self._idle_steps > self._patience:
+            raise ArithmeticError(f"The iteration stalled at an error of {self._best}, above the target of {target}")
+        return error <= target
+
 
 def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each linked node with the smallest node that it is connected to."""
@@ -33,7 +53,8 @@ def expected_visits(nodes: pa.Table, links: pa.Table, tolerance: float) -> pa.Ta
     source, target = _link_ends(nodes["node"].to_numpy(), links)
     weight = links["weight"].to_numpy()
     before, visits = np.zeros(len(nodes)), np.ones(len(nodes))
-    while (visits - before).max() > tolerance:
+    progress = Progress()
+    while not progress.has_reached((visits - before).max(), tolerance):
         before, visits = visits, 1.0 + np.bincount(target, weight * visits[source], len(nodes))
     return nodes.append_column("visits", pa.array(visits))
 
@@ -49,7 +70,9 @@ def solve_grounded(nodes: pa.Table, links: pa.Table, loads: list[str], tolerance
     def solve(residual: np.ndarray) -> np.ndarray:
         value, direction = np.zeros(size), scale * residual
         error = first_error = (residual * direction).sum()
-        while error > tolerance**2 * first_error:
+        # Along a chain, the error need not fall before the steps have crossed it.
+        progress = Progress(PATIENCE + 10 * size)
+        while not progress.has_reached(error, tolerance**2 * first_error):
             flow = weight * (direction[source] - direction[target])
             product = np.bincount(source, flow, size) - np.bincount(target, flow, size)
             step = error / (direction * product).sum()

@@ -15,7 +15,7 @@ from peakpay.limits import TASK_LINKS
 from peakpay.operators.graph import kernels
 from peakpay.operators.graph.components import both_directions, map_components
 from peakpay.operators.joins import SaltedRows, lookup
-from peakpay.sources.scratch import materialize, rolling_checkpoint
+from peakpay.sources.scratch import materialize, rolling_cache
 
 #: Eliminating a node links its neighbours to each other, which adds at most 28 links at this degree.
 _MAX_ELIMINATED_DEGREE = 8
@@ -23,6 +23,8 @@ _MAX_ELIMINATED_DEGREE = 8
 _MIN_ELIMINATED_SHARE = 0.1
 #: A chain's solving time is quadratic, so elimination goes on to this fraction of a task's memory limit.
 _CHAIN_MARGIN = 16
+_STEPS_PER_CHECKPOINT = 6
+_CARRIED_STATE = ("component", "degree", "value", "residual", "direction", "direction_product")
 
 
 def solve_laplacian(nodes: DataFrame, links: DataFrame, loads: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
@@ -136,35 +138,38 @@ def _conjugate_gradients(nodes: DataFrame, links: DataFrame, loads: Sequence[str
     """Degree-scaled conjugate gradients by joins, for all loads as one system.
 
     This is the arrangement of Chronopoulos and Gear, which needs one product and one aggregate per step.
+    The links stay in place, and a weightless arc from each node to itself carries its state through the product.
     """
     arcs = both_directions(links.drop("component"))
-    neighbourhoods = SaltedRows(arcs, ["node"])
+    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("weight"))
+    neighbourhoods = SaltedRows(arcs.unionByName(loops), ["node"])
     # A scale of 0 holds each component's smallest node at 0.
     scale = F.when(F.col("node") == F.col("component"), 0.0).otherwise(1 / F.col("degree"))
     scaled = scale * F.col("residual")
 
     def with_product(state: DataFrame) -> DataFrame:
-        pulls = (
-            neighbourhoods.join(state.select("node", "load", scaled.alias("scaled")))
+        is_own = F.col("node") == F.col("neighbour")
+        carried = (F.max(F.when(is_own, F.col(name))).alias(name) for name in _CARRIED_STATE)
+        return (
+            neighbourhoods.join(state)
             .groupBy(F.col("neighbour").alias("node"), "load")
-            .agg(F.sum(F.col("weight") * F.col("scaled")).alias("pull"))
+            .agg(*carried, F.sum(F.col("weight") * scaled).alias("pull"))
+            .withColumn("product", F.col("degree") * scaled - F.col("pull"))
         )
-        product = F.col("degree") * scaled - F.col("pull")
-        return state.join(pulls, ["node", "load"]).withColumn("product", product).drop("pull")
 
     state = (
         nodes.join(arcs.groupBy("node").agg(F.sum("weight").alias("degree")), "node")
         .unpivot(["node", "component", "degree"], list(loads), "load", "residual")
         .withColumns(dict.fromkeys(["value", "direction", "direction_product"], F.lit(0.0)))
     )
-    with rolling_checkpoint(nodes.sparkSession, "gradients") as checkpoint:
-        errors, step = [], 1.0
+    with neighbourhoods.pinned(), rolling_cache(nodes.sparkSession, "gradients", _STEPS_PER_CHECKPOINT) as keep:
+        errors, step, progress = [], 1.0, kernels.Progress()
         while True:
-            state = checkpoint(with_product(state))
+            state = keep(with_product(state))
             error, curvature = state.agg(*(F.sum(scaled * F.col(c)) for c in ("residual", "product"))).first()
             carry = error / errors[-1] if errors else 0.0
             errors.append(error)
-            if not error > tolerance**2 * errors[0]:
+            if progress.has_reached(error, tolerance**2 * errors[0]):
                 break
             step = error / (curvature - carry * error / step)
             direction = scaled + carry * F.col("direction")

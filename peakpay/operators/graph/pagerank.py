@@ -15,7 +15,9 @@ from peakpay.operators.joins import SaltedRows
 from peakpay.operators.ordered import WHOLE_GROUP, OrderedGroups, sum_of
 from peakpay.sources.scratch import materialize, rolling_checkpoint
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 10
+#: Sums in another order differ by about this share, which is no sign that visits still grow.
+_ROUNDING = 1e-14
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -40,7 +42,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 
 
 def _expected_visits(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """Power iteration by joins. Visits only grow, and their last growth bounds their relative error."""
+    """Power iteration by joins to links that stay in place. The last growth of visits bounds their relative error."""
     outgoing = SaltedRows(links.select(F.col("source").alias("node"), "target", "weight"), ["node"])
     starts = nodes.select("node", F.lit(1.0).alias("visits"))
 
@@ -49,14 +51,15 @@ def _expected_visits(nodes: DataFrame, links: DataFrame, tolerance: float) -> Da
         return starts.union(inflow)
 
     total = F.sum("visits").alias("visits")
-    with rolling_checkpoint(nodes.sparkSession, "visits") as checkpoint:
-        visits, growth = starts, float("inf")
-        while growth > tolerance:
+    with outgoing.pinned(), rolling_checkpoint(nodes.sparkSession, "visits") as checkpoint:
+        visits, progress = starts, kernels.Progress()
+        while True:
             before = visits.withColumnRenamed("visits", "before")
             for _ in range(_STEPS_PER_CHECKPOINT - 1):
                 visits = arrivals(visits).groupBy("node").agg(total)
             compared = arrivals(visits).unionByName(before, allowMissingColumns=True)
             state = checkpoint(compared.groupBy("node").agg(total, F.max("before").alias("before")))
-            growth = state.agg(F.max(F.col("visits") - F.col("before"))).first()[0]
+            growth = state.agg(F.max((1 - _ROUNDING) * F.col("visits") - F.col("before"))).first()[0]
             visits = state.drop("before")
-        return materialize(nodes.join(visits, "node"), "visits")
+            if progress.has_reached(growth, tolerance):
+                return materialize(nodes.join(visits, "node"), "visits")

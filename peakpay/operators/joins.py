@@ -4,13 +4,16 @@ The joins keep each left row at most once, so ``how`` is ``inner``, ``left``, ``
 ``left_anti``. They measure an input before they run, so it should be a stored table or cheap to compute.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakpay.limits import BROADCAST_BYTES
 from peakpay.operators.skew import hot_keys
+from peakpay.session import overridden
 from peakpay.sources.scratch import Measured, row_bytes
 
 _SALT, _SALTS = "_salt", "_salts"
@@ -45,24 +48,47 @@ class SaltedRows:
     """The left side of a salted join, for jobs that join the same rows many times."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows, self._on = rows, list(on)
-        self._hot_keys = hot_keys(rows, on)
+        self._on, self._hot_keys = list(on), hot_keys(rows, on)
+        self._rows, self._keys = rows, self._on
+        if self._hot_keys is not None:
+            # The partition tells exact copies apart and, unlike a random number, is the same in a retried task.
+            spread = F.hash(*_hashable_columns(rows)).cast("long") + F.spark_partition_id()
+            self._rows = self._with_salts(rows).withColumn(_SALT, F.pmod(spread, _SALTS)).drop(_SALTS)
+            self._keys = [*on, _SALT]
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``table``. Only its rows for hot keys are copied, once per salt."""
-        if self._hot_keys is None:
-            return self._rows.join(table, self._on, how)
-        salts = F.coalesce(_SALTS, F.lit(1))
-        # The partition tells exact copies apart and, unlike a random number, is the same in a retried task.
-        spread = F.hash(*self._rows.columns).cast("long") + F.spark_partition_id()
-        left = self._with_salts(self._rows).withColumn(_SALT, F.pmod(spread, salts))
-        right = self._with_salts(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return left.drop(_SALTS).join(right.drop(_SALTS), [*self._on, _SALT], how).drop(_SALT)
+        if self._hot_keys is not None:
+            salts = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+            table = self._with_salts(table).withColumn(_SALT, salts).drop(_SALTS)
+        return self._rows.join(table, self._keys, how).drop(_SALT)
+
+    @contextmanager
+    def pinned(self) -> Iterator[Self]:
+        """Partition, sort and cache the rows once, so that the joins within the block move only the other side.
+
+        Plans are fixed meanwhile: replanning would make a job of every step and could undo the partitioning.
+        What a lost executor had cached is computed again from the stored rows.
+        """
+        loose = self._rows
+        fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        with overridden(loose.sparkSession, fixed_plans):
+            self._rows = loose.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
+            try:
+                yield self
+            finally:
+                self._rows.unpersist()
+                self._rows = loose
 
     def _with_salts(self, side: DataFrame) -> DataFrame:
         """Keys are compared as structs, so that a null key can be hot as well."""
         hot = F.broadcast(self._hot_keys.toDF("_hot_key", _SALTS))
-        return side.join(hot, F.struct(*self._on) == F.col("_hot_key"), "left").drop("_hot_key")
+        marked = side.join(hot, F.struct(*self._on) == F.col("_hot_key"), "left").drop("_hot_key")
+        return marked.withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1)))
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

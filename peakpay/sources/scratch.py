@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import count
 from typing import Any, Self
 from uuid import uuid4
 
@@ -100,6 +101,22 @@ def rolling_checkpoint(spark: SparkSession, label: str) -> Iterator[Callable[[Da
         yield advance
 
 
+@contextmanager
+def rolling_cache(spark: SparkSession, label: str, period: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """:func:`rolling_checkpoint` for many cheap steps: one in every ``period`` is written and the others cached."""
+    with rolling_checkpoint(spark, label) as checkpoint, ExitStack() as cached:
+        steps = count(1)
+
+        def advance(rows: DataFrame) -> DataFrame:
+            if next(steps) % period:
+                cached.callback(rows.unpersist)
+                return rows.persist()
+            with cached.pop_all():
+                return checkpoint(rows)
+
+        yield advance
+
+
 def _scratch_root(spark: SparkSession) -> str:
     if scope := spark.conf.get(_SCOPE_SETTING, None):
         return scope

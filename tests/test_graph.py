@@ -1,18 +1,32 @@
 """The graph operators against dense linear algebra, within single tasks and across them."""
 
+import math
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from peakpay.limits import TASK_LINKS
+from peakpay.models.premium import department_premiums
+from peakpay.operators.graph import kernels
 from peakpay.operators.graph.components import connected_components
 from peakpay.operators.graph.laplacian import solve_laplacian
 from peakpay.operators.graph.pagerank import pagerank
-from peakpay.queries.rankings import department_transfer_rank
-from tests.support import by_employee, frame, rows_of, smallest_connected, stored_records
+from peakpay.operators.joins import SaltedRows
+from peakpay.queries.rankings import DEPARTMENT_CLUSTERS_SQL, department_clusters, department_transfer_rank
+from tests.support import (
+    by_employee,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    salary_records,
+    smallest_connected,
+    stored_records,
+)
 
 LINKS = "source long, target long, weight double"
 
@@ -50,12 +64,52 @@ def test_pagerank_with_dead_ends_cycles_and_isolated_nodes(spark, configure, tas
     assert dict(rows_of(scores)) == pytest.approx(pagerank_by_hand(nodes, weights, 0.6), rel=1e-6)
 
 
-@pytest.mark.parametrize("data", ["odd_data", "medium_data"])
-def test_departments_are_ranked_by_their_transfers(spark, request, data):
+@pytest.fixture
+def small_tasks(configure):
+    """Make the odd tables' department graph too large for one task."""
+    configure({TASK_LINKS.key: "20", "spark.sql.shuffle.partitions": "2"})
+
+
+def test_department_clusters_across_tasks(spark, odd_data, small_tasks):
+    assert rows_of(department_clusters(spark, odd_data)) == rows_of(run_sql(odd_data, DEPARTMENT_CLUSTERS_SQL))
+
+
+def test_department_premiums_across_tasks(spark, small_tasks):
+    pairs = enumerate(combinations(range(10), 2))
+    records = [(employee, unit, (1000 + employee) * (10 + unit)) for employee, pair in pairs for unit in pair]
+    expected = [(unit, 0, pytest.approx(math.log(1 + unit / 10), abs=1e-7)) for unit in range(10)]
+    assert rows_of(department_premiums(salary_records(spark, records))) == expected
+
+
+def test_joins_to_pinned_links_move_only_the_other_side(spark, capsys):
+    with SaltedRows(frame(spark, [(1, 2, 1.0)], LINKS), ["source"]).pinned() as links:
+        plan = plan_of(links.join(frame(spark, [(1,)], "source long")), capsys)
+    assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_a_breakdown_or_a_stall_raises_instead_of_passing_for_a_solution():
+    nodes = pa.table({"node": [0, 1], "component": [0, 0], "load": [1.0, -1.0]})
+    links = pa.table({"source": [0], "target": [1], "weight": [math.nan]})
+    with pytest.raises(ArithmeticError, match="broke down"):
+        kernels.solve_grounded(nodes, links, ["load"], 1e-9)
+    with pytest.raises(ArithmeticError, match="broke down"):
+        kernels.expected_visits(nodes, links, 1e-9)
+    progress = kernels.Progress(patience=2)
+    assert not any(progress.has_reached(error, 0.1) for error in (3, 4, 2, 2, 5))
+    with pytest.raises(ArithmeticError, match="stalled"):
+        progress.has_reached(2, 0.1)
+
+
+@pytest.mark.parametrize(("data", "across_tasks"), [("odd_data", False), ("odd_data", True), ("medium_data", False)])
+def test_departments_are_ranked_by_their_transfers(spark, request, data, across_tasks):
     data_dir = request.getfixturevalue(data)
     records = stored_records(data_dir)
     careers = (sorted((time, department) for _, department, _, time in own) for own in by_employee(records).values())
     transfers = Counter((old, new) for career in careers for (_, old), (_, new) in pairwise(career) if old != new)
+    if across_tasks:
+        request.getfixturevalue("small_tasks")
+        components = smallest_connected(transfers)
+        assert max(Counter(components[old] for old, _ in transfers).values()) > TASK_LINKS.of(spark)
     expected = pagerank_by_hand(sorted({record[1] for record in records}), transfers, 0.85)
     assert dict(rows_of(department_transfer_rank(spark, data_dir))) == pytest.approx(expected, rel=1e-8)
 
