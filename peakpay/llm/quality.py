@@ -19,6 +19,8 @@ _MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}")
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 
 _WINDOW_WORDS = 8
+#: Common words are meant to be function words, which are short. A frequent long word tells of a topic instead.
+_COMMON_WORD_CHARS = 5
 #: Word shares are medians over this many parts of a language, so one much-copied or giant text cannot bend them.
 _FOLDS = 5
 _UNDETERMINED = "und"
@@ -202,12 +204,16 @@ def _class_counts(text: Column) -> Column:
     def without(source: Column, characters: str) -> Column:
         return F.regexp_replace(source, f"[{characters}]+", "")
 
-    def counts(marked: Column) -> Column:
-        plain = F.length(without(text, r"\s")) - F.length(marked)
-        by_class = (F.length(without(marked, f"^{characters}")) for characters in _MARKED_CLASSES)
-        return F.array(plain, *by_class, F.length(without(marked, "".join(_MARKED_CLASSES)))).cast("array<long>")
+    def counts(unusual: Column) -> Column:
+        word_chars = F.length(F.replace(text, F.lit(" "))) - F.length(without(unusual, r"^\s"))
 
-    return let(without(without(text, "a-z "), rf"\s{_PLAIN_LETTERS}"), counts)
+        def by_class(marked: Column) -> Column:
+            named = (F.length(without(marked, f"^{characters}")) for characters in _MARKED_CLASSES)
+            return F.array(word_chars - F.length(marked), *named, F.length(without(marked, "".join(_MARKED_CLASSES))))
+
+        return let(without(unusual, rf"\s{_PLAIN_LETTERS}"), by_class)
+
+    return let(without(text, "a-z "), counts).cast("array<long>")
 
 
 def _repeated_words(words: Column) -> Column:
@@ -237,7 +243,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Per ``lang``, its commonest ``words`` and their ``shares``. Each task counts its own words before the shuffle."""
+    """Per ``lang``, its commonest short ``words`` and their ``shares``. Tasks count before the shuffle."""
     folds = [f"fold_{number}" for number in range(_FOLDS)]
     # Each text also lists a null word that weighs as much as all its words, which yields the totals in the same pass.
     weight = F.when(F.col("word").isNull(), F.col("n_words")).otherwise(1)
@@ -246,6 +252,7 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
         .withColumn("n_words", F.size("all"))
         .withColumn("all", F.array_append("all", F.lit(None).cast("string")))
         .select("lang", "fold", "n_words", F.explode_outer("all").alias("word"))
+        .where(F.isnull("word") | (F.length("word") <= _COMMON_WORD_CHARS))
         .groupBy("lang", "word")
         .agg(*(F.sum(F.when(F.col("fold") == n, weight).otherwise(0)).alias(fold) for n, fold in enumerate(folds)))
         .select("lang", "word", F.array(*folds).alias("counts"))
