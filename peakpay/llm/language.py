@@ -46,8 +46,8 @@ class TrainingSettings:
     dimensions: int = 16
     epochs: int = 3
     learning_rate: float = 0.05
-    #: A prediction whose calibrated probability is lower is rejected.
-    min_score: float = 0.6
+    #: A prediction whose calibrated probability is lower is rejected: by default, one that is likelier wrong.
+    min_score: float = 0.5
     seed: int = 0
 
 
