@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peakpay.llm.expressions import text_or_empty
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 _SLICE_ROWS = 8192
 
 
