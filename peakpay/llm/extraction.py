@@ -47,7 +47,7 @@ _DESCRIPTIVE_CLASS = re.compile(r"\S*?(?<![^\s_-])(?:category|has|no|tag|with)[_
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-#: On a page that declares its article, the lines outside of it count for this much.
+#: On a page that declares its content, the lines outside of it count for this much.
 _OUTSIDE_WEIGHT = 0.1
 #: The container of the headline counts this much more when the region is chosen.
 _HEADLINE_WEIGHT = 3
@@ -95,7 +95,8 @@ class _Element:
     style: int = 0
     is_unseen: bool = False
     is_furniture: bool = False
-    is_article: bool = False
+    #: Whether it is, or lies in, an article or the main part of the page.
+    is_declared_content: bool = False
     holds_headline: bool = False
     #: Its lines, and their characters outside of links.
     n_lines: int = 0
@@ -183,7 +184,8 @@ class _LineReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent, classes, role = self._open, attributes.get("class", ""), attributes.get("role", "")
-        names = _DESCRIPTIVE_CLASS.sub("", f"{classes} {attributes.get('id', '')} {role}")
+        # A heading's id is usually made of its own words.
+        names = "" if tag in _HEADINGS else _DESCRIPTIVE_CLASS.sub("", f"{classes} {attributes.get('id', '')} {role}")
         is_named_furniture = not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(names))
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         element = _Element(
@@ -193,12 +195,12 @@ class _LineReader(HTMLParser):
             style=hash((parent.style, tag, classes)),
             is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden or is_named_furniture and tag not in _BLOCKS,
             is_furniture=tag in _FURNITURE_TAGS or is_named_furniture and tag not in ("html", "body", "main"),
-            is_article=tag in ("article", "main") or role in ("article", "main"),
+            is_declared_content=parent.is_declared_content or not {tag, role}.isdisjoint(["article", "main"]),
             holds_headline=tag in ("h1", "main"),
         )
         element.block = element if tag in _BLOCKS else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
-        element.article = element if element.is_article else parent.article
+        element.article = element if "article" in (tag, role) else parent.article
         self._elements.append(element)
         self._open_tags[tag] += 1
         self._open = element
@@ -247,8 +249,8 @@ class _LineReader(HTMLParser):
 def _ratios(lines: list[_Line]) -> np.ndarray:
     """Each line's characters of prose per tag."""
     ratios = np.array([line.is_prose * line.n_chars / max(line.n_tags, 1) for line in lines])
-    in_article = np.array([line.block.article is not None for line in lines], bool)
-    return np.where(in_article, ratios, _OUTSIDE_WEIGHT * ratios) if ratios[in_article].any() else ratios
+    is_declared = np.array([line.block.is_declared_content for line in lines], bool)
+    return np.where(is_declared, ratios, _OUTSIDE_WEIGHT * ratios)
 
 
 def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -274,7 +276,7 @@ def _region(lines: list[_Line], is_content: np.ndarray) -> list[_Line]:
     """
     weights = Counter()
     for line in compress(lines, is_content):
-        weights[line.home] += line.n_chars * (1 if line.block.article else _OUTSIDE_WEIGHT)
+        weights[line.home] += line.n_chars * (1 if line.block.is_declared_content else _OUTSIDE_WEIGHT)
     best = max(weights, key=lambda element: weights[element] * (_HEADLINE_WEIGHT if element.holds_headline else 1))
     parts = [
         element

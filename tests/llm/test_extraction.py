@@ -30,6 +30,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>Weather: dry<tr><td>All rights kept.</table>",
     "wrapped in a form": f'<form><div class="sidebar-layout"><div>{BODY}</div></div></form><form>{REMARK}</form>',
     "comments as articles": f'<article>{BODY}<div class="comments"><article>{LONG * 9}</article></div></article>',
+    "comments beside the article": f"<main><article>{BODY}</article><div><h3>Said</h3>{f'<p>{LONG}' * 4}</div></main>",
     "sections": f"<div>{MENU}</div>"
     + "<div><h1>{}</h1><div class='s'><p>{}<p>{}</div>".format(*ARTICLE[:3])
     + "<div class='s'><p>{}<p>{}</div></div>".format(*ARTICLE[3:]),
