@@ -47,8 +47,8 @@ _DESCRIPTIVE_CLASS = re.compile(r"\S*?(?<![^\s_-])(?:category|has|no|tag|with)[_
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-#: On a page that declares its content, the lines outside of it count for this much.
-_OUTSIDE_WEIGHT = 0.1
+#: What a line counts for beside one in a declared article, if it lies in the page's main part and if it does not.
+_MAIN_WEIGHT, _OUTSIDE_WEIGHT = 0.2, 0.04
 #: The container of the headline counts this much more when the region is chosen.
 _HEADLINE_WEIGHT = 3
 #: Another section of the article holds at least this much content for each character of the main one.
@@ -76,7 +76,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ``sigma`` is the width of the smoothing, in lines. Broken markup is read as far as it makes sense.
     """
     lines = _LineReader().read(html)
-    ratios = _ratios(lines)
+    ratios = np.array([line.is_prose * line.weighted_chars / max(line.n_tags, 1) for line in lines])
     if not ratios.any():
         return ""
     smoothed = _smooth(ratios, sigma)
@@ -95,8 +95,7 @@ class _Element:
     style: int = 0
     is_unseen: bool = False
     is_furniture: bool = False
-    #: Whether it is, or lies in, an article or the main part of the page.
-    is_declared_content: bool = False
+    is_in_main: bool = False
     holds_headline: bool = False
     #: Its lines, and their characters outside of links.
     n_lines: int = 0
@@ -126,6 +125,12 @@ class _Line:
             container = container.parent.container
         return self.block.article or container
 
+    @property
+    def weighted_chars(self) -> float:
+        if self.block.article:
+            return self.n_chars
+        return self.n_chars * (_MAIN_WEIGHT if self.block.is_in_main else _OUTSIDE_WEIGHT)
+
     @property
     def is_prose(self) -> bool:
         is_menu_entry = self.n_link_chars > _MAX_LINK_SHARE * (self.n_chars + self.n_link_chars)
@@ -195,7 +200,7 @@ class _LineReader(HTMLParser):
             style=hash((parent.style, tag, classes)),
             is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden or is_named_furniture and tag not in _BLOCKS,
             is_furniture=tag in _FURNITURE_TAGS or is_named_furniture and tag not in ("html", "body", "main"),
-            is_declared_content=parent.is_declared_content or not {tag, role}.isdisjoint(["article", "main"]),
+            is_in_main=parent.is_in_main or "main" in (tag, role),
             holds_headline=tag in ("h1", "main"),
         )
         element.block = element if tag in _BLOCKS else parent.block
@@ -246,13 +251,6 @@ class _LineReader(HTMLParser):
                 element.is_furniture = False
 
 
-def _ratios(lines: list[_Line]) -> np.ndarray:
-    """Each line's characters of prose per tag."""
-    ratios = np.array([line.is_prose * line.n_chars / max(line.n_tags, 1) for line in lines])
-    is_declared = np.array([line.block.is_declared_content for line in lines], bool)
-    return np.where(is_declared, ratios, _OUTSIDE_WEIGHT * ratios)
-
-
 def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
@@ -276,7 +274,7 @@ def _region(lines: list[_Line], is_content: np.ndarray) -> list[_Line]:
     """
     weights = Counter()
     for line in compress(lines, is_content):
-        weights[line.home] += line.n_chars * (1 if line.block.is_declared_content else _OUTSIDE_WEIGHT)
+        weights[line.home] += line.weighted_chars
     best = max(weights, key=lambda element: weights[element] * (_HEADLINE_WEIGHT if element.holds_headline else 1))
     parts = [
         element
