@@ -13,8 +13,6 @@ from peakpay.llm.batches import slices
 from peakpay.llm.toxicity.terms import STEM_MARK, Terms
 from peakpay.llm.toxicity.voters import Lexicon
 
-#: A term's texts must be mostly toxic even if so many clean ones are added to them.
-_DOUBT = 3
 _MIN_PRECISION = 0.5
 #: A term must account for this much of a toxic text in all, once each is shared out among the suspect terms in it.
 _MIN_BLAME = 0.4
@@ -25,15 +23,16 @@ _WORD_LISTS, _STEM_LISTS = 4, 3
 MINED_VOTERS = _WORD_LISTS + _STEM_LISTS + 2
 
 
-def mine_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
+def mine_terms(examples: DataFrame, base_rate: float, doubt: int, max_terms: int) -> list[str]:
     """The terms that best account for the toxic ``examples``, best first.
 
     ``examples`` is a stored table of ``text`` and ``toxic``, a label or a probability with the mean ``base_rate``.
-    A rare term may turn up in a few toxic texts by chance, so it must also stand out among the other suspects there.
+    A term's texts must be mostly toxic even with ``doubt`` clean ones added. A rare term may turn up in a few toxic
+    texts by chance, so it must also stand out among the other suspects there.
     """
     counted = examples.mapInArrow(_count_texts, "term string, toxic double, total long").groupBy("term")
     counted = counted.agg(F.round(F.sum("toxic"), 6).alias("toxic"), F.sum("total").alias("total"))
-    precision = F.col("toxic") / (F.col("total") + _DOUBT)
+    precision = F.col("toxic") / (F.col("total") + doubt)
     stands_out = F.col("toxic") / F.col("total") > (2 + base_rate) / 3
     suspects = _best(counted.where((precision >= _MIN_PRECISION) & stands_out), "toxic", _SUSPECTS_PER_TERM * max_terms)
 

@@ -18,6 +18,8 @@ from peakpay.sources.scratch import Measured, materialize, measure
 
 #: This bounds the number of distinct ballots, which the label model holds in memory.
 _MAX_VOTERS = 20
+#: How many toxic texts a mined term needs. Posterior labels partly echo the first lexicon, so they prove less.
+_LABEL_DOUBT, _POSTERIOR_DOUBT = 3, 5
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ def train_toxicity_model(
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), valid_text("text").alias("text"))
 
     labelled = _one_per_family(lookup(texts, known, ["doc_id"]), ())
-    lexicon = mine_terms(_with_texts(labelled, texts), labelled.totals["rate"] or 0.0, settings.max_terms)
+    base_rate = labelled.totals["rate"] or 0.0
+    lexicon = mine_terms(_with_texts(labelled, texts), base_rate, _LABEL_DOUBT, settings.max_terms)
     voters = [*settings.voters, *mined_voters(lexicon)]
 
     polled = _one_per_family(lookup(texts, known, ["doc_id"], "left"), voters).rows
@@ -67,7 +70,8 @@ def train_toxicity_model(
     examples = _with_texts(_balanced_sample(posteriors, settings.max_training_rows), texts)
     # Mining again on the posterior labels adds what the few true labels missed and drops what fitted them by chance.
     listed = (voter.terms for voter in settings.voters if isinstance(voter, Lexicon) and voter.accuses)
-    vocabulary = sorted(set(mine_terms(examples, label_model.prior, settings.max_terms)).union(*listed))
+    confirmed = mine_terms(examples, label_model.prior, _POSTERIOR_DOUBT, settings.max_terms)
+    vocabulary = sorted(set(confirmed).union(*listed))
     return ToxicityModel(voters, label_model, _fit_classifier(examples, vocabulary))
 
 
