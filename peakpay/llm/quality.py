@@ -7,6 +7,7 @@ Jensen-Shannon distance. Everything is built from Spark's own functions, and jud
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ def learn_references(
     def per_mille(counts: Column) -> Column:
         return F.transform(counts, lambda count: F.round(1000 * count / array_sum(counts)).cast("int"))
 
-    profiles = texts.select("lang", F.xxhash64(text), let(_class_counts(text), per_mille).alias("profile")).distinct()
+    profile = let(let(_unusual(text), partial(_class_counts, text)), per_mille)
+    profiles = texts.select("lang", F.xxhash64(text), profile.alias("profile")).distinct()
     medians = F.array(*(F.median(F.col("profile")[index]) / 1000 for index in range(len(_MARKED_CLASSES) + 2)))
     classes = profiles.groupBy("lang").agg(medians.alias("classes"), F.count("*").alias("n_texts"))
     largest = classes.where(F.col("n_texts") >= min_texts).orderBy(F.desc("n_texts"), "lang").limit(max_languages)
@@ -137,14 +139,14 @@ def _assessment(documents: DataFrame, references: Sequence[Reference] | None, ru
     vocabulary = sorted({word for reference in references for word in reference.words})
     text = text_or_empty("text")
 
-    def measured(words: Column) -> Column:
+    def measured(words: Column, unusual: Column) -> Column:
         repeated_lines = let(paragraphs_of(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            F.length(_without(unusual, "^#*$%&|<>")).cast("long").alias("n_symbols"),
             repeated_lines.cast("long").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
-            _class_counts(text).alias("classes"),
+            _class_counts(text, unusual).alias("classes"),
             F.filter(words, lambda word: word.isin(vocabulary)).alias("common"),
         )
 
@@ -164,7 +166,8 @@ def _assessment(documents: DataFrame, references: Sequence[Reference] | None, ru
 
         return let(F.when(n_words > 0, _best_fit(measures, references, rules)), result)
 
-    return let(let(words_of(text), measured), judged)
+    measures = let(_unusual(text), lambda unusual: let(words_of(text), partial(measured, unusual=unusual)))
+    return let(measures, judged)
 
 
 def _best_fit(measures: Column, references: Sequence[Reference], rules: QualityRules) -> Column:
@@ -198,47 +201,60 @@ def _best_fit(measures: Column, references: Sequence[Reference], rules: QualityR
     return F.coalesce(F.get(passing, 0), F.array_min(F.transform(known, fit)))
 
 
-def _class_counts(text: Column) -> Column:
-    """The characters of the words by class. Plain letters are removed first, which leaves little to scan."""
+def _without(text: Column, characters: str) -> Column:
+    return F.regexp_replace(text, f"[{characters}]+", "")
 
-    def without(source: Column, characters: str) -> Column:
-        return F.regexp_replace(source, f"[{characters}]+", "")
 
-    def counts(unusual: Column) -> Column:
-        word_chars = F.length(F.replace(text, F.lit(" "))) - F.length(without(unusual, r"^\s"))
+def _unusual(text: Column) -> Column:
+    """All but spaces and the letters a to z, which leaves little for the other counts to scan."""
+    return _without(text, "a-z ")
 
-        def by_class(marked: Column) -> Column:
-            named = (F.length(without(marked, f"^{characters}")) for characters in _MARKED_CLASSES)
-            return F.array(word_chars - F.length(marked), *named, F.length(without(marked, "".join(_MARKED_CLASSES))))
 
-        return let(without(unusual, rf"\s{_PLAIN_LETTERS}"), by_class)
+def _class_counts(text: Column, unusual: Column) -> Column:
+    """The characters of a text's words by class."""
+    word_chars = F.length(F.replace(text, F.lit(" "))) - F.length(_without(unusual, r"^\s"))
 
-    return let(without(text, "a-z "), counts).cast("array<long>")
+    def by_class(marked: Column) -> Column:
+        named = (F.length(_without(marked, f"^{characters}")) for characters in _MARKED_CLASSES)
+        return F.array(word_chars - F.length(marked), *named, F.length(_without(marked, "".join(_MARKED_CLASSES))))
+
+    return let(_without(unusual, rf"\s{_PLAIN_LETTERS}"), by_class).cast("array<long>")
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs again. Windows are told apart by 64-bit hashes."""
+    """How many words lie in a window that occurs again. Windows are told apart by hashes of their words."""
 
-    def doubled(hashes: Column, span: Column) -> Column:
+    def doubled(hashes: Column, span: int) -> Column:
         count = F.size(hashes) - span
-        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, span + 1, count), lambda a, b: F.xxhash64(a, b))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, span + 1, count)
+        return F.zip_with(*halves, lambda first, second: first.bitwiseXOR(F.shiftleft(second, span)))
+
+    def repeated_starts(windows: Column, mask: Column) -> Column:
+        """Plain numbers sort far faster than structs, so each start rides in the low bits of its window's hash."""
+
+        def starts(ordered: Column) -> Column:
+            def start(index: Column) -> Column:
+                return ordered[index].bitwiseAND(mask).cast("int")
 
-    def repeated_starts(ordered: Column) -> Column:
-        def recurs(window: Column, index: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"])
+            later = F.sequence(F.lit(1), F.size(ordered) - 1)
+            twins = F.filter(later, lambda index: windows[start(index)] == windows[start(index - 1)])
+            both = F.transform(twins, lambda index: F.array(start(index - 1), start(index)))
+            return F.sort_array(F.array_distinct(F.flatten(both)))
 
-        return F.sort_array(F.filter(ordered, recurs)["start"])
+        return let(F.sort_array(F.transform(windows, lambda window, at: window.bitwiseOR(mask) - (mask - at))), starts)
 
     def covered(starts: Column) -> Column:
         return array_sum(F.transform(starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(_WINDOW_WORDS))))
 
     def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+        start_bits = F.pow(2, F.length(F.bin(F.size(windows)))).cast("long") - 1
+        starts = let(start_bits, lambda mask: repeated_starts(windows, mask))
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(starts, covered)).otherwise(0)
 
     # Hashes of one word combine to hashes of two, of four and of eight.
-    windows = F.aggregate(F.lit([1, 2, 4]), F.transform(words, lambda word: F.xxhash64(word)), doubled)
+    windows = F.transform(words, lambda word: F.xxhash64(word))
+    for span in (1, 2, 4):
+        windows = let(windows, partial(doubled, span=span))
     return F.when(F.size(words) > _WINDOW_WORDS, let(windows, count)).otherwise(0)
 
 
