@@ -12,11 +12,13 @@ Tiles within the core and within the remote zone are never made. So neither a hu
 huge family of different texts on one template costs quadratic work, and the result is exact all the same.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakpay.limits import shuffle_partitions
 from peakpay.llm.similarity.kernels import compare_tiles
 from peakpay.llm.similarity.settings import JoinSettings
 from peakpay.operators.joins import lookup
@@ -25,6 +27,9 @@ from peakpay.sources.scratch import Measured, materialize, measure
 CORE, FRINGE, REMOTE = ZONES = range(3)
 
 _TILE_COLUMNS = ("group", "low", "high", "block", "node", "copies", "size", "offset")
+#: A large group is cut finely enough to give each partition this many tiles, while its blocks keep so many sets.
+_TILES_PER_PARTITION = 4
+_MIN_BLOCK_SETS = 64
 
 
 def verified_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -92,9 +97,15 @@ def _zoned(members: DataFrame, large: Measured, settings: JoinSettings) -> DataF
 
 def _layouts(zoned: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per group, the number of ``blocks`` of each zone, and the first node and the documents of its core."""
-    blocks = (_block_count(F.when(F.col("zone") == zone, F.size("offset")), settings) for zone in ZONES)
+    enough = math.isqrt(2 * _TILES_PER_PARTITION * shuffle_partitions(zoned.sparkSession))
+
+    def blocks(zone: int) -> Column:
+        size = F.when(F.col("zone") == zone, F.size("offset"))
+        for_balance = F.least(F.floor(F.count(size) / _MIN_BLOCK_SETS), F.lit(enough))
+        return F.greatest(_block_count(size, settings), for_balance)
+
     return zoned.groupBy("group").agg(
-        F.array(*blocks).alias("blocks"),
+        F.array(*map(blocks, ZONES)).alias("blocks"),
         F.min(F.when(F.col("zone") == CORE, F.col("node"))).alias("core_root"),
         F.sum(F.when(F.col("zone") == CORE, F.col("copies"))).alias("core_copies"),
     )
