@@ -169,7 +169,7 @@ class _Examples:
         return self._subwords_of(self._words[row])
 
     def excerpts(self, rows: np.ndarray, random: np.random.Generator) -> Iterator[tuple[int, np.ndarray]]:
-        """Endless shuffled passes over ``rows``, each time with a new run of words, so that short texts are learned too."""
+        """Endless shuffled passes over ``rows``, each with a new run of words, so short texts are learned too."""
         while True:
             for row in random.permutation(rows):
                 words = self._words[row]
