@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peakpay.operators.lines import explode_lines
 from peakpay.plans.feeds import load_feeds
-from peakpay.plans.ingest import load_files, load_with_quarantine
+from peakpay.plans.ingest import load_files, load_strictly, load_with_quarantine
 from peakpay.plans.resumable import ResumableLoad, control_totals
 from peakpay.queries.shared import (
     FIELDS,
@@ -22,6 +22,14 @@ from peakpay.sources.parquet import PLAIN
 from peakpay.sources.scratch import scratch_path
 
 
+def loaded_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files of a payroll export in one pass, or none: a bad line fails the load and names its file."""
+    return load_strictly(read_table(spark, data_dir, "salary_export_lines"), scratch_path(spark, "export"))
+
+
+LOADED_EXPORT_SQL = f"SELECT {RECORD} FROM {judged_salary_lines('salary_export_lines')} WHERE line <> ''"
+
+
 def loaded_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load many small whole-text uploads into one table, each whole or not at all."""
     lines = explode_lines(read_table(spark, data_dir, "salary_uploads"), "file_text")

@@ -14,6 +14,7 @@ from peakpay.queries.shared import (
     qualifying_in,
     read_deliveries,
     read_history,
+    read_table,
 )
 from peakpay.sources.scratch import scratch_path
 
@@ -66,13 +67,13 @@ DELIVERY_CHANGES_SQL = _CHANGES.format(earlier=QUALIFYING, later=_AFTER_ALL_DELI
 
 
 def previewed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: what each delivery alone would do to the history's per-employee table."""
+    """A dry run: what each hand-made delivery alone would do to the history's per-employee table."""
     table = PeakTable.create(read_history(spark, data_dir), scratch_path(spark, "peaks"))
-    return delivery_impact(table, read_deliveries(spark, data_dir))
+    return delivery_impact(table, read_table(spark, data_dir, "correction_deliveries"))
 
 
 PREVIEWED_DELIVERIES_SQL = f"""
-WITH delivered AS (SELECT delivery_id, {RECORD} FROM salary_deliveries WHERE {REPORTABLE}),
+WITH delivered AS (SELECT delivery_id, {RECORD} FROM correction_deliveries WHERE {REPORTABLE}),
 later AS (
     SELECT delivery_id, employee_id,
            CASE WHEN count(DISTINCT department_id) = 1 THEN greatest(max(salary), 0) END AS new_peak

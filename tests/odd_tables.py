@@ -31,6 +31,8 @@ SCHEMAS = {
         ]
     ),
     "salary_lines": pa.schema([*_POSITION, ("line", pa.string())]),
+    "salary_export_lines": pa.schema([*_POSITION, ("line", pa.string())]),
+    "correction_deliveries": pa.schema([*_RECORD, _TIME, ("delivery_id", pa.int64())]),
     "salary_uploads": pa.schema([("upload_id", pa.int64()), ("file_text", pa.string())]),
     "feed_lines": pa.schema([*_POSITION, ("feed", pa.string()), ("line", pa.string())]),
     "feed_schemas": pa.schema([("feed", pa.string()), ("field_list", pa.list_(_FIELD))]),
@@ -171,6 +173,10 @@ def _salary_files():
     return [sound, _LOADABLE_LINES, ["", ""], _BAD_LINES, *damaged, *([bad] for bad in _BAD_LINES[:3])]
 
 
+def _numbered(files):
+    return [(file_id, number, line) for file_id, lines in enumerate(files, -2) for number, line in enumerate(lines, 1)]
+
+
 def _uploads():
     draw = random.Random(4)
     texts = ["".join(line + draw.choice(["\n", "\r", "\r\n"]) for line in lines) for lines in _salary_files()]
@@ -199,11 +205,9 @@ def write_odd_tables(folder):
     tables = {
         "employee_salary": odd_records(),
         "salary_deliveries": odd_deliveries(),
-        "salary_lines": [
-            (file_id, number, line)
-            for file_id, lines in enumerate(_salary_files(), -2)
-            for number, line in enumerate(lines, 1)
-        ],
+        "correction_deliveries": [row[:5] for row in odd_deliveries()],
+        "salary_lines": _numbered(_salary_files()),
+        "salary_export_lines": _numbered(lines for lines in _salary_files() if set(lines).isdisjoint(_BAD_LINES)),
         "salary_uploads": _uploads(),
         "feed_lines": [
             (file_id, number, feed, line)
