@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -13,6 +15,11 @@ from peakpay.sources.folders import read_bytes
 Inspector = Callable[[str, int, Callable[[int, int], bytes]], str | None]
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system that holds a file, and its path there. Unlike Hadoop, Arrow takes only ASCII URIs."""
+    return FileSystem.from_uri(quote(uri, safe=punctuation).replace("s3a://", "s3://", 1))
+
+
 def inspect_files(spark: SparkSession, path: str, inspector: Inspector, **options: bool) -> dict[str, str]:
     """The findings by URI, for the files that a reader with these ``options`` would list.
 
@@ -25,7 +32,7 @@ def inspect_files(spark: SparkSession, path: str, inspector: Inspector, **option
             findings, opened = [], []
             for uri, size in zip(*batch.to_pydict().values(), strict=True):
                 try:
-                    file_system, location = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+                    file_system, location = locate(uri)
                     file = file_system.open_input_file(location)
                 except (OSError, pa.ArrowException):
                     findings.append(None)

@@ -10,7 +10,7 @@ from peakpay.sources.folders import require_absent
 from peakpay.sources.inspection import inspect_files
 from peakpay.sources.scratch import materialize
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ID_FOLDER = "/file_id="
 
 
@@ -71,7 +71,7 @@ def _with_opening_marks(lines: DataFrame, path: str) -> DataFrame:
     """Put back the byte order marks that Spark's reader drops. Only the first split of such a file is shuffled."""
 
     def opening_mark(uri: str, size: int, read: Callable[[int, int], bytes]) -> str | None:
-        return _BYTE_ORDER_MARK if read(0, min(size, 3)) == _BYTE_ORDER_MARK.encode() else None
+        return BYTE_ORDER_MARK if read(0, min(size, 3)) == BYTE_ORDER_MARK.encode() else None
 
     marked = inspect_files(lines.sparkSession, path, opening_mark, recursiveFileLookup=True)
     if not marked:
@@ -81,6 +81,6 @@ def _with_opening_marks(lines: DataFrame, path: str) -> DataFrame:
     restored = (
         lines.where(is_marked & opens_file)
         .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("line", F.concat(F.when(is_first, _BYTE_ORDER_MARK).otherwise(""), "line"))
+        .withColumn("line", F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), "line"))
     )
     return lines.where(~(is_marked & opens_file)).unionByName(restored.drop("position"))

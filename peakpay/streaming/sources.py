@@ -1,10 +1,17 @@
 """Following a folder as files arrive in it."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peakpay.sources.folders import is_file
+from peakpay.sources.inspection import locate
+from peakpay.sources.text import BYTE_ORDER_MARK
 
 
 def read_parquet_stream(
@@ -18,10 +25,41 @@ def read_parquet_stream(
 def read_line_stream(spark: SparkSession, path: str, max_files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder of text files, or one file, as ``file_id``, the file's path, and ``line``.
 
-    Unlike the batch reader, this one drops a byte order mark that opens a file and does not enter subfolders.
+    As in the batch reader, subfolders are read too and a byte order mark is ordinary text. Only in a store that
+    Arrow has no file system for is a mark at the very start of a file lost.
     """
-    text = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).text(_followable(spark, path))
-    return text.select(F.col("_metadata.file_path").alias("file_id", metadata={}), F.col("value").alias("line"))
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
+    lines = reader.text(_followable(spark, path)).select(
+        F.col("_metadata.file_path").alias("file_id", metadata={}),
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+    )
+    return lines.mapInArrow(_with_opening_marks, "file_id string, line string")
+
+
+def _with_opening_marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put back the byte order marks that Spark's reader drops. A task gets the lines of each split in order."""
+    opened = set()
+    for batch in batches:
+        file_ids, lines, in_first_split = batch.columns
+        openings = pc.if_else(in_first_split, file_ids, None)
+        lost_mark = np.zeros(len(batch), bool)
+        for uri in set(openings.drop_null().unique().to_pylist()) - opened:
+            opened.add(uri)
+            if _opens_with_mark(uri):
+                lost_mark[pc.index(openings, uri).as_py()] = True
+        if lost_mark.any():
+            lines = pc.if_else(lost_mark, pc.binary_join_element_wise(BYTE_ORDER_MARK, lines, ""), lines)
+        yield pa.record_batch({"file_id": file_ids, "line": lines})
+
+
+def _opens_with_mark(uri: str) -> bool:
+    try:
+        file_system, location = locate(uri)
+    except (OSError, pa.ArrowException):
+        return False
+    with file_system.open_input_stream(location) as file:
+        return file.read(3) == BYTE_ORDER_MARK.encode()
 
 
 def _followable(spark: SparkSession, path: str) -> str:

@@ -167,6 +167,18 @@ def test_a_job_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path, in
         job.stop()
 
 
+def test_streamed_files_keep_an_opening_byte_order_mark_and_may_lie_in_subfolders(spark, configure, inbox, folder):
+    configure({"spark.sql.files.maxPartitionBytes": "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    (inbox / "late é").mkdir()
+    (inbox / "late é" / "marked.csv").write_text("\N{BYTE ORDER MARK}1,2,99,4\n" + "5,6,7,8\n" * 6, encoding="utf-8")
+    # The broken UTF-8 is made up for the test.
+    (inbox / "plain.csv").write_bytes(b"2,2,10,4\n\xff\n")
+    records = ingest.start_line_load(read_line_stream(spark, str(inbox)), folder).wait()
+    assert rows_of(records.drop("file_id")) == [(2, 2, 10, 4)] + [(5, 6, 7, 8)] * 6
+    quarantined = spark.read.parquet(f"{folder}/quarantine").selectExpr("make_valid_utf8(line)")
+    assert rows_of(quarantined) == [("\N{BYTE ORDER MARK}1,2,99,4",), ("\N{REPLACEMENT CHARACTER}",)]
+
+
 def test_one_failing_output_stops_the_others(spark, inbox, folder):
     def fail(*_):
         raise InterruptedError
