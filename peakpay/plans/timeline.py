@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peakpay.functions.periods import CALENDAR_MONTHS, END_YEAR, first_day_of, is_dated, month_number, pay_year
 from peakpay.plans.careers import record_in_order
 from peakpay.plans.report import peak_of, qualifies, qualifying_peak, summarize_employees
+from peakpay.sources.scratch import materialize
 
 
 def max_salary_by_year(records: DataFrame) -> DataFrame:
@@ -37,16 +38,20 @@ def max_salary_by_month(records: DataFrame, window_months: int = CALENDAR_MONTHS
     dated = records.where(is_dated()).withColumn("month", month_number())
     spans = (
         _qualifying_spans(summarize_employees(dated, ["month"]), window_months)
-        .groupBy("start", "end")
+        .groupBy("start", "end", "has_records")
         .agg(F.sum("employees").alias("employees"), F.max("peak").alias("peak"))
     )
-    reports = (
+    return (
         spans.withColumn("month", F.explode(F.sequence("start", F.col("end") - 1)))
         .groupBy("month")
-        .agg(F.sum("employees").alias("qualifying"), F.max("peak").alias("max_salary"))
+        .agg(
+            F.sum("employees").alias("qualifying"),
+            F.max("peak").alias("max_salary"),
+            F.bool_or("has_records").alias("has_records"),
+        )
+        .where("has_records")
+        .select(first_day_of("month").alias("month_start"), "qualifying", "max_salary")
     )
-    months = dated.select("month").distinct().join(reports, "month", "left").fillna(0, ["qualifying"])
-    return months.select(first_day_of("month").alias("month_start"), "qualifying", "max_salary")
 
 
 def _qualifying_spans(employee_months: DataFrame, window_months: int) -> DataFrame:
@@ -54,6 +59,7 @@ def _qualifying_spans(employee_months: DataFrame, window_months: int) -> DataFra
 
     A month counts from the time that the employee's last month elsewhere has left the window, until it
     leaves the window itself or another department appears. The employee is counted by their latest month.
+    One more span, which adds nothing, says that the month itself ``has_records``.
     """
     month, department = F.col("month"), F.when(qualifies(), F.col("min_department"))
     career = Window.partitionBy("employee_id").orderBy(month)
@@ -61,7 +67,8 @@ def _qualifying_spans(employee_months: DataFrame, window_months: int) -> DataFra
     next_move = F.expr("lead(moved_in) IGNORE NULLS").over(career)
 
     def span(end: Column, employees: int) -> Column:
-        return F.struct(end.alias("end"), F.lit(employees).alias("employees"))
+        counted = F.col("peak"), F.lit(employees).alias("employees"), F.lit(False).alias("has_records")
+        return F.when(qualifies(), F.struct(F.col("start"), end.alias("end"), *counted))
 
     bounded = employee_months.withColumns(
         {"moved_in": F.when(has_moved, month), "last_elsewhere": F.when(has_moved, F.lag(month).over(career))}
@@ -72,8 +79,10 @@ def _qualifying_spans(employee_months: DataFrame, window_months: int) -> DataFra
             "next_month": F.lead(month).over(career),
         }
     )
-    spans = F.array(span(F.col("until"), employees=0), span(F.least("until", "next_month"), employees=1))
-    return bounded.where(qualifies()).select("start", "peak", F.inline(spans)).where(F.col("start") < F.col("end"))
+    nothing = F.lit(None).alias("peak"), F.lit(0).alias("employees"), F.lit(True).alias("has_records")
+    itself = F.struct(month.alias("start"), (month + 1).alias("end"), *nothing)
+    spans = F.array(span(F.col("until"), employees=0), span(F.least("until", "next_month"), employees=1), itself)
+    return bounded.select(F.inline(spans)).where(F.col("start") < F.col("end"))
 
 
 def year_end_payroll(records: DataFrame) -> DataFrame:
@@ -91,7 +100,8 @@ def year_end_payroll(records: DataFrame) -> DataFrame:
         .groupBy("department_id", "since", "until")
         .agg(F.count("*").alias("employees"), F.sum("salary").alias("payroll"), peak_of().alias("peak"))
     )
-    years = [row.since for row in dated.select("since").distinct().collect()]
+    in_force = materialize(in_force, "in-force")
+    years = [row.since for row in in_force.select("since").distinct().collect()]
     return (
         in_force.withColumn("pay_year", F.explode(F.lit(years).cast("array<int>")))
         .where(F.col("pay_year").between(F.col("since"), F.col("until") - 1))
