@@ -7,6 +7,7 @@ subwords of a known language are, so that it can reject doubtful texts and those
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import islice, product
 
 import numpy as np
@@ -23,6 +24,8 @@ from peakpay.sources.scratch import measure
 UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
+#: Subwords take far more memory than their words, so they are made for this many words at a time.
+_WORDS_AT_ONCE = 1024
 #: One example in this many is held back from training.
 _CALIBRATION_PERIOD = 5
 _CALIBRATION_EXCERPTS = 2000
@@ -68,17 +71,14 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         """Per text, a struct of ``lang_pred``, ``score`` and ``rejected``."""
         words = Words.of(texts)
-        subwords, per_word = _subwords(words.distinct, len(self.embeddings))
-        counts = segment_sums(per_word[words.codes], words.counts)
-
-        def average(column: np.ndarray) -> np.ndarray:
-            of_words = segment_sums(column.astype(np.float64)[subwords], per_word)
-            return segment_sums(of_words[words.codes], words.counts) / np.maximum(counts, 1)
-
-        logits = np.column_stack([average(column) for column in self.embeddings.T]) @ self.weights
+        starts, codes = range(0, max(len(words.distinct), 1), _WORDS_AT_ONCE), words.codes.astype(np.intp)
+        of_words = np.hstack([self._sums(words.distinct[start : start + _WORDS_AT_ONCE]) for start in starts])
+        counts, *sums = (segment_sums(row[codes], words.counts) for row in of_words)
+        familiarity, *averages = sums / np.maximum(counts, 1)
+        _, weights = self._fewest_columns
+        logits = np.column_stack(averages) @ weights
         probabilities = self.calibrated(logits, counts)
         names = np.where(counts > 0, np.array(self.languages, object)[probabilities.argmax(axis=1)], UNDETERMINED)
-        familiarity = average(self.is_familiar)
         scores = np.where(familiarity > 0, probabilities.max(axis=1), 0.0)
         rejected = (scores == 0) | (scores < self.min_score) | (familiarity < self.min_familiarity)
         columns = {"lang_pred": pa.array(names, pa.string()), "score": scores, "rejected": rejected}
@@ -87,6 +87,21 @@ class LanguageModel:
     def calibrated(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _softmax(logits * (self.sharpness * counts / (counts + self.half_length))[:, None])
 
+    def _sums(self, words: pa.Array) -> np.ndarray:
+        """Rows with, for each word: its number of subwords, of familiar ones, and their sum in each column."""
+        subwords, per_word = _subwords(words, len(self.embeddings))
+        columns, _ = self._fewest_columns
+        values = self.is_familiar[subwords].astype(np.float64), *columns.take(subwords, axis=1)
+        return np.stack([per_word, *(segment_sums(row, per_word) for row in values)])
+
+    @cached_property
+    def _fewest_columns(self) -> tuple[np.ndarray, np.ndarray]:
+        """What to average per bucket, and the weights that remain. With few languages, weighing first saves work."""
+        columns, weights = self.embeddings.T.astype(np.float64, order="C"), self.weights
+        if len(self.languages) < len(columns):
+            return weights.T @ columns, np.eye(len(self.languages))
+        return columns, weights
+
 
 def train_language_model(documents: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.

@@ -38,6 +38,19 @@ def test_the_whole_text_counts(model):
     assert predictions(model, [f"{opening} {rest}"])[0]["lang_pred"] == "el"
 
 
+@pytest.mark.parametrize("n_languages", [2, 9])
+def test_scores_are_the_softmax_of_the_averaged_embeddings(n_languages):
+    random, buckets = np.random.default_rng(0), 512
+    embeddings, weights = random.normal(size=(buckets, 4)), random.normal(size=(4, n_languages))
+    model = language.LanguageModel(list(map(str, range(n_languages))), embeddings, weights, np.ones(buckets, bool), 0)
+    texts = [row[1] for row in plain_documents(60)]
+    examples = language._Examples(pa.array(texts), buckets)
+    subwords = [examples.whole(row) for row in range(len(texts))]
+    logits = np.array([embeddings[own].mean(axis=0) for own in subwords]) @ weights
+    expected = model.calibrated(logits, np.array(list(map(len, subwords)))).max(axis=1)
+    assert [row["score"] for row in predictions(model, texts)] == pytest.approx(expected)
+
+
 def test_texts_in_no_known_language_are_rejected(model):
     foreign = ["это совсем другой язык и другое письмо", "这是另一种语言", "quick fox jumps by chewing huge pequod gum"]
     assert all(row["rejected"] and row["lang_pred"] in model.languages for row in predictions(model, foreign))
