@@ -23,6 +23,8 @@ from peakpay.sources.scratch import Measured, materialize, measure
 _ADDRESS_BITS = 62
 #: A directory level has this many more bits than evenly filled buckets would need, so one level nearly always does.
 _SPARE_BITS = 4
+#: Rows that overflow a shard with one key get this many last bits of their own.
+_SALT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,9 @@ class ShardedCorpus:
 def assign_shards(documents: DataFrame, settings: ShardSettings = ShardSettings()) -> DataFrame:
     """Per row: ``doc_id``, the ``n_bytes`` of its text (0 if null), ``shard_id``, ``shard_bytes`` and ``oversized``.
 
-    Rows with equal keys, null or not, share a shard. No bit can part them, so if they exceed the limit, or one text
-    does, they get a shard to themselves that is marked ``oversized``. All other shards are within the limit.
+    Rows with equal keys, null or not, share a shard if they fit in one. Otherwise they are dealt out to neighbouring
+    shards, repeated rows too, in a way that may differ between runs. Only a single text above the limit makes an
+    ``oversized`` shard, which it has to itself.
     """
     located, _ = _locate(documents, settings)
     shard_bytes = F.col("shard.n_bytes").alias("shard_bytes")
@@ -69,7 +72,7 @@ def assign_shards(documents: DataFrame, settings: ShardSettings = ShardSettings(
 def write_shards(documents: DataFrame, target: str, settings: ShardSettings = ShardSettings()) -> ShardedCorpus:
     """Store the shards of :func:`assign_shards` in a new folder, which appears whole or not at all.
 
-    The text is shuffled once, and Spark spreads an oversized shard over several tasks and files.
+    The text is shuffled once.
     """
     spark = documents.sparkSession
     with publish(spark, target) as folder:
@@ -90,11 +93,26 @@ def _locate(documents: DataFrame, settings: ShardSettings) -> tuple[DataFrame, D
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
     )
     levels = _directory(rows.drop("document"), settings.max_bytes)
+    while any(slots.totals["crowded"] for slots in levels.values()):
+        rows = _salted(_with_shards(rows, levels))
+        levels = _directory(rows.drop("document"), settings.max_bytes)
+    shards = reduce(DataFrame.union, (slots.rows for slots in levels.values())).select("shard.*").distinct()
+    return _with_shards(rows, levels), shards
+
+
+def _with_shards(rows: DataFrame, levels: dict[int, Measured]) -> DataFrame:
+    columns = rows.columns
     for depth, slots in levels.items():
         slots = slots.bounding(slots.rows.withColumnRenamed("shard", f"shard_{depth}"))
         rows = lookup(rows.withColumn("slot", _bucket_at(depth)), slots, ["slot"], "left")
-    located = rows.withColumn("shard", F.coalesce(*(f"shard_{depth}" for depth in levels)))
-    return located, reduce(DataFrame.union, (slots.rows for slots in levels.values())).select("shard.*").distinct()
+    return rows.select(*columns, F.coalesce(*(f"shard_{depth}" for depth in levels)).alias("shard"))
+
+
+def _salted(located: DataFrame) -> DataFrame:
+    """Part the addresses within crowded shards. Those rows are stored, so every later read finds the same salt."""
+    salt = F.shiftrightunsigned(F.xxhash64("address", F.monotonically_increasing_id()), 64 - _SALT_BITS)
+    parted = located.where(_is_crowded()).withColumn("address", F.col("address").bitwiseXOR(salt))
+    return located.where(~_is_crowded()).drop("shard").unionByName(materialize(parted.drop("shard"), "salted"))
 
 
 def _directory(addresses: DataFrame, max_bytes: int) -> dict[int, Measured]:
@@ -116,9 +134,16 @@ def _directory(addresses: DataFrame, max_bytes: int) -> dict[int, Measured]:
             F.min("address").alias("first"),
             F.max("address").alias("last"),
         )
-        slots = measure(slots, "slots", fullest=F.max(F.when(is_too_full, F.col("n_bytes"))))
-        levels[depth] = measure(_pointers(slots.rows, bits, max_bytes), "directory")
+        slots = measure(
+            slots,
+            "slots",
+            fullest=F.max(F.when(is_too_full, F.col("n_bytes"))),
+            differing=F.max(F.when(is_too_full, F.col("first").bitwiseXOR(F.col("last")))),
+        )
+        levels[depth] = measure(_pointers(slots.rows, bits, max_bytes), "directory", crowded=F.max(_is_crowded()))
         if (fullest := slots.totals["fullest"]) is not None:
+            # Bits that part no slot's addresses need no level.
+            depth = _ADDRESS_BITS - slots.totals["differing"].bit_length()
             too_full = slots.bounding(slots.rows.where(is_too_full).select("slot"))
             addresses = materialize(lookup(addresses, too_full, ["slot"], "left_semi"), "addresses")
     return levels
@@ -146,5 +171,10 @@ def _is_final(max_bytes: int) -> Column:
     return (F.col("n_bytes") <= max_bytes) | (F.col("first") == F.col("last"))
 
 
+def _is_crowded() -> Column:
+    """Whether several rows with one address overflow their ``shard``."""
+    return F.col("shard.oversized") & (F.col("shard.n_docs") > 1)
+
+
 def _bucket_at(depth: int) -> Column:
     return F.shiftright("address", _ADDRESS_BITS - depth)

@@ -22,12 +22,26 @@ def split_by_hand(rows, limit, bucket=1):
 
 def test_only_oversized_buckets_split_and_only_inseparable_rows_exceed_the_limit(spark):
     draw = random.Random(0)
-    rows = [(n, "é" * draw.choice([5, 50, 900]), "ka", "a") for n in range(600)] + [(700, "hot" * 10, "ka", "a")] * 300
+    rows = [(n, "é" * draw.choice([5, 50, 900]), "ka", "a") for n in range(600)]
     original = documents(spark, rows + odd_documents())
     hashed = original.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)), F.xxhash64(F.lit(0), "doc_id"))
     assigned = rows_of(assign_shards(original, ShardSettings(max_bytes=3000)))
     assert assigned == in_order(split_by_hand(hashed.collect(), 3000))
-    assert {row[0] for row in assigned if row[4]} == {700, 1004, 1007}
+    assert {row[0] for row in assigned if row[4]} == {1004, 1007}
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_hot_keys_are_dealt_out_until_every_shard_fits(spark, tmp_path):
+    rows = [(n, "cold" * 5, "ka", "a") for n in range(300)] + [(700, "hot" * 10, "ka", "a")] * 300
+    rows += [(None, f"unnamed {n}" * 3, "ka", "a") for n in range(300)] + [(800, "x" * 4000, "ka", "a")] * 2
+    corpus = write_shards(documents(spark, rows), f"{tmp_path}/corpus", ShardSettings(max_bytes=3000))
+    stored = corpus.rows().select(F.col("shard_id").alias("stored_in"), "document.*").toArrow()
+    assert rows_of(stored, "doc_id", "text", "lang", "source") == in_order(rows)
+    sizes = Counter()
+    for shard_id, text in rows_of(stored, "stored_in", "text"):
+        sizes[shard_id] += len(text)
+    assert [size for size in sizes.values() if size > 3000] == [4000, 4000]
+    assert rows_of(corpus.manifest(), "shard_id", "n_bytes") == sorted(sizes.items())
 
 
 def test_stored_shards_hold_every_row_as_the_manifest_says(spark, tmp_path):
