@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding with a published vocabulary in the ``tokenizer.json`` format.
 
 A task encodes each distinct word of a batch once. The symbols of all those words lie in one flat array, and every
-round merges the lowest-ranked pair of each word at the same time. Nothing is shuffled.
+round merges the lowest-ranked pair of each word at the same time. Words are first cut wherever no merge can join
+the two sides, so that a giant one needs no more rounds than its longest piece. Nothing is shuffled.
 """
 
 import json
@@ -25,6 +26,8 @@ _NO_MERGE = np.iinfo(np.int32).max
 _UNRANKED = -1
 #: Roughly what a token takes as an id and as text together.
 _TOKEN_BYTES = 12
+#: Symbols are told apart modulo this in the table of seams. Mixing two up only forgoes a cut.
+_SEAM_SYMBOLS = 512
 
 #: How the format's ByteLevel pre-tokenizer cuts text into words.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -47,6 +50,8 @@ class MergeTable:
     ranks: np.ndarray
     #: The symbol that each rank produces.
     products: np.ndarray
+    #: For two unmerged symbols, whether some merge joins a part that ends in one to a part that starts with the other.
+    seams: np.ndarray
 
     @classmethod
     def of(cls, merges: np.ndarray) -> Self:
@@ -60,10 +65,17 @@ class MergeTable:
             raise ValueError("Every merge must rank after those that make its two parts")
         keys = _pair_keys(left, right)
         order = np.argsort(keys)
-        return cls(np.append(keys[order], np.iinfo(np.int64).max), np.append(ranks[order], _NO_MERGE), products)
+        keys, ranks = np.append(keys[order], np.iinfo(np.int64).max), np.append(ranks[order], _NO_MERGE)
+        return cls(keys, ranks, products, _seams(merges))
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the words that lie end to end in ``symbols``. Return their tokens and how many each has."""
+        opens_piece = ~self.seams[np.roll(symbols, 1) % _SEAM_SYMBOLS, symbols % _SEAM_SYMBOLS]
+        opens_piece[starts_of(lengths)[lengths > 0]] = True
+        tokens, per_piece = self._merged(symbols, np.diff(np.flatnonzero(opens_piece), append=len(symbols)))
+        return tokens, segment_sums(per_piece, segment_sums(opens_piece.astype(np.int64), lengths))
+
+    def _merged(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         symbols, word = symbols.copy(), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         rank = np.full(len(symbols), _UNRANKED, np.int32)
         finished_words, finished_symbols = [word[:0]], [symbols[:0]]
@@ -244,6 +256,14 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
+def _seams(merges: np.ndarray) -> np.ndarray:
+    seams, first, last = np.zeros((_SEAM_SYMBOLS, _SEAM_SYMBOLS), bool), {}, {}
+    for left, right, product in merges.tolist():
+        first[product], last[product] = first.get(left, left), last.get(right, right)
+        seams[last.get(left, left) % _SEAM_SYMBOLS, first.get(right, right) % _SEAM_SYMBOLS] = True
+    return seams
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Every other one, from the left, of each run of adjacent places: ``a a a`` merges to ``aa a``."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))

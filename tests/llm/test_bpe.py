@@ -1,6 +1,7 @@
 """Encoding and decoding against the library that defines the vocabulary format."""
 
 import os
+import random
 from functools import cache
 
 import numpy as np
@@ -49,6 +50,12 @@ def test_every_character_of_the_first_two_planes_is_encoded_like_the_library():
     assert_like_the_library(WORD_ENDS, texts)
 
 
+@pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
+def test_giant_words_are_encoded_like_the_library(name):
+    alphabets = "abcdefghijklmnopqrstuvwxyz", "acgt", "a", "的一是不了人我在有他", ["the", "ing", "ción", "über", "s"]
+    assert_like_the_library(name, ["".join(random.Random(0).choices(letters, k=100_000)) for letters in alphabets])
+
+
 def test_byte_level_ids_decode_to_the_text_without_a_shuffle(spark, capsys):
     tokenizer, _ = both(BYTE_LEVEL)
     decoded = bpe.decode(bpe.encode(documents(spark, odd_documents()), tokenizer), tokenizer)
