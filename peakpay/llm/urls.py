@@ -129,12 +129,16 @@ def _templates(shapes: DataFrame, settings: TreeSettings) -> Measured:
 def _steps(paths: DataFrame) -> DataFrame:
     """One row per ``segment`` of each path, with its ``depth`` and as ``parent`` a hash of all that precedes it."""
 
-    def descend(parents: Column, segment: Column) -> Column:
-        return F.concat(parents, F.array(F.xxhash64(F.element_at(parents, -1), segment)))
-
-    parents = F.aggregate("segments", F.array(F.xxhash64("host")), descend)
-    steps = paths.withColumn("parents", F.slice(parents, 1, F.size("segments")))
-    steps = steps.select(_path_key(), *_COUNTS, F.posexplode(F.arrays_zip("parents", "segments")))
+    def widen(hashes: Column, span: Column) -> Column:
+        return F.transform(hashes, lambda own, at: own.bitwiseXOR(F.coalesce(F.get(hashes, at - span), F.lit(0))))
+
+    # Each pass doubles how far back a hash reaches, so even a crawler trap's endless path takes few of them.
+    depth = F.size("segments")
+    spans = F.transform(F.sequence(F.lit(0), F.floor(F.log2(depth))), lambda level: F.pow(2, level).cast("int"))
+    hashes = F.concat(F.array(F.xxhash64("host")), F.transform("segments", lambda segment, at: F.xxhash64(at, segment)))
+    parents = F.aggregate(spans, F.slice(hashes, 1, depth), widen)
+    steps = paths.select(_path_key(), *_COUNTS, "segments", parents.alias("parents"))
+    steps = steps.select("key", *_COUNTS, F.posexplode(F.arrays_zip("parents", "segments")))
     return steps.select("key", *_COUNTS, "pos", "col.*").toDF("key", *_COUNTS, "depth", "parent", "segment")
 
 

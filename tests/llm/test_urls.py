@@ -10,7 +10,7 @@ from tests.support import frame, in_order, plan_of, rows_of
 
 
 def test_hosts_paths_and_the_longest_rule(spark, capsys):
-    deep = "/a" * 2000
+    deep = "/a" * 50_000
     cases = [
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
