@@ -260,18 +260,16 @@ def _repeated_words(words: Column) -> Column:
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
     """Per ``lang``, its commonest short ``words`` and their ``shares``. Tasks count before the shuffle."""
-    folds = [f"fold_{number}" for number in range(_FOLDS)]
-    # Each text also lists a null word that weighs as much as all its words, which yields the totals in the same pass.
-    weight = F.when(F.col("word").isNull(), F.col("n_words")).otherwise(1)
+    by_fold = (F.sum(F.when(F.col("fold") == fold, F.col("count")).otherwise(0)) for fold in range(_FOLDS))
+    # The null word stands for all words, the long ones too, which yields the totals in the same pass.
     counted = (
-        texts.withColumns({"fold": F.pmod(F.xxhash64("text"), F.lit(_FOLDS)), "all": words_of(F.col("text"))})
-        .withColumn("n_words", F.size("all"))
-        .withColumn("all", F.array_append("all", F.lit(None).cast("string")))
-        .select("lang", "fold", "n_words", F.explode_outer("all").alias("word"))
-        .where(F.isnull("word") | (F.length("word") <= _COMMON_WORD_CHARS))
+        texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+        .select("lang", "fold", F.explode(words_of(F.col("text"))).alias("word"))
+        .groupBy("lang", "fold", F.when(F.length("word") <= _COMMON_WORD_CHARS, F.col("word")).alias("word"))
+        .count()
+        .withColumn("word", F.explode(F.array_distinct(F.array("word", F.lit(None)))))
         .groupBy("lang", "word")
-        .agg(*(F.sum(F.when(F.col("fold") == n, weight).otherwise(0)).alias(fold) for n, fold in enumerate(folds)))
-        .select("lang", "word", F.array(*folds).alias("counts"))
+        .agg(F.array(*by_fold).alias("counts"))
     )
     median_count = F.sort_array("counts")[_FOLDS // 2]
     order = F.col("word").isNotNull(), F.desc(median_count), F.desc(F.array_max("counts")), "word"
