@@ -73,7 +73,7 @@ class OrderedGroups:
         that is sampled instead.
         """
         sample = slice_sample((rows if grouped_from is None else grouped_from).select(key, *order))
-        sampled = Counter([] if sample is None else sample.collect())
+        sampled = Counter([] if sample is None else _in_large_groups(sample, key).collect())
         if grouped_from is not None:
             cuts = _cuts_among(sampled)
         elif max(sampled.values(), default=0) > SAMPLES_PER_SLICE:
@@ -153,6 +153,12 @@ def _from_first_row(window: WindowSpec, end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
+def _in_large_groups(sample: DataFrame, key: str) -> DataFrame:
+    """The sampled rows of the groups that fill more than a slice. No other row can become a cut."""
+    sized = sample.withColumn("_sampled", F.count("*").over(Window.partitionBy(key)))
+    return sized.where(F.col("_sampled") > SAMPLES_PER_SLICE).drop("_sampled")
+
+
 def _cuts_among(sample: Iterable[Row]) -> list[Row]:
     groups = (list(group) for _, group in groupby(sorted(sample), key=itemgetter(0)))
     return [cut for group in groups for cut in group[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
