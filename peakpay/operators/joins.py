@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peakpay.functions.bloom import bloom_mask
 from peakpay.limits import BROADCAST_BYTES
 from peakpay.operators.skew import hot_keys
 from peakpay.session import overridden
@@ -18,6 +19,11 @@ from peakpay.sources.scratch import Measured, row_bytes
 
 _SALT, _SALTS = "_salt", "_salts"
 
+#: What a word of a Bloom filter takes as a row with its number, by :func:`row_bytes`.
+_FILTER_ROW_BYTES = 24
+#: With so many keys in each word, a filter lets half of all other keys pass.
+_MAX_KEYS_PER_WORD = 24
+
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Broadcast ``table`` if its measured size allows, and otherwise use :func:`salted_join`."""
@@ -29,14 +35,19 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how:
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Ahead of a join to ``wanted``, drop rows that cannot match, if that is possible without a shuffle.
+    """Ahead of a join to ``wanted``, drop rows that cannot match, without shuffling them.
 
-    Only hashes of the keys are broadcast, so now and then a row stays that the join itself will drop.
+    Only a Bloom filter of the keys is broadcast, so some rows stay that the join itself will drop. The filter
+    never outgrows the broadcast limit. It lets more rows pass as it fills up, and is left out once most would.
     """
     hashes = wanted.select(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)).alias("_hash"))
-    if not _fits_broadcast(hashes):
+    words = BROADCAST_BYTES.of(rows.sparkSession) // _FILTER_ROW_BYTES
+    if hashes.agg(F.approx_count_distinct("_hash")).first()[0] >= _MAX_KEYS_PER_WORD * words:
         return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
+    word_no, mask = F.pmod(F.xxhash64("_hash"), F.lit(words)), bloom_mask(F.col("_hash"))
+    bloom = hashes.groupBy(word_no.alias("_word_no")).agg(F.bitwise_not(F.bit_or(mask)).alias("_unset"))
+    may_match = (word_no == F.col("_word_no")) & (mask.bitwiseAND(F.col("_unset")) == 0)
+    return rows.withColumn("_hash", F.xxhash64(*on)).join(F.broadcast(bloom), may_match, "left_semi").drop("_hash")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,10 +69,15 @@ class SaltedRows:
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``table``. Only its rows for hot keys are copied, once per salt."""
-        if self._hot_keys is not None:
-            salts = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-            table = self._with_salts(table).withColumn(_SALT, salts).drop(_SALTS)
-        return self._rows.join(table, self._keys, how).drop(_SALT)
+        return self._rows.join(self._once_per_salt(table), self._keys, how).drop(_SALT)
+
+    def pool(self, table: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The union with ``table``, partitioned as for a join, and the columns that it is partitioned by.
+
+        Nothing is paired, so ``table`` may have several rows per key.
+        """
+        pooled = self._rows.unionByName(self._once_per_salt(table), allowMissingColumns=True)
+        return pooled.repartition(*self._keys), self._keys
 
     @contextmanager
     def pinned(self) -> Iterator[Self]:
@@ -80,6 +96,12 @@ class SaltedRows:
                 self._rows.unpersist()
                 self._rows = loose
 
+    def _once_per_salt(self, table: DataFrame) -> DataFrame:
+        if self._hot_keys is None:
+            return table
+        salts = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+        return self._with_salts(table).withColumn(_SALT, salts).drop(_SALTS)
+
     def _with_salts(self, side: DataFrame) -> DataFrame:
         """Keys are compared as structs, so that a null key can be hot as well."""
         hot = F.broadcast(self._hot_keys.toDF("_hot_key", _SALTS))

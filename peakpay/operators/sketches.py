@@ -1,19 +1,17 @@
 """Hashed summaries that stand in for a set of keys or for their counts."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakpay.functions.bloom import bloom_mask
 from peakpay.operators.joins import lookup
 
 _BUCKETS_PER_HEAVY_KEY = 16
 
 # Four keys in a 64-bit word, six bits each, give about one false positive in 200.
 _KEYS_PER_WORD = 4
-_BITS_PER_KEY = 6
-_BIT_INDEX_WIDTH = 6
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
@@ -58,10 +56,7 @@ def _word_no(key: str, words: int) -> Column:
 
 
 def _mask(key: str) -> Column:
-    chunks = (F.shiftrightunsigned(_hash(key, "bits"), _BIT_INDEX_WIDTH * n) for n in range(_BITS_PER_KEY))
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, F.pmod(chunk, F.lit(64)).cast("int")) for chunk in chunks)
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    return bloom_mask(_hash(key, "bits"))
 
 
 def _hash(key: str, purpose: str) -> Column:

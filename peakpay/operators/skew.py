@@ -41,3 +41,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot = sample.groupBy(*keys).count().select(F.struct(*keys).alias("key"), slices).where(F.col("slices") > 1)
     stored = materialize(hot, "hot-keys")
     return None if stored.isEmpty() else stored
+
+
+def hot_prefixes(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """:func:`hot_keys` for every leading part of ``keys`` at once: the first ``length`` fields of ``key`` are hot."""
+    sample = slice_sample(rows.select(*keys))
+    if sample is None:
+        return None
+    counts = sample.rollup(*keys).agg(F.count("*").alias("_rows"), F.bit_count(F.grouping_id()).alias("_left_out"))
+    hot = counts.where((F.col("_rows") > SAMPLES_PER_SLICE) & (F.col("_left_out") < len(keys)))
+    length = (len(keys) - F.col("_left_out")).alias("length")
+    stored = materialize(hot.select(F.struct(*keys).alias("key"), length), "hot-prefixes")
+    return None if stored.isEmpty() else stored

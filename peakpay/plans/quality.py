@@ -1,12 +1,13 @@
 """Finding records that should not be trusted: incomplete, contradictory, mis-keyed or already known."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakpay.functions.fields import empty_to_null
 from peakpay.operators.checks import all_present
-from peakpay.operators.joins import lookup, narrow, salted_join
+from peakpay.operators.joins import lookup
 from peakpay.operators.lines import valid_records
+from peakpay.operators.matching import with_match_depth
 from peakpay.operators.ordered import cumulative_counts
 from peakpay.schemas import EMPLOYEE_SALARY, RECORD_COLUMNS
 from peakpay.sources.scratch import materialize
@@ -84,30 +85,15 @@ def salary_outliers(records: DataFrame, factor: int = 5, min_records: int = 3) -
 def reconcile(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Per salary file, how many of its valid lines the history knows, contradicts or has not seen.
 
-    A match on the whole record implies one on the moment, and that implies one on the employee, so the
-    classes are differences of three counts. Each row is tagged with its key at all three levels, and one
-    join after one scan of the history finds the matches of all.
+    A match on the whole record implies one on the moment, and that implies one on the employee, so a line's
+    class is how deep its best match goes.
     """
-    levels = {"employee": ["employee_id"], "moment": ["employee_id", "timpestamp"], "record": RECORD_COLUMNS}
-
-    def key_at(level: str) -> Column:
-        parts = (F.col(name) if name in levels[level] else F.lit(0) for name in RECORD_COLUMNS)
-        named = (part.cast("long").alias(name) for part, name in zip(parts, RECORD_COLUMNS, strict=True))
-        return F.struct(F.lit(level).alias("level"), *named)
-
-    key, keys = ["level", *RECORD_COLUMNS], F.inline(F.array(*map(key_at, levels)))
+    levels = [["employee_id"], ["timpestamp"], ["department_id", "salary"]]
+    depths = {"known": 3, "conflicting": 2, "new_record": 1, "new_employee": 0}
+    numbers = [F.col(name).cast("long") for name in RECORD_COLUMNS]
     valid = materialize(valid_records(lines, EMPLOYEE_SALARY, keep=["file_id"]), "valid-records")
-    wanted = valid.select("file_id", keys)
-    matched = salted_join(wanted, narrow(history.select(keys), wanted, key).distinct(), key, "left_semi")
-    marks = (
-        matched.select("file_id", "level")
-        .union(valid.select("file_id", F.lit("valid")))
-        .union(lines.select("file_id", F.lit("line")))
-    )
-    count = {level: F.count_if(F.col("level") == level) for level in (*levels, "valid")}
+    matched = with_match_depth(valid.select("file_id", *numbers), history.select(*numbers), levels)
+    marks = matched.select("file_id", "depth").unionByName(lines.select("file_id"), allowMissingColumns=True)
     return marks.groupBy("file_id").agg(
-        count["record"].alias("known"),
-        (count["moment"] - count["record"]).alias("conflicting"),
-        (count["employee"] - count["moment"]).alias("new_record"),
-        (count["valid"] - count["employee"]).alias("new_employee"),
+        *(F.count_if(F.col("depth") == depth).alias(name) for name, depth in depths.items())
     )

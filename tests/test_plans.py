@@ -37,6 +37,13 @@ def test_reconciling_scans_the_history_once(spark, odd_data, any_limits, configu
     assert plan.count("employee_salary.parquet") == 1
 
 
+def test_reconciling_shuffles_and_sorts_the_records_once(spark, odd_data, tight_limits, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(reconcile(read_table(spark, odd_data, "salary_lines"), read_history(spark, odd_data)), capsys)
+    shuffles = [step for step in plan.splitlines() if "Exchange hashpartitioning" in step and "employee_id" in step]
+    assert len(shuffles) == 1 and plan.count("Sort [") == 1
+
+
 def test_top_earners_are_limited_before_the_shuffle(spark, odd_data, capsys):
     assert "row_number(), 3, Partial" in plan_of(top_earners(read_history(spark, odd_data)), capsys)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peakpay.limits import BROADCAST_BYTES
 from peakpay.operators.joins import lookup, narrow
+from peakpay.operators.matching import with_match_depth
 from peakpay.operators.ordered import (
     EARLIER_ROWS,
     UP_TO_THIS_ROW,
@@ -23,6 +24,7 @@ from peakpay.sources.scratch import materialize
 from tests.support import LONG_MAX, LONG_MIN, frame, plan_of, rows_of
 
 COLUMNS = "key int, time long, tie int"
+LEVELS = [["key"], ["time"], ["tie"]]
 
 
 @pytest.fixture
@@ -128,3 +130,28 @@ def test_narrowing_keeps_every_match_and_gives_up_on_a_large_table(spark, skewed
     assert rows_of(narrow(skewed, wanted, ["key"])) == rows_of(skewed.where("key = -3"))
     configure({BROADCAST_BYTES.key: "0"})
     assert narrow(skewed, wanted, ["key"]) is skewed
+
+
+def test_narrowing_still_drops_rows_when_the_keys_are_too_many_to_broadcast(spark, configure):
+    configure({BROADCAST_BYTES.key: "4000"})
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 20)
+    kept = rows_of(narrow(rows, wanted, ["id"]))
+    assert set(rows_of(wanted)) <= set(kept) and len(kept) < 2000
+
+
+def test_match_depths_are_exact_with_hot_keys_at_every_level_of_either_side(spark, skewed, any_limits):
+    stored = rows_of(skewed) + [(5, 77, 0), (900, 1, 1), (901, None, 1), (902, 1, None), (None, 1, 1)] * 1500
+    asked = [(key, time, tie) for key in (5, -3, 7, 900, 901, 902, 903) for time in range(80) for tie in range(3)]
+    asked += [(5, 77, 0), (5, 78, 9), (5, -1, 0), (7, 1, 0), (903, 1, 1)] * 500
+    prefixes = {row[:length] for row in stored for length in (1, 2, 3)}
+    expected = sorted((*row, sum(row[:length] in prefixes for length in (1, 2, 3))) for row in asked)
+    assert rows_of(with_match_depth(frame(spark, asked, COLUMNS), frame(spark, stored, COLUMNS), LEVELS)) == expected
+
+
+@pytest.mark.parametrize("hot_side", ["rows", "table"])
+@pytest.mark.parametrize("key", [5, -3])
+def test_a_hot_key_is_matched_by_many_tasks(spark, skewed, unhelped, hot_side, key):
+    many = skewed.where(F.col("key") == key)
+    few = frame(spark, rows_of(many.distinct())[:30], COLUMNS)
+    rows, table = (many, few) if hot_side == "rows" else (few, many)
+    assert largest_task_share(with_match_depth(rows, table, LEVELS)) < 0.33
