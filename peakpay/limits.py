Stop shuffling example texts in the toxicity scores query

Symptom: Training the toxicity model shuffled 305 MB for 0.51 GB of input, and 111 MB for 0.10 GB.
Evidence: 183 of the 305 MB were the whole texts of the labelled and sampled examples, moved only to drop repeated rows.
Fix: Store the examples straight from the join. Drop repeats only when the row count shows some, and only among rows whose family has copies. Read the small files together, in tasks of the session's advised size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 630 -> 530 s, shuffle 0.33 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 50 -> 42 MB; at 6 GB of input CPU 2932 -> 2690 s, shuffle 2.00 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 33.19 -> 34.62 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 135 -> 97 MB; with hot keys, at 0.6 GB of input CPU 331 -> 322 s, shuffle 0.13 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 40 -> 40 MB.

@@ -1,5 +1,6 @@
 """Size limits that decide how work is spread. They are session settings and never change a result."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -31,3 +32,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, size: int) -> int:
+    """The number of partitions of the session's advised size that ``size`` bytes fill, and at least one per core."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    advised_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return max(math.ceil(size / advised_bytes), spark.sparkContext.defaultParallelism)

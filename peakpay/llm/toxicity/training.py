@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakpay.limits import partitions_for
 from peakpay.llm.batches import map_texts, valid_text
 from peakpay.llm.toxicity.classifier import FEATURES_TYPE, LinearClassifier, features
 from peakpay.llm.toxicity.label_model import LabelModel
@@ -66,7 +67,7 @@ def train_toxicity_model(
     columns = (tally[name].to_numpy() for name in ("ballot", "count", "label"))
     label_model = LabelModel.fit(*columns, [voter.accuses for voter in voters])
 
-    posteriors = polled.select("row", F.coalesce("toxic", _posterior(label_model)).alias("toxic"))
+    posteriors = polled.select("row", "has_copies", F.coalesce("toxic", _posterior(label_model)).alias("toxic"))
     examples = _with_texts(_balanced_sample(posteriors, settings.max_training_rows), texts)
     # Mining again on the posterior labels adds what the few true labels missed and drops what fitted them by chance.
     listed = (voter.terms for voter in settings.voters if isinstance(voter, Lexicon) and voter.accuses)
@@ -85,16 +86,29 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
 
 def _one_per_family(texts: DataFrame, voters: Sequence[Voter]) -> Measured:
-    """Store each text's ``ballot``, label and ``row`` key. Of near copies that agree in the first two, one stays."""
+    """Store each text's ``ballot``, label and ``row`` key.
+
+    Of near copies that agree in the first two, one stays, which ``has_copies``. So does a row that comes twice.
+    """
     polled = map_texts("text", partial(poll, voters=voters), "struct<ballot: long, family: long>")
     ballots = texts.select("row", "toxic", polled.alias("polled")).select("row", "toxic", "polled.*")
-    firsts = ballots.groupBy("family", "ballot", "toxic").agg(F.min("row").alias("row"))
+    families = ballots.groupBy("family", "ballot", "toxic")
+    firsts = families.agg(F.min("row").alias("row"), (F.count("*") > 1).alias("has_copies"))
     return measure(firsts.drop("family"), "ballots", rate=F.avg("toxic"))
 
 
 def _with_texts(chosen: Measured, texts: DataFrame) -> DataFrame:
-    """Store the ``chosen`` rows with their text, each once."""
-    return materialize(lookup(texts.drop("doc_id"), chosen, ["row"]).dropDuplicates(["row"]), "examples")
+    """Store the ``chosen`` rows with their text, each once.
+
+    Dropping repeats shuffles texts, so it is done only if a row came twice, and only among the rows with copies.
+    """
+    stored = measure(lookup(texts.drop("doc_id"), chosen, ["row"]), "examples")
+    examples, has_copies = stored.rows, F.col("has_copies")
+    if stored.count > chosen.count:
+        copied = materialize(examples.where(has_copies).dropDuplicates(["row"]), "copied-examples")
+        examples = examples.where(~has_copies).unionByName(copied)
+    # Each split of the corpus leaves a small file. Read together, their terms are summed further before a shuffle.
+    return examples.drop("has_copies").coalesce(partitions_for(texts.sparkSession, stored.size))
 
 
 def _posterior(label_model: LabelModel) -> Column:

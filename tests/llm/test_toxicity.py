@@ -10,8 +10,10 @@ from peakpay.llm.toxicity import Lexicon, Pattern, ToxicitySettings, score_toxic
 from peakpay.llm.toxicity.label_model import LabelModel
 from peakpay.llm.toxicity.terms import Terms
 from peakpay.llm.toxicity.voters import cast_votes
-from tests.llm.corpus import documents, odd_documents, plain_documents, words_of
-from tests.support import frame, rows_of
+from peakpay.sources import scratch
+from peakpay.sources.parquet import write_parquet
+from tests.llm.corpus import DOCUMENTS, documents, odd_documents, plain_documents, words_of
+from tests.support import frame, plan_of, rows_of
 
 LABELS = "doc_id long, toxic int"
 ENGLISH = ["idiot", "Moron!", "scum", "stupid", "worthless", "vermin"]
@@ -33,6 +35,33 @@ def predicted(model, rows):
     return [score >= 0.7 for score in model.classifier.score(pa.array([row[1] for row in rows])).to_pylist()]
 
 
+def true_labels(count):
+    return [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(count)]
+
+
+def train(spark, rows, labels):
+    return train_toxicity_model(frame(spark, rows, DOCUMENTS), frame(spark, labels, LABELS))
+
+
+def assert_same_model(actual, expected):
+    assert actual.voters == expected.voters
+    assert actual.classifier.vocabulary == expected.classifier.vocabulary
+    assert actual.classifier.weights == pytest.approx(expected.classifier.weights)
+
+
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """Each DataFrame that is written to scratch space during the test."""
+    steps = []
+
+    def write(rows, target):
+        steps.append(rows)
+        return write_parquet(rows, target)
+
+    monkeypatch.setattr(scratch, "write_parquet", write)
+    return steps
+
+
 def test_the_label_model_finds_accuracies_and_does_not_count_echoes_twice():
     random, size = np.random.default_rng(0), 40_000
     toxic = random.random(size) < 0.2
@@ -84,3 +113,20 @@ def test_the_standard_voters_need_no_labels(spark):
     model = train_toxicity_model(documents(spark, corpus(500, ENGLISH, seed=3)), frame(spark, [], LABELS))
     unseen = corpus(140, ENGLISH, seed=4)
     assert predicted(model, unseen) == [row[0] % 7 == 0 for row in unseen]
+
+
+@pytest.mark.parametrize(("repeats", "expected"), [(0, []), (50, [1, 1])])
+def test_only_examples_with_copies_are_shuffled(spark, capsys, stored_steps, repeats, expected):
+    rows = corpus(100, INVENTED, seed=5)
+    train(spark, rows + rows[:1] * repeats, true_labels(100))
+    examples = [step for step in stored_steps if "text" in step.columns]
+    assert examples
+    assert [step.count() for step in examples if "hashpartitioning" in plan_of(step, capsys)] == expected
+
+
+def test_repeated_rows_count_once_even_with_null_ids_or_texts(spark):
+    rows = corpus(300, INVENTED, seed=6) + list(dict.fromkeys(odd_documents()))
+    rows += [(2000 + n, rows[n][1], "ka", "a") for n in range(20)]
+    labels = [*true_labels(200), (None, 1), (1000, 0), (1001, 1), (1004, None), (1005, 0)]
+    repeated = rows + rows[::2] + odd_documents() + rows[:1] * 100
+    assert_same_model(train(spark, repeated, labels), train(spark, rows, labels))
