Shuffle only the terms still in question in the toxicity scores query

Symptom: Training the toxicity model still shuffled 130 MB for 0.51 GB of input.
Evidence: 120 MB were counts of every term of every example, 7.1M rows, although only mostly toxic terms are kept and a wholly clean text can only rule a term out.
Fix: Count the texts that are not wholly clean first, with about as many clean ones, and apply the same test. The remaining clean texts then count only the terms that passed, so the final counts are exact. A list of over 250,000 terms is not sent to tasks; all terms are counted then.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 630 -> 530 s, shuffle 0.33 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 50 -> 42 MB; at 6 GB of input CPU 2932 -> 2690 s, shuffle 2.00 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 33.19 -> 34.62 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 135 -> 97 MB; with hot keys, at 0.6 GB of input CPU 331 -> 322 s, shuffle 0.13 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 40 -> 40 MB.

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakpay.llm.batches import slices
+from peakpay.llm.expressions import uniform_draw
 from peakpay.llm.toxicity.terms import STEM_MARK, Terms
 from peakpay.llm.toxicity.voters import Lexicon
+from peakpay.sources.scratch import measure
 
 _MIN_PRECISION = 0.5
 #: A term must account for this much of a toxic text in all, once each is shared out among the suspect terms in it.
 _MIN_BLAME = 0.4
 _SUSPECTS_PER_TERM = 10
+#: The longest list of terms that is sent to tasks, a few megabytes. It never changes a result.
+_MAX_LISTED = 250_000
+_COUNTS_TYPE = "term string, toxic double, total long"
 
 _WORD_LISTS, _STEM_LISTS = 4, 3
 #: The voters that :func:`mined_voters` makes.
@@ -30,11 +35,7 @@ def mine_terms(examples: DataFrame, base_rate: float, doubt: int, max_terms: int
     A term's texts must be mostly toxic even with ``doubt`` clean ones added. A rare term may turn up in a few toxic
     texts by chance, so it must also stand out among the other suspects there.
     """
-    counted = examples.mapInArrow(_count_texts, "term string, toxic double, total long").groupBy("term")
-    counted = counted.agg(F.round(F.sum("toxic"), 6).alias("toxic"), F.sum("total").alias("total"))
-    precision = F.col("toxic") / (F.col("total") + doubt)
-    stands_out = F.col("toxic") / F.col("total") > (2 + base_rate) / 3
-    suspects = _best(counted.where((precision >= _MIN_PRECISION) & stands_out), "toxic", _SUSPECTS_PER_TERM * max_terms)
+    suspects = _best(_suspects(examples, base_rate, doubt), "toxic", _SUSPECTS_PER_TERM * max_terms)
 
     toxic = examples.where(F.col("toxic") >= 0.5)
     blamed = toxic.mapInArrow(partial(_blame, suspects=suspects), "term string, blame double")
@@ -54,17 +55,39 @@ def mined_voters(terms: Sequence[str]) -> list[Lexicon]:
     ]
 
 
-def _best(terms: DataFrame, measure: str, count: int) -> list[str]:
-    return [row.term for row in terms.orderBy(F.desc(measure), "term").limit(count).collect()]
+def _suspects(examples: DataFrame, base_rate: float, doubt: int) -> DataFrame:
+    """The terms whose texts are mostly toxic, with their exact counts over all ``examples``.
+
+    A wholly clean text can only clear a term. So the other texts are counted first, with about as many clean ones,
+    which clears most terms. The remaining clean texts then shuffle counts only for the terms still in question.
+    """
+
+    def mostly_toxic(counts: DataFrame) -> DataFrame:
+        counted = counts.groupBy("term").agg(F.round(F.sum("toxic"), 6).alias("toxic"), F.sum("total").alias("total"))
+        precision = F.col("toxic") / (F.col("total") + doubt)
+        stands_out = F.col("toxic") / F.col("total") > (2 + base_rate) / 3
+        return counted.where((precision >= _MIN_PRECISION) & stands_out)
+
+    can_wait = F.col("toxic").eqNullSafe(0) & (uniform_draw("text") >= base_rate)
+    first_counts = examples.where(~can_wait).mapInArrow(_count_texts, _COUNTS_TYPE)
+    candidates = measure(mostly_toxic(first_counts), "candidates")
+    listed = candidates.rows.toArrow()["term"].combine_chunks() if candidates.count <= _MAX_LISTED else None
+    later_counts = examples.where(can_wait).mapInArrow(partial(_count_texts, listed=listed), _COUNTS_TYPE)
+    return mostly_toxic(candidates.rows.unionByName(later_counts))
+
+
+def _best(terms: DataFrame, by: str, count: int) -> list[str]:
+    return [row.term for row in terms.orderBy(F.desc(by), "term").limit(count).collect()]
 
 
-def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and term, how many texts use it and how many of those are toxic."""
+def _count_texts(batches: Iterable[pa.RecordBatch], listed: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+    """Per slice and term, of all or of the ``listed`` ones: how many texts use it and how many of those are toxic."""
     for terms, toxic in _sliced(batches):
-        vocabulary = terms.distinct()
+        vocabulary = terms.distinct() if listed is None else listed
         rows, used, _, _ = terms.count(vocabulary)
-        sums = np.bincount(used, toxic[rows], len(vocabulary)).astype(float), np.bincount(used, None, len(vocabulary))
-        yield pa.record_batch([vocabulary, *sums], ["term", "toxic", "total"])
+        toxic_sums = np.bincount(used, toxic[rows], len(vocabulary)).astype(float)
+        totals = np.bincount(used, None, len(vocabulary))
+        yield pa.record_batch({"term": vocabulary, "toxic": toxic_sums, "total": totals}).filter(pa.array(totals > 0))
 
 
 def _blame(batches: Iterable[pa.RecordBatch], suspects: list[str]) -> Iterator[pa.RecordBatch]:

@@ -1,21 +1,23 @@
 """Weak supervision on simulated votes, and on abuse that is made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from peakpay.llm.toxicity import Lexicon, Pattern, ToxicitySettings, score_toxicity, train_toxicity_model
+from peakpay.llm.toxicity import Lexicon, Pattern, ToxicitySettings, mining, score_toxicity, train_toxicity_model
 from peakpay.llm.toxicity.label_model import LabelModel
 from peakpay.llm.toxicity.terms import Terms
 from peakpay.llm.toxicity.voters import cast_votes
 from peakpay.sources import scratch
 from peakpay.sources.parquet import write_parquet
 from tests.llm.corpus import DOCUMENTS, documents, odd_documents, plain_documents, words_of
-from tests.support import frame, plan_of, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 LABELS = "doc_id long, toxic int"
+EXAMPLES = "text string, toxic double"
 ENGLISH = ["idiot", "Moron!", "scum", "stupid", "worthless", "vermin"]
 INVENTED = ["grukk", "snarg", "blorf", "qwump", "fleeg", "hurgle"]
 
@@ -130,3 +132,43 @@ def test_repeated_rows_count_once_even_with_null_ids_or_texts(spark):
     labels = [*true_labels(200), (None, 1), (1000, 0), (1001, 1), (1004, None), (1005, 0)]
     repeated = rows + rows[::2] + odd_documents() + rows[:1] * 100
     assert_same_model(train(spark, repeated, labels), train(spark, rows, labels))
+
+
+@pytest.mark.parametrize("max_listed", [0, 1_000_000])
+@pytest.mark.parametrize("base_rate", [0.0, 0.15, 0.9])
+def test_suspects_are_those_of_one_count_over_all_examples(spark, monkeypatch, base_rate, max_listed):
+    monkeypatch.setattr(mining, "_MAX_LISTED", max_listed)
+    examples = [(row[1], [1.0, 0.0, 0.0, 0.25, 0.0, 0.0, 0.5][row[0] % 7]) for row in corpus(200, INVENTED, seed=7)]
+    examples += [("", 1.0), ("", 0.0), (" ?! ", 0.0), ("barely cleared", 0.0), ("cleared", 0.0)]
+    examples += [("barely cleared", 1.0)] * 4
+    toxic, total = Counter(), Counter()
+    for text, label in examples:
+        for term in Terms(pa.array([text])).distinct().to_pylist():
+            toxic[term] += label
+            total[term] += 1
+    expected = [
+        (term, toxic[term], count)
+        for term, count in sorted(total.items())
+        if toxic[term] / (count + 3) >= 0.5 and toxic[term] / count > (2 + base_rate) / 3
+    ]
+    assert expected
+    assert_same_rows(rows_of(mining._suspects(frame(spark, examples, EXAMPLES), base_rate, 3)), expected)
+
+
+@pytest.mark.parametrize("examples", [[], [("", 1.0)], [("calm words", 0.0)] * 5])
+def test_nothing_is_mined_without_toxic_words(spark, examples):
+    assert mining.mine_terms(frame(spark, examples, EXAMPLES), 0.0, 3, 10) == []
+
+
+def test_most_terms_of_clean_texts_are_not_shuffled(spark, monkeypatch):
+    sent, count_texts = spark.sparkContext.accumulator(0), mining._count_texts
+
+    def watched(batches, **options):
+        for counts in count_texts(batches, **options):
+            sent.add(len(counts))
+            yield counts
+
+    monkeypatch.setattr(mining, "_count_texts", watched)
+    examples = [(f"{n} ugh", 1.0) if n % 10 == 0 else (str(n), 0.0) for n in range(1000)]
+    assert mining.mine_terms(frame(spark, examples, EXAMPLES), 0.1, 3, 10) == ["ugh"]
+    assert 100 < sent.value < 300
